@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftpay.functions import bands as B
 from shiftpay.operators import entries as E
 from shiftpay.operators import pay as P
 from shiftpay.policy import CORRECTED, STANDARD, PayPolicy
@@ -114,3 +115,67 @@ def payroll_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = wage_report_from_shifts(E.valid_shifts(T.shift_entries(spark, tables_dir)))
     write_report_csv(report, folder)
     return read_report_csv(spark, folder)
+
+
+# Comparing pay policies.
+
+# Policies priced per pass over the person-days, and the most a policy table may hold.
+POLICIES_PER_PASS = 64
+MAX_POLICIES = 10_000
+
+
+def policy_wages(shifts: DataFrame, policies: list[PayPolicy]) -> DataFrame:
+    """Exact wage sums per policy and person, for every policy in one aggregation.
+
+    Each shift's day time is computed under both band rules; person-days are
+    summed once, then every policy's allocation and prices are applied as
+    literal expressions and the results are unpivoted into one row per policy
+    and person-day before the final sum.  No join against the policy table
+    is needed.
+    """
+    s, e = F.col("start_min"), F.col("end_min")
+    banded = shifts.withColumns({
+        "day_qh": B.day_qh(s, e, False), "day_qh_corrected": B.day_qh(s, e, True),
+        "before_qh": B.before_qh(s, e), "after_qh": B.after_qh(s, e)})
+    daily = P.daily_hours(banded, ["day_qh_corrected"])
+    money = P.money(max(p.money_scale for p in policies))
+    passes = []
+    for first in range(0, len(policies), POLICIES_PER_PASS):
+        structs = []
+        for pol in policies[first:first + POLICIES_PER_PASS]:
+            day = F.col("day_qh_corrected") if pol.corrected else F.col("day_qh")
+            total = day + F.col("before_qh") + F.col("after_qh")
+            qh = B.allocation(total, day, F.col("before_qh"), pol)
+            regular = (qh["regular_qh"] * P.rate_lit(pol.regular_rate)).cast(money)
+            evening = (qh["evening_qh"] * P.rate_lit(pol.evening_rate)).cast(money)
+            overtime = (qh["ot25_qh"] * P.rate_lit(pol.tier1_rate) + qh["ot50_qh"] * P.rate_lit(pol.tier2_rate)
+                        + qh["ot100_qh"] * P.rate_lit(pol.tier3_rate)).cast(money)
+            structs.append(F.struct(F.lit(pol.policy_id).cast("bigint").alias("policy_id"),
+                                    (regular + evening + overtime).cast(money).alias("total_pay"),
+                                    evening.alias("evening_pay"), overtime.alias("overtime_pay")))
+        passes.append(daily.select(*P.PERSON, F.inline(F.array(*structs))))
+    per_day = passes[0]
+    for more in passes[1:]:
+        per_day = per_day.unionByName(more)
+    return per_day.groupBy("policy_id", *P.PERSON).agg(
+        F.sum("total_pay").alias("total_pay"),
+        F.sum("evening_pay").alias("evening_pay"),
+        F.sum("overtime_pay").alias("overtime_pay"))
+
+
+def load_policies(policies: DataFrame) -> list[PayPolicy]:
+    """Read a pay-policy table (a small parameter table) into ``PayPolicy`` objects."""
+    rows = policies.limit(MAX_POLICIES + 1).collect()
+    if len(rows) > MAX_POLICIES:
+        raise ValueError(f"more than {MAX_POLICIES} pay policies")
+    return sorted((PayPolicy.from_row(r) for r in rows), key=lambda p: p.policy_id)
+
+
+def payroll_policy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's wage under every pay policy, rounded half up to cents."""
+    policies = load_policies(T.pay_policies(spark, tables_dir))
+    wages = policy_wages(E.valid_shifts(T.shift_entries(spark, tables_dir)), policies)
+    return wages.select("policy_id", *P.PERSON,
+                        P.cents(F.col("total_pay")).alias("salary"),
+                        P.cents(F.col("evening_pay")).alias("evening_part"),
+                        P.cents(F.col("overtime_pay")).alias("overtime_part"))

@@ -39,14 +39,14 @@ shifts AS (SELECT entry_id, pid AS person_id, pname AS person_name, d AS work_da
            FROM v WHERE reason IS NULL)"""
 
 
-def _bands(corrected: bool) -> str:
+def _bands(corrected: bool, source: str = "shifts") -> str:
     late_day = "greatest(0, (least(e, 2520) - 1800) // 15)" if corrected else "(e - 1800) // 15"
     return f"""
 cased AS (SELECT *,
   CASE WHEN s < 360 THEN (CASE WHEN e <= 360 THEN 1 WHEN e <= 1080 THEN 2 ELSE 3 END)
        WHEN s < 1080 THEN (CASE WHEN e <= 1080 THEN 4 WHEN e <= 1800 THEN 5 ELSE 6 END)
        ELSE (CASE WHEN e <= 1800 THEN 7 WHEN e <= 2520 THEN 8 ELSE 9 END) END AS band_case
-  FROM shifts),
+  FROM {source}),
 bands AS (SELECT entry_id, person_id, person_name, work_date, band_case,
   CAST(CASE band_case WHEN 1 THEN 0 WHEN 2 THEN (e - 360) // 15 WHEN 3 THEN 48
        WHEN 4 THEN (e - s) // 15 WHEN 5 THEN (1080 - s) // 15 WHEN 6 THEN (1080 - s) // 15 + (e - 1800) // 15
@@ -165,3 +165,135 @@ SELECT batch_id, CAST(count(*) AS BIGINT) AS row_count,
                                 THEN entry_id END) AS BIGINT) AS invalid_entries,
        min(submitted_at) AS first_submitted, max(submitted_at) AS last_submitted
 FROM shift_entries GROUP BY batch_id"""
+
+_IN_PERIOD = """
+pdays AS (SELECT p.period_id, x.* FROM priced x
+          JOIN pay_periods p ON x.work_date BETWEEN p.period_start AND p.period_end),
+pwages AS (SELECT period_id, person_id, person_name, CAST(count(*) AS BIGINT) AS days,
+                  sum(regular_pay + evening_pay + overtime_pay) AS total_pay,
+                  sum(evening_pay) AS evening_pay, sum(overtime_pay) AS overtime_pay
+           FROM pdays GROUP BY ALL)"""
+
+_PERIOD_CHAIN = _CHAIN + "," + _IN_PERIOD
+
+PAYROLL_BY_PERIOD_SQL = _PERIOD_CHAIN + """
+SELECT period_id, person_id, person_name, days,
+       CAST(round(total_pay, 2) AS DECIMAL(38,2)) AS salary,
+       CAST(round(evening_pay, 2) AS DECIMAL(38,2)) AS evening_part,
+       CAST(round(overtime_pay, 2) AS DECIMAL(38,2)) AS overtime_part
+FROM pwages"""
+
+HOURS_BY_PERIOD_SQL = _PERIOD_CHAIN + """
+SELECT period_id, person_id, person_name, CAST(count(*) AS BIGINT) AS days,
+       CAST(sum(shifts) AS BIGINT) AS shifts, CAST(sum(day_qh) AS BIGINT) AS day_qh,
+       CAST(sum(before_qh) AS BIGINT) AS before_qh, CAST(sum(after_qh) AS BIGINT) AS after_qh,
+       CAST(sum(total_qh) AS BIGINT) AS total_qh, CAST(sum(regular_qh) AS BIGINT) AS regular_qh,
+       CAST(sum(evening_qh) AS BIGINT) AS evening_qh, CAST(sum(ot25_qh) AS BIGINT) AS ot25_qh,
+       CAST(sum(ot50_qh) AS BIGINT) AS ot50_qh, CAST(sum(ot100_qh) AS BIGINT) AS ot100_qh
+FROM pdays GROUP BY ALL"""
+
+OVERTIME_EXPOSURE_SQL = _PERIOD_CHAIN + """
+SELECT period_id, person_id, person_name,
+       CAST(count(*) FILTER (WHERE total_qh > 32) AS BIGINT) AS overtime_days,
+       CAST(count(*) FILTER (WHERE total_qh > 48) AS BIGINT) AS top_tier_days,
+       CAST(count(*) FILTER (WHERE regular_qh < 0) AS BIGINT) AS negative_regular_days,
+       CAST(max(total_qh) AS BIGINT) AS longest_day_qh
+FROM pdays GROUP BY ALL"""
+
+TOP_EARNERS_BY_PERIOD_SQL = _PERIOD_CHAIN + """
+SELECT period_id, CAST(earner_rank AS INT) AS earner_rank, person_id, person_name,
+       CAST(round(total_pay, 2) AS DECIMAL(38,2)) AS salary
+FROM (SELECT *, row_number() OVER (PARTITION BY period_id
+                                   ORDER BY total_pay DESC, person_id, person_name) AS earner_rank
+      FROM pwages)
+WHERE earner_rank <= 10"""
+
+DAILY_LABOR_COST_SQL = _CHAIN + """
+SELECT work_date, CAST(count(*) AS BIGINT) AS persons, CAST(sum(total_qh) AS BIGINT) AS total_qh,
+       CAST(sum(regular_pay) AS DECIMAL(38,6)) AS regular_pay,
+       CAST(sum(evening_pay) AS DECIMAL(38,6)) AS evening_pay,
+       CAST(sum(overtime_pay) AS DECIMAL(38,6)) AS overtime_pay,
+       CAST(sum(regular_pay + evening_pay + overtime_pay) AS DECIMAL(38,6)) AS total_pay
+FROM priced GROUP BY work_date"""
+
+LABOR_COST_ROLLUP_SQL = _PERIOD_CHAIN + """
+SELECT CASE grouping(pay_year, period_id) WHEN 0 THEN 'period' WHEN 1 THEN 'year' ELSE 'all' END AS rollup_level,
+       pay_year, period_id, CAST(count(*) AS BIGINT) AS person_days,
+       CAST(sum(regular_pay + evening_pay + overtime_pay) AS DECIMAL(38,6)) AS total_pay,
+       CAST(sum(overtime_pay) AS DECIMAL(38,6)) AS overtime_pay
+FROM (SELECT *, CAST(period_id // 100 AS INT) AS pay_year FROM pdays)
+GROUP BY ROLLUP (pay_year, period_id)"""
+
+PAYSLIP_LINES_SQL = _PERIOD_CHAIN + """
+SELECT period_id, person_id, person_name, pay_kind, CAST(qh AS BIGINT) AS qh,
+       CAST(rate AS DECIMAL(10,6)) AS rate_per_qh, CAST(qh * rate AS DECIMAL(38,6)) AS amount
+FROM (SELECT period_id, person_id, person_name, sum(regular_qh) AS r, sum(evening_qh) AS ev,
+             sum(ot25_qh) AS o1, sum(ot50_qh) AS o2, sum(ot100_qh) AS o3
+      FROM pdays GROUP BY ALL) g,
+     LATERAL (VALUES ('regular', g.r, 0.9375), ('evening', g.ev, 1.225), ('ot25', g.o1, 1.171875),
+                     ('ot50', g.o2, 1.40625), ('ot100', g.o3, 1.875)) k(pay_kind, qh, rate)"""
+
+_LATE = _with(_PARSED) + """,
+sub AS (SELECT DISTINCT entry_id, submitted_at, batch_id FROM shift_entries),
+late AS (SELECT s.entry_id, s.person_id, s.person_name, s.work_date, p.period_id, b.submitted_at,
+                b.batch_id, p.closes_at
+         FROM shifts s JOIN sub b USING (entry_id)
+         JOIN pay_periods p ON s.work_date BETWEEN p.period_start AND p.period_end
+         WHERE b.submitted_at > p.closes_at)"""
+
+LATE_ENTRIES_SQL = _LATE + """
+SELECT entry_id, person_id, person_name, work_date, period_id, submitted_at,
+       CAST(date_diff('hour', closes_at, submitted_at) AS BIGINT) AS hours_late
+FROM late"""
+
+LATE_ENTRIES_PER_BATCH_PERIOD_SQL = _LATE + """
+SELECT batch_id, period_id, CAST(count(*) AS BIGINT) AS late_entries,
+       CAST(count(DISTINCT (person_id, person_name)) AS BIGINT) AS persons
+FROM late GROUP BY ALL"""
+
+_AT_CLOSE = _with(_PARSED) + """,
+sub AS (SELECT DISTINCT entry_id, submitted_at FROM shift_entries),
+ontime AS (SELECT s.* FROM shifts s JOIN sub b USING (entry_id)
+           JOIN pay_periods p ON s.work_date BETWEEN p.period_start AND p.period_end
+           WHERE b.submitted_at <= p.closes_at),""" + _bands(False, "ontime")[1:] + "," + _days(False) + "," + _IN_PERIOD
+
+PAYROLL_AS_OF_CLOSE_SQL = _AT_CLOSE + """
+SELECT period_id, person_id, person_name, days,
+       CAST(round(total_pay, 2) AS DECIMAL(38,2)) AS salary,
+       CAST(round(evening_pay, 2) AS DECIMAL(38,2)) AS evening_part,
+       CAST(round(overtime_pay, 2) AS DECIMAL(38,2)) AS overtime_part
+FROM pwages"""
+
+CORRECTED_VS_DEFAULT_DIFF_SQL = _with(_PARSED, _bands(False), _days(False)) + """,
+cb AS (SELECT entry_id, person_id, person_name, work_date, before_qh, after_qh,
+              CAST(CASE WHEN band_case = 9 THEN 48 ELSE day_qh END AS BIGINT) AS day_qh FROM bands),
+cd AS (SELECT person_id, person_name, work_date, sum(day_qh) AS day_qh, sum(before_qh) AS before_qh,
+              sum(day_qh + before_qh + after_qh) AS total_qh FROM cb GROUP BY ALL),
+ca AS (SELECT *, greatest(0, least(day_qh, 32 - before_qh)) AS regular_qh FROM cd),
+cp AS (SELECT person_id, person_name, work_date,
+              regular_qh * 0.9375 + (least(total_qh, 32) - regular_qh) * 1.225
+              + least(greatest(total_qh - 32, 0), 8) * 1.171875 + least(greatest(total_qh - 40, 0), 8) * 1.40625
+              + greatest(total_qh - 48, 0) * 1.875 AS pay_c FROM ca),
+both_ AS (SELECT x.person_id, x.person_name, x.work_date,
+                 x.regular_pay + x.evening_pay + x.overtime_pay AS pay_d, c.pay_c
+          FROM priced x JOIN cp c USING (person_id, person_name, work_date)),
+pp AS (SELECT person_id, person_name, sum(pay_d) AS pay_d, sum(pay_c) AS pay_c,
+              count(*) FILTER (WHERE pay_d <> pay_c) AS affected FROM both_ GROUP BY ALL)
+SELECT person_id, person_name, CAST(round(pay_d, 2) AS DECIMAL(38,2)) AS salary_default,
+       CAST(round(pay_c, 2) AS DECIMAL(38,2)) AS salary_corrected,
+       CAST(round(pay_c - pay_d, 2) AS DECIMAL(38,2)) AS difference, CAST(affected AS BIGINT) AS affected_days
+FROM pp WHERE pay_d <> pay_c"""
+
+CHANNEL_INTAKE_SUMMARY_SQL = _with(_PARSED) + """,
+per AS (SELECT entry_id, count(*) AS copies, any_value(channel) AS channel,
+               any_value(submitted_at) AS submitted_at FROM shift_entries GROUP BY entry_id),
+j AS (SELECT per.*, v.reason, v.d AS work_date,
+             (SELECT period_id FROM pay_periods p WHERE CAST(per.submitted_at AS DATE)
+                     BETWEEN p.period_start AND p.period_end) AS period_id,
+             (SELECT closes_at FROM pay_periods p WHERE v.d BETWEEN p.period_start AND p.period_end) AS closes_at
+      FROM per JOIN v USING (entry_id))
+SELECT channel, period_id, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS invalid,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows,
+       CAST(count(*) FILTER (WHERE reason IS NULL AND submitted_at > closes_at) AS BIGINT) AS late
+FROM j GROUP BY ALL"""
