@@ -297,3 +297,67 @@ SELECT channel, period_id, CAST(count(*) AS BIGINT) AS entries,
        CAST(sum(copies) - count(*) AS BIGINT) AS repeated_rows,
        CAST(count(*) FILTER (WHERE reason IS NULL AND submitted_at > closes_at) AS BIGINT) AS late
 FROM j GROUP BY ALL"""
+
+# Uploaded CSV files.  Commas inside double-quoted segments (every second
+# segment between quotes) are protected, the line is split on the remaining
+# commas, and fields are trimmed, unquoted and trimmed again.
+_CSV = r"""
+WITH cl AS (SELECT *, regexp_replace(regexp_replace(content, '^\x{FEFF}', ''), '\r$', '') AS clean
+            FROM timesheet_files),
+pr AS (SELECT *, string_split(clean, '"') AS segs FROM cl),
+sp AS (SELECT * EXCLUDE (segs),
+              list_transform(
+                string_split(array_to_string(list_transform(generate_series(1, len(segs)),
+                    lambda i: CASE WHEN i % 2 = 0 THEN replace(segs[i], ',', chr(1)) ELSE segs[i] END), '"'), ','),
+                lambda x: trim(CASE WHEN length(trim(replace(x, chr(1), ','))) >= 2
+                                    AND starts_with(trim(replace(x, chr(1), ',')), '"')
+                                    AND ends_with(trim(replace(x, chr(1), ',')), '"')
+                               THEN replace(substr(trim(replace(x, chr(1), ',')), 2,
+                                                   length(trim(replace(x, chr(1), ','))) - 2), '""', '"')
+                               ELSE trim(replace(x, chr(1), ',')) END)) AS fields
+       FROM pr),
+hd AS (SELECT file_name, clean AS header, fields AS hf FROM sp WHERE line_no = 1),
+dl AS (SELECT sp.*, hd.header, hd.hf,
+              CASE WHEN hd.hf IS NULL OR NOT list_has_all(hd.hf, ['Person Name', 'Person ID', 'Date', 'Start', 'End'])
+                   THEN 'missing_column'
+                   WHEN len(fields) <> len(hd.hf) THEN 'field_count' END AS reason
+       FROM sp LEFT JOIN hd USING (file_name)
+       WHERE sp.line_no > 1 AND trim(sp.clean) <> '' AND (hd.header IS NULL OR sp.clean <> hd.header))"""
+
+TIMESHEET_CSV_INGEST_SQL = _CSV + """
+SELECT line_id, file_name, line_no,
+       fields[list_position(hf, 'Person Name')] AS person_name,
+       fields[list_position(hf, 'Person ID')] AS person_id,
+       fields[list_position(hf, 'Date')] AS work_date,
+       fields[list_position(hf, 'Start')] AS start_time,
+       fields[list_position(hf, 'End')] AS end_time
+FROM dl WHERE reason IS NULL"""
+
+CSV_LINE_QUARANTINE_SQL = _CSV + """
+SELECT line_id, file_name, line_no, reason FROM dl WHERE reason IS NOT NULL"""
+
+DUPLICATE_CSV_UPLOADS_SQL = """
+WITH f AS (SELECT file_name, min(received_at) AS received_at, count(*) AS n,
+                  string_agg(line_no || ':' || content, chr(31) ORDER BY line_no) AS body
+           FROM timesheet_files GROUP BY file_name),
+r AS (SELECT *, first_value(file_name) OVER (PARTITION BY n, body ORDER BY received_at, file_name) AS orig
+      FROM f)
+SELECT file_name, orig AS original_file_name, received_at FROM r WHERE file_name <> orig"""
+
+_INGESTED = """,
+ing AS (SELECT line_id, file_name, fields[list_position(hf, 'Person Name')] AS person_name,
+               fields[list_position(hf, 'Person ID')] AS person_id,
+               fields[list_position(hf, 'Date')] AS work_date,
+               fields[list_position(hf, 'Start')] AS start_time,
+               fields[list_position(hf, 'End')] AS end_time
+        FROM dl WHERE reason IS NULL),
+fp AS (SELECT file_name, min(received_at) AS received_at, count(*) AS n,
+              string_agg(line_no || ':' || content, chr(31) ORDER BY line_no) AS body
+       FROM timesheet_files GROUP BY file_name),
+orig AS (SELECT file_name, first_value(file_name) OVER (PARTITION BY n, body ORDER BY received_at, file_name) AS o
+         FROM fp),
+src AS (SELECT line_id AS entry_id, person_name, person_id, work_date, start_time, end_time
+        FROM ing WHERE file_name IN (SELECT file_name FROM orig WHERE o = file_name)),"""
+
+PAYROLL_FROM_CSV_FILES_SQL = (_CSV + _INGESTED + _PARSED.replace("FROM shift_entries", "FROM src")
+                              + "," + _bands(False) + "," + _days(False) + _REPORT)
