@@ -361,3 +361,54 @@ src AS (SELECT line_id AS entry_id, person_name, person_id, work_date, start_tim
 
 PAYROLL_FROM_CSV_FILES_SQL = (_CSV + _INGESTED + _PARSED.replace("FROM shift_entries", "FROM src")
                               + "," + _bands(False) + "," + _days(False) + _REPORT)
+
+# Corrections.
+_CHECKED = f"""
+WITH known AS (SELECT DISTINCT entry_id FROM shift_entries),
+c AS (SELECT x.* EXCLUDE (reason), lower(trim(op, {_BLANKS})) AS op_name,
+             CASE WHEN x.entry_id NOT IN (SELECT entry_id FROM known) THEN 'unknown_entry'
+                  WHEN lower(trim(op, {_BLANKS})) NOT IN ('replace', 'void') THEN 'unknown_op'
+                  WHEN lower(trim(op, {_BLANKS})) = 'replace' AND (new_start IS NULL OR new_end IS NULL)
+                  THEN 'missing_time' END AS reason
+      FROM entry_corrections x),
+u AS (SELECT * FROM c WHERE reason IS NULL)"""
+
+ORPHAN_CORRECTIONS_SQL = _CHECKED + """
+SELECT correction_id, entry_id, reason, corrected_at FROM c WHERE reason IS NOT NULL"""
+
+_MERGED = _CHECKED + """,
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY entry_id
+                                     ORDER BY corrected_at DESC, correction_id DESC) AS rn FROM u) WHERE rn = 1),
+ue AS (SELECT DISTINCT entry_id, person_name, person_id, work_date, start_time, end_time, submitted_at
+       FROM shift_entries),
+merged AS (SELECT ue.entry_id, ue.person_name, ue.person_id, ue.work_date,
+                  CASE WHEN l.op_name = 'replace' THEN l.new_start ELSE ue.start_time END AS start_time,
+                  CASE WHEN l.op_name = 'replace' THEN l.new_end ELSE ue.end_time END AS end_time,
+                  ue.submitted_at, l.correction_id AS applied_correction_id
+           FROM ue LEFT JOIN latest l USING (entry_id)
+           WHERE l.op_name IS NULL OR l.op_name <> 'void')"""
+
+APPLY_ENTRY_CORRECTIONS_SQL = _MERGED + """
+SELECT * FROM merged"""
+
+CORRECTED_ENTRIES_PAYROLL_SQL = (_MERGED + "," + _PARSED.replace("FROM shift_entries", "FROM merged")
+                                 + "," + _bands(False) + "," + _days(False) + _REPORT)
+
+ENTRY_VERSION_HISTORY_SQL = _CHECKED + """,
+ue AS (SELECT DISTINCT entry_id, start_time, end_time, submitted_at FROM shift_entries),
+vs AS (SELECT entry_id, 0 AS k, start_time, end_time, false AS is_void, CAST(NULL AS BIGINT) AS correction_id,
+              submitted_at AS valid_from FROM ue
+       UNION ALL
+       SELECT entry_id, 1, CASE WHEN op_name = 'replace' THEN new_start END,
+              CASE WHEN op_name = 'replace' THEN new_end END, op_name = 'void', correction_id, corrected_at
+       FROM u),
+n AS (SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY k, valid_from, correction_id) - 1 AS version
+      FROM vs)
+SELECT entry_id, CAST(version AS INT) AS version,
+       CASE WHEN is_void THEN (SELECT m.start_time FROM n m WHERE m.entry_id = n.entry_id AND m.version < n.version
+                                 AND NOT m.is_void ORDER BY m.version DESC LIMIT 1) ELSE start_time END AS start_time,
+       CASE WHEN is_void THEN (SELECT m.end_time FROM n m WHERE m.entry_id = n.entry_id AND m.version < n.version
+                                 AND NOT m.is_void ORDER BY m.version DESC LIMIT 1) ELSE end_time END AS end_time,
+       is_void, correction_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY entry_id ORDER BY version) AS valid_to
+FROM n"""
