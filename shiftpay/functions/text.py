@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shiftpay.functions.timesheet import trim_blanks
 
+# Ship this module's functions with the tasks that use them, so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def fold_name(name: str | None) -> str | None:
     """Compatibility-decompose, drop combining marks, case-fold and collapse inner blanks."""

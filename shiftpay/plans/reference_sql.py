@@ -412,3 +412,53 @@ SELECT entry_id, CAST(version AS INT) AS version,
        is_void, correction_id, valid_from,
        lead(valid_from) OVER (PARTITION BY entry_id ORDER BY version) AS valid_to
 FROM n"""
+
+# Data quality.  Overlaps are counted pairwise here, which is fine for a test.
+_ABS = _with(_PARSED) + """,
+sub AS (SELECT DISTINCT entry_id, submitted_at FROM shift_entries),
+ab AS (SELECT s.*, b.submitted_at, (work_date - DATE '1970-01-01') * 1440 + s.s AS sa,
+              (work_date - DATE '1970-01-01') * 1440 + s.e AS ea
+       FROM shifts s JOIN sub b USING (entry_id))"""
+
+RESUBMITTED_SHIFTS_SQL = _ABS + """
+SELECT person_id, person_name, TIMESTAMP '1970-01-01' + to_minutes(sa) AS start_ts,
+       TIMESTAMP '1970-01-01' + to_minutes(ea) AS end_ts, CAST(count(*) AS BIGINT) AS entries,
+       list_sort(list(entry_id)) AS entry_ids, min(submitted_at) AS first_submitted,
+       max(submitted_at) AS last_submitted
+FROM ab GROUP BY person_id, person_name, sa, ea HAVING count(*) >= 2"""
+
+OVERLAPPING_SHIFTS_SQL = _ABS + """
+SELECT a.entry_id, a.person_id, a.person_name, CAST(count(*) AS BIGINT) AS overlapping,
+       CAST(sum(least(a.ea, b.ea) - greatest(a.sa, b.sa)) AS BIGINT) AS overlap_minutes
+FROM ab a JOIN ab b ON a.person_id = b.person_id AND a.person_name = b.person_name
+  AND a.entry_id <> b.entry_id AND a.sa < b.ea AND b.sa < a.ea
+GROUP BY a.entry_id, a.person_id, a.person_name"""
+
+NAME_CONFLICTS_SQL = f"""
+WITH n AS (SELECT DISTINCT entry_id, trim(person_id, {_BLANKS}) AS pid, trim(person_name, {_BLANKS}) AS pname
+           FROM shift_entries),
+k AS (SELECT * FROM n WHERE pid IS NOT NULL AND pid <> '' AND pname IS NOT NULL AND pname <> '')
+SELECT pid AS person_id, CAST(count(DISTINCT pname) AS BIGINT) AS name_count,
+       list_sort(list(DISTINCT pname)) AS names, CAST(count(*) AS BIGINT) AS entries
+FROM k GROUP BY pid HAVING count(DISTINCT pname) >= 2"""
+
+LONGEST_WORK_STREAK_SQL = _with(_PARSED) + """,
+d AS (SELECT DISTINCT person_id, person_name, work_date FROM shifts),
+r AS (SELECT *, work_date - CAST(row_number() OVER (PARTITION BY person_id, person_name ORDER BY work_date)
+                                 AS INT) AS anchor FROM d),
+g AS (SELECT person_id, person_name, anchor, count(*) AS len, min(work_date) AS st FROM r GROUP BY ALL)
+SELECT person_id, person_name, CAST(arg_min(len, (-len, st)) AS INT) AS streak_days,
+       arg_min(st, (-len, st)) AS streak_start, CAST(sum(len) AS BIGINT) AS work_days
+FROM g GROUP BY person_id, person_name"""
+
+SHIFT_DURATION_HISTOGRAM_SQL = _with(_PARSED) + """
+SELECT CAST((e - s) // 15 AS BIGINT) AS duration_qh, CAST(count(*) AS BIGINT) AS shifts,
+       CAST(count(DISTINCT (person_id, person_name)) AS BIGINT) AS persons
+FROM shifts GROUP BY 1"""
+
+STAFFING_BY_HOUR_SQL = _ABS + """,
+h AS (SELECT *, unnest(generate_series((sa // 60) * 60, ((ea - 1) // 60) * 60, 60)) AS hr FROM ab)
+SELECT TIMESTAMP '1970-01-01' + to_minutes(hr) AS hour_start, CAST(count(*) AS BIGINT) AS on_duty,
+       CAST(count(DISTINCT (person_id, person_name)) AS BIGINT) AS persons,
+       CAST(sum(least(ea, hr + 60) - greatest(sa, hr)) AS BIGINT) AS worked_minutes
+FROM h GROUP BY hr"""
