@@ -45,10 +45,15 @@ def shift_bands(shifts: DataFrame, corrected: bool = False) -> DataFrame:
     })
 
 
-def daily_hours(banded: DataFrame, extra_sums: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Sum banded shifts per person-day; ``shifts`` counts the entries summed."""
+def daily_hours(banded: DataFrame, extra_sums: list[str] | tuple[str, ...] = (),
+                extra_keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Sum banded shifts per person-day; ``shifts`` counts the entries summed.
+
+    ``extra_keys`` may name columns that the work date determines (such as
+    its pay period) to carry them through the aggregation.
+    """
     sums = [F.sum(c).alias(c) for c in ["day_qh", "before_qh", "after_qh", *extra_sums]]
-    return (banded.groupBy(*PERSON_DAY)
+    return (banded.groupBy(*PERSON_DAY, *extra_keys)
             .agg(*sums, F.count(F.lit(1)).alias("shifts"))
             .withColumn("total_qh", F.col("day_qh") + F.col("before_qh") + F.col("after_qh")))
 
@@ -78,9 +83,11 @@ def price(allocated: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:
                                       + F.col("overtime_pay")).cast(t)))
 
 
-def priced_days(shifts: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:
+def priced_days(shifts: DataFrame, policy: PayPolicy = STANDARD,
+                extra_keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Valid shifts to priced person-days with all quarter-hour columns."""
-    return price(allocate(daily_hours(shift_bands(shifts, policy.corrected)), policy), policy)
+    daily = daily_hours(shift_bands(shifts, policy.corrected), extra_keys=extra_keys)
+    return price(allocate(daily, policy), policy)
 
 
 def person_totals(days: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:

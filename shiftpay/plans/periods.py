@@ -131,52 +131,44 @@ def payslip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Late entries and the payroll as it stood at each cut-off.
 
-def _shifts_with_close(spark: SparkSession, tables_dir: str, extra=("submitted_at",)) -> DataFrame:
+def shifts_with_close(entries: DataFrame, periods: DataFrame, extra=("submitted_at",)) -> DataFrame:
     """Valid shifts in a pay period, with period_id and the period's closes_at."""
-    shifts = E.valid_shifts(T.shift_entries(spark, tables_dir), list(extra))
-    closes = period_closes(_periods(spark, tables_dir)).withColumnRenamed("day", "work_date")
+    shifts = E.valid_shifts(entries, list(extra))
+    closes = period_closes(periods).withColumnRenamed("day", "work_date")
     return join_small(shifts, closes, "work_date")
 
 
-def late_shifts(spark: SparkSession, tables_dir: str, extra=("submitted_at",)) -> DataFrame:
-    shifts = _shifts_with_close(spark, tables_dir, extra)
+def late_of(shifts: DataFrame) -> DataFrame:
+    """Shifts (with ``closes_at``) submitted after their period's cut-off."""
     return shifts.filter(F.col("submitted_at") > F.col("closes_at"))
 
 
-def late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid entries submitted after the cut-off of their work date's period."""
-    return late_shifts(spark, tables_dir).select(
-        "entry_id", "person_id", "person_name", "work_date", "period_id", "submitted_at",
-        F.timestamp_diff("HOUR", F.col("closes_at"), F.col("submitted_at")).alias("hours_late"))
-
+def on_time_of(shifts: DataFrame) -> DataFrame:
+    return shifts.filter(F.col("submitted_at") <= F.col("closes_at"))
 
-def late_entries_per_batch_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Late entries per delivery batch and period, to see which deliveries reopen closed periods."""
-    late = late_shifts(spark, tables_dir, ("submitted_at", "batch_id"))
-    return late.groupBy("batch_id", "period_id").agg(
-        F.count(F.lit(1)).alias("late_entries"),
-        F.count_distinct("person_id", "person_name").alias("persons"))
 
+def late_rows(late: DataFrame) -> DataFrame:
+    return late.select(
+        "entry_id", "person_id", "person_name", "work_date", "period_id", "submitted_at",
+        F.timestamp_diff("HOUR", F.col("closes_at"), F.col("submitted_at")).alias("hours_late"))
 
-def _days_at_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    on_time = _shifts_with_close(spark, tables_dir).filter(F.col("submitted_at") <= F.col("closes_at"))
-    days = P.priced_days(on_time.drop("submitted_at", "closes_at", "period_id"))
-    return with_period(days, _periods(spark, tables_dir))
 
+def wages_of(shifts: DataFrame) -> DataFrame:
+    """Exact wages per (period, person) of shifts that carry their period_id."""
+    return exact_wages(P.priced_days(shifts, extra_keys=["period_id"]))
 
-def payroll_as_of_close(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each person's period wage counting only entries submitted by the period's cut-off."""
-    return rounded_wages(exact_wages(_days_at_close(spark, tables_dir)))
 
+def adjustments_of(final_shifts: DataFrame, close_shifts: DataFrame, late: DataFrame) -> DataFrame:
+    """Final pay minus pay at the cut-off per (period, person), where they differ.
 
-def late_entry_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final period pay minus the pay at the cut-off, per person, where they differ."""
-    final = exact_wages(period_days(spark, tables_dir)).select(
-        *PERIOD_PERSON, F.col("total_pay").alias("final_pay"))
-    at_close = exact_wages(_days_at_close(spark, tables_dir)).select(
-        *PERIOD_PERSON, F.col("total_pay").alias("close_pay"))
-    late_counts = late_shifts(spark, tables_dir).groupBy(*PERIOD_PERSON).agg(
-        F.count(F.lit(1)).alias("late_entries"))
+    ``final_shifts`` are all shifts of the periods, ``close_shifts`` those
+    that counted at the cut-off, ``late`` the late entries; each carries
+    ``period_id``.  Whole person-days are repriced, so a late shift that
+    pushes its day into overtime is paid in full.
+    """
+    final = wages_of(final_shifts).select(*PERIOD_PERSON, F.col("total_pay").alias("final_pay"))
+    at_close = wages_of(close_shifts).select(*PERIOD_PERSON, F.col("total_pay").alias("close_pay"))
+    late_counts = late.groupBy(*PERIOD_PERSON).agg(F.count(F.lit(1)).alias("late_entries"))
     zero = F.lit(0).cast("decimal(38,6)")
     both = (final.join(at_close, PERIOD_PERSON, "full")
             .withColumns({"final_pay": F.coalesce("final_pay", zero),
@@ -190,6 +182,34 @@ def late_entry_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("late_entries", F.lit(0).cast("bigint")).alias("late_entries")))
 
 
+def _with_close(spark: SparkSession, tables_dir: str, extra=("submitted_at",)) -> DataFrame:
+    return shifts_with_close(T.shift_entries(spark, tables_dir), _periods(spark, tables_dir), extra)
+
+
+def late_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid entries submitted after the cut-off of their work date's period."""
+    return late_rows(late_of(_with_close(spark, tables_dir)))
+
+
+def late_entries_per_batch_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late entries per delivery batch and period, to see which deliveries reopen closed periods."""
+    late = late_of(_with_close(spark, tables_dir, ("submitted_at", "batch_id")))
+    return late.groupBy("batch_id", "period_id").agg(
+        F.count(F.lit(1)).alias("late_entries"),
+        F.count_distinct("person_id", "person_name").alias("persons"))
+
+
+def payroll_as_of_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's period wage counting only entries submitted by the period's cut-off."""
+    return rounded_wages(wages_of(on_time_of(_with_close(spark, tables_dir))))
+
+
+def late_entry_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final period pay minus the pay at the cut-off, per person, where they differ."""
+    shifts = _with_close(spark, tables_dir)
+    return adjustments_of(shifts, on_time_of(shifts), late_of(shifts))
+
+
 # Comparing pay rules.
 
 def corrected_vs_default_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
