@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from shiftpay.functions.timesheet import trim_blanks
 
@@ -26,7 +27,7 @@ def fold_name(name: str | None) -> str | None:
     return " ".join(stripped.casefold().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _fold_names(names: pd.Series) -> pd.Series:
     return names.map(fold_name, na_action="ignore")
 

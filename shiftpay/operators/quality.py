@@ -16,9 +16,6 @@ from shiftpay.storage import checkpoint
 
 PERSON = ["person_id", "person_name"]
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def with_absolute_minutes(shifts: DataFrame) -> DataFrame:
     """Add ``start_abs`` and ``end_abs`` (minutes since 1970-01-01, wall clock)."""
     return shifts.withColumns({
@@ -28,7 +25,8 @@ def with_absolute_minutes(shifts: DataFrame) -> DataFrame:
 
 
 def minutes_to_ts(minutes: Column) -> Column:
-    return F.timestamp_add("MINUTE", minutes, EPOCH)
+    """Wall-clock timestamp ``minutes`` after 1970-01-01 00:00."""
+    return F.timestamp_add("MINUTE", minutes, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def resubmitted(shifts: DataFrame) -> DataFrame:
