@@ -16,6 +16,7 @@ from shiftpay.storage import checkpoint
 
 PERSON = ["person_id", "person_name"]
 
+
 def with_absolute_minutes(shifts: DataFrame) -> DataFrame:
     """Add ``start_abs`` and ``end_abs`` (minutes since 1970-01-01, wall clock)."""
     return shifts.withColumns({
@@ -127,6 +128,7 @@ def connected_ids(edges: DataFrame, ids: DataFrame, max_rounds: int | None = Non
     repeat until no label changes, however long the paths; each round's
     labels are checkpointed so the lineage stays short.
     """
+    edges = checkpoint(edges)
     labels = ids.select("person_id", F.col("person_id").alias("label"))
     rounds = 0
     while True:
