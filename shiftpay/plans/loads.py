@@ -137,15 +137,19 @@ def ledger_rows(entries: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def write_ledger(rows: DataFrame, path: str, period_ids: list[int] | None = None) -> None:
-    """Write ledger rows partitioned by period; only the periods written are replaced.
+    """Write ledger rows partitioned by period.
 
-    With ``period_ids`` only those periods are recomputed and rewritten;
-    every other period's files stay as they were.
+    Without ``period_ids`` the whole ledger is replaced.  With them, only
+    those periods are recomputed: each one's partition folder is overwritten
+    with its new rows (none, if the period has no rows any more), and every
+    other period's files stay as they were.
     """
-    if period_ids is not None:
-        rows = rows.filter(F.col("period_id").isin(period_ids))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period_id").parquet(path))
+    if period_ids is None:
+        rows.write.mode("overwrite").partitionBy("period_id").parquet(path)
+        return
+    for period_id in period_ids:
+        (rows.filter(F.col("period_id") == period_id).drop("period_id")
+         .write.mode("overwrite").parquet(join_path(path, f"period_id={period_id}")))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:

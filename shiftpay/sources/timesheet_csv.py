@@ -1,10 +1,12 @@
 """Reading timesheet CSV files from storage.
 
-``read_timesheet_csv`` reads headed CSV files as text and selects the five
-timesheet fields by header name, so column order is free, extra columns are
-ignored, and blanks after commas in the header or the values are accepted.
-The result has the same columns as the ``shift_entries`` text fields plus a
-generated ``entry_id``, so the payroll jobs run on it unchanged.
+Each file is read by its own header, as uploaded files are: a folder may mix
+files whose columns are in different orders, have extra columns or blanks
+after commas.  (Spark's CSV reader would take the first file's header and
+bind every other file by position.)  Files are read whole -- one row per
+file, which a month of one unit's timesheet keeps small -- and split into
+numbered lines, giving the ``timesheet_files`` layout; the header-based
+parser of ``operators.csv_lines`` then does the rest in parallel.
 """
 
 from __future__ import annotations
@@ -12,26 +14,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftpay.functions.timesheet import trim_blanks
-from shiftpay.operators.csv_lines import BOM, FIELD_FOR_HEADER
+from shiftpay.operators import csv_lines as C
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files at ``path`` as ``(line_id, file_name, line_no, content, received_at)`` rows.
+
+    ``received_at`` is the file's modification time; ``line_id`` is a hash of
+    the file path and line number, stable across reruns.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.regexp_replace("value", "\n$", "").alias("value"))
+    lines = files.select("file_name", "received_at", F.posexplode(F.split("value", "\n")).alias("pos", "content"))
+    return lines.select(F.xxhash64("file_name", "pos").alias("line_id"), "file_name",
+                        (F.col("pos") + 1).cast("int").alias("line_no"), "content", "received_at")
 
 
 def read_timesheet_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read headed timesheet CSV files at ``path`` into the five text fields.
+    """Timesheet rows of the CSV files at ``path``, each file read by its own header.
 
-    Header names are trimmed and lose a byte-order mark before matching.
-    ``entry_id`` tells rows apart within one read (a hash of the file name
-    and Spark's row id), so identical lines stay separate shifts.
+    Returns ``entry_id`` (the line's id) and the five text fields, so the
+    payroll jobs run on it unchanged.  Malformed lines are left out; use
+    ``operators.csv_lines.quarantined_lines`` on ``read_csv_lines`` to see them.
     """
-    raw = (spark.read.option("header", "true").option("inferSchema", "false")
-           .option("quote", '"').option("escape", '"')
-           .option("ignoreLeadingWhiteSpace", "true").option("ignoreTrailingWhiteSpace", "true")
-           .csv(path))
-    by_name = {c.strip().lstrip(BOM): c for c in raw.columns}
-    missing = [h for h in FIELD_FOR_HEADER if h not in by_name]
-    if missing:
-        raise ValueError(f"timesheet CSV at {path} lacks columns {missing}")
-    fields = [trim_blanks(F.col(f"`{by_name[h]}`")).alias(f) for h, f in FIELD_FOR_HEADER.items()]
-    with_source = raw.select(*fields, F.input_file_name().alias("source_file"))
-    return with_source.withColumn(
-        "entry_id", F.xxhash64("source_file", F.monotonically_increasing_id()))
+    rows = C.timesheet_rows(C.classified_lines(read_csv_lines(spark, path)))
+    return rows.select(F.col("line_id").alias("entry_id"), "file_name", "line_no", "person_name", "person_id",
+                       "work_date", "start_time", "end_time")
