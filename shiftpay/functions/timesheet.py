@@ -30,6 +30,7 @@ MISSING_PERSON = "missing_person"
 BAD_DATE = "bad_date"
 BAD_START = "bad_start"
 BAD_END = "bad_end"
+REASONS = [MISSING_PERSON, BAD_DATE, BAD_START, BAD_END]
 
 
 def trim_blanks(col: Column | str) -> Column:
@@ -65,14 +66,20 @@ def minutes_to_ts(work_date: Column, minutes: Column) -> Column:
     return F.timestamp_add("MINUTE", minutes, work_date.cast("timestamp_ntz"))
 
 
-def reject_reason(person_id: Column, person_name: Column, work_date: Column,
-                  start_min: Column, end_min: Column) -> Column:
-    """First failed check for an entry, or null when it is valid.
+def reject_code(person_id: Column, person_name: Column, work_date: Column,
+                start_min: Column, end_min: Column) -> Column:
+    """Number of the first failed check (1-4, see ``REASONS``), or 0 when the entry is valid.
 
     Takes trimmed id and name, the parsed date and the parsed start and end
     minutes; a null parsed value means its text failed.
     """
-    return (F.when(~(is_present(person_id) & is_present(person_name)), F.lit(MISSING_PERSON))
-            .when(work_date.isNull(), F.lit(BAD_DATE))
-            .when(start_min.isNull(), F.lit(BAD_START))
-            .when(end_min.isNull(), F.lit(BAD_END)))
+    return (F.when(~(is_present(person_id) & is_present(person_name)), F.lit(1))
+            .when(work_date.isNull(), F.lit(2))
+            .when(start_min.isNull(), F.lit(3))
+            .when(end_min.isNull(), F.lit(4))
+            .otherwise(F.lit(0)))
+
+
+def reason_of(code: Column) -> Column:
+    """The name of a failed check from its number; null for 0."""
+    return F.element_at(F.array(*[F.lit(r) for r in REASONS]), F.when(code > 0, code))

@@ -29,7 +29,7 @@ ENTRY_COLUMNS = ["entry_id", "person_name", "person_id", "work_date", "start_tim
 
 def unique_entries(entries: DataFrame) -> DataFrame:
     """One row per entry_id with its raw fields (copies are identical)."""
-    return entries.select(*ENTRY_COLUMNS).dropDuplicates(["entry_id"])
+    return entries.select(*ENTRY_COLUMNS).distinct()
 
 
 def checked_corrections(corrections: DataFrame, entries: DataFrame) -> DataFrame:

@@ -62,8 +62,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     first = lines.filter(F.col("line_no") == 1).select(
         "file_name", F.col("content").alias("header_raw"))
     return (first.withColumn("header", clean_line(F.col("header_raw")))
-            .withColumn("header_fields", split_fields(F.col("header")))
-            .dropDuplicates(["file_name"]))
+            .withColumn("header_fields", split_fields(F.col("header"))))
 
 
 def _missing(header_fields: Column) -> Column:

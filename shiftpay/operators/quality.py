@@ -95,7 +95,7 @@ def name_conflicts(entries: DataFrame) -> DataFrame:
     named = (entries.select("entry_id", trim_blanks("person_id").alias("person_id"),
                             trim_blanks("person_name").alias("person_name"))
              .filter(is_present(F.col("person_id")) & is_present(F.col("person_name")))
-             .dropDuplicates(["entry_id"]))
+             .distinct())
     per_name = named.groupBy(*PERSON).agg(F.count(F.lit(1)).alias("entries"))
     return (per_name.groupBy("person_id")
             .agg(F.count(F.lit(1)).alias("name_count"),

@@ -25,14 +25,14 @@ def timesheet_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _per_entry(entries: DataFrame, extra: list[str]) -> DataFrame:
     """One row per entry_id: copies received, validity, work date and ``extra`` fields.
 
-    Copies of an entry are identical, so ``first`` of any field is its value.
+    Copies of an entry are identical, so grouping by the entry and its fields
+    is grouping by the entry -- a hash aggregation on keys, with a count.
     """
     parsed = E.parse_entries(entries.select("entry_id", *E.TEXT_FIELDS, *extra))
-    return parsed.groupBy("entry_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first(F.col("reason").isNull()).alias("valid"),
-        F.first("date").alias("work_date"),
-        *[F.first(c).alias(c) for c in extra])
+    return (parsed.select("entry_id", (F.col("code") == 0).alias("valid"), F.col("date").alias("work_date"),
+                          *extra)
+            .groupBy("entry_id", "valid", "work_date", *extra)
+            .agg(F.count(F.lit(1)).alias("copies")))
 
 
 def batch_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def run_payroll(spark: SparkSession, entries: DataFrame | str, output_dir: str,
 def check_entries(entries: DataFrame) -> None:
     """Raise ``InvalidEntryError`` naming an invalid entry and its field, if there is one."""
     bad = (E.parse_entries(entries.select("entry_id", *E.TEXT_FIELDS))
-           .filter(F.col("reason").isNotNull())
+           .filter(F.col("code") > 0)
            .select("entry_id", "reason").limit(1).collect())
     if bad:
         entry_id, reason = bad[0]["entry_id"], bad[0]["reason"]

@@ -7,6 +7,7 @@ what a job uses, and filters applied later are pushed into the scan.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftpay.storage import join_path
@@ -28,12 +29,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that arrived in fewer splits than the cluster has task slots.
+
+    A large input normally arrives in far more splits than there are slots,
+    and this returns it untouched.  A file written as one row group would
+    otherwise be parsed by a single task, so it is hash-partitioned on
+    ``key`` over the slots first: hashing needs no sort (a round-robin
+    repartition sorts each split to stay deterministic), and a later
+    deduplication on that key finds its rows already co-located, so it adds
+    no shuffle of its own.  The spread copy is kept (memory, then disk): it
+    is small by construction -- fewer splits than slots -- and keeping it
+    stops Catalyst from pushing the parsing filters back into the single
+    scan task.  Only the columns the job reads are moved.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def shift_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, SHIFT_ENTRIES)
+    return spread(read_table(spark, tables_dir, SHIFT_ENTRIES), "entry_id")
 
 
 def timesheet_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TIMESHEET_FILES)
+    return spread(read_table(spark, tables_dir, TIMESHEET_FILES), "file_name")
 
 
 def entry_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
