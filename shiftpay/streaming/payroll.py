@@ -37,7 +37,7 @@ TOTALS_COLUMNS = [*P.PERSON, "regular_pay", "evening_pay", "overtime_pay", "days
 def valid_entries(stream: DataFrame, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Valid entries of a stream, each entry_id once across all micro-batches."""
     parsed = E.parse_entries(stream.select("entry_id", *E.TEXT_FIELDS, *extra))
-    return (parsed.filter(F.col("reason").isNull())
+    return (parsed.filter(F.col("code") == 0)
             .select("entry_id", F.col("id_text").alias("person_id"), F.col("name_text").alias("person_name"),
                     F.col("date").alias("work_date"), "start_min", "end_min", *extra)
             .dropDuplicates(["entry_id"]))
@@ -45,7 +45,10 @@ def valid_entries(stream: DataFrame, extra: list[str] | tuple[str, ...] = ()) ->
 
 def invalid_entries(stream: DataFrame) -> DataFrame:
     """Invalid entries of a stream with their failed check, each entry_id once."""
-    return E.rejected_entries(stream, ("batch_id", "submitted_at"))
+    parsed = E.parse_entries(stream.select("entry_id", *E.TEXT_FIELDS, "batch_id", "submitted_at"))
+    return (parsed.filter(F.col("code") > 0)
+            .select("entry_id", "reason", *E.TEXT_FIELDS, "batch_id", "submitted_at")
+            .dropDuplicates(["entry_id"]))
 
 
 def _start(query, checkpoint: str) -> StreamingQuery:
