@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftpay.storage import join_path
+from shiftpay.storage import input_bytes, join_path
 
 SHIFT_ENTRIES = "shift_entries"
 TIMESHEET_FILES = "timesheet_files"
@@ -29,32 +29,37 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: list[st
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that arrived in fewer splits than the cluster has task slots.
+# Largest input, in stored bytes, that is spread and kept by ``spread``.
+SPREAD_MAX_BYTES = 256 * 1024 * 1024
 
-    A large input normally arrives in far more splits than there are slots,
-    and this returns it untouched.  A file written as one row group would
-    otherwise be parsed by a single task, so it is hash-partitioned on
-    ``key`` over the slots first: hashing needs no sort (a round-robin
-    repartition sorts each split to stay deterministic), and a later
-    deduplication on that key finds its rows already co-located, so it adds
-    no shuffle of its own.  The spread copy is kept (memory, then disk): it
-    is small by construction -- fewer splits than slots -- and keeping it
-    stops Catalyst from pushing the parsing filters back into the single
-    scan task.  Only the columns the job reads are moved.
+
+def spread(df: DataFrame, key: str, path: str) -> DataFrame:
+    """Spread a small scan that arrived in fewer splits than the cluster has task slots.
+
+    A table written as a single Parquet row group is read by a single task,
+    which would then parse every row alone.  When the files under ``path``
+    hold at most ``SPREAD_MAX_BYTES`` and give fewer splits than there are
+    slots, the table is hash-partitioned on ``key`` over the slots and kept
+    (memory, then disk) for the session: hashing needs no sort (a
+    round-robin repartition sorts each split to stay deterministic), a later
+    deduplication on ``key`` finds its rows already co-located, and keeping
+    the copy stops Catalyst from pushing filters back into the single scan
+    task.  Any other input -- every large one -- is returned as scanned.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots or input_bytes(spark, path) > SPREAD_MAX_BYTES:
         return df
     return df.repartition(slots, key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def shift_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, SHIFT_ENTRIES), "entry_id")
+    return spread(read_table(spark, tables_dir, SHIFT_ENTRIES), "entry_id", table_path(tables_dir, SHIFT_ENTRIES))
 
 
 def timesheet_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, TIMESHEET_FILES), "file_name")
+    return spread(read_table(spark, tables_dir, TIMESHEET_FILES), "file_name",
+                  table_path(tables_dir, TIMESHEET_FILES))
 
 
 def entry_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
