@@ -19,9 +19,6 @@ from shiftpay.functions import timesheet as ts
 
 TEXT_FIELDS = ["person_name", "person_id", "work_date", "start_time", "end_time"]
 
-# Columns of a valid shift as the rest of the library uses them.
-SHIFT_COLUMNS = ["entry_id", "person_id", "person_name", "work_date", "start_min", "end_min"]
-
 
 def parse_entries(entries: DataFrame) -> DataFrame:
     """Add parsed columns to raw entries, keeping the raw text.
@@ -81,12 +78,6 @@ def rejected_entries(entries: DataFrame, extra: list[str] | tuple[str, ...] = ("
     return kept.select("entry_id", ts.reason_of(F.col("code")).alias("reason"), *TEXT_FIELDS, *extra)
 
 
-def start_ts(shifts: DataFrame) -> Column:
-    return ts.minutes_to_ts(shifts["work_date"], shifts["start_min"])
-
-
-def end_ts(shifts: DataFrame) -> Column:
-    return ts.minutes_to_ts(shifts["work_date"], shifts["end_min"])
 
 
 def with_timestamps(shifts: DataFrame) -> DataFrame:

@@ -117,8 +117,3 @@ def wage_report(totals: DataFrame) -> DataFrame:
         cents(salary).cast("double").alias("salary"),
         cents(F.col("evening_pay")).cast("double").alias("evening_part"),
         cents(F.col("overtime_pay")).cast("double").alias("overtime_part"))
-
-
-def report_order(report: DataFrame) -> DataFrame:
-    """Report order: person id compared as text (so 10 precedes 2), then name."""
-    return report.orderBy(F.col("person_id").asc(), F.col("person_name").asc())

@@ -60,9 +60,9 @@ def overlaps(shifts: DataFrame) -> DataFrame:
     The running window holds one row per distinct event minute of a person,
     which the calendar bounds, however many shifts share those minutes.
     """
-    events = (shifts.select(*PERSON, F.col("start_abs").alias("t"), F.lit(1).alias("cs"), F.lit(0).alias("ce"))
-              .unionByName(shifts.select(*PERSON, F.col("end_abs").alias("t"), F.lit(0).alias("cs"),
-                                         F.lit(1).alias("ce")))
+    ends = F.array(F.struct(F.col("start_abs").alias("t"), F.lit(1).alias("cs"), F.lit(0).alias("ce")),
+                   F.struct(F.col("end_abs").alias("t"), F.lit(0).alias("cs"), F.lit(1).alias("ce")))
+    events = (shifts.select(*PERSON, F.inline(ends))
               .groupBy(*PERSON, "t")
               .agg(F.sum("cs").cast("bigint").alias("cs"), F.sum("ce").cast("bigint").alias("ce")))
     upto = Window.partitionBy(*PERSON).orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)

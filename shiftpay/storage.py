@@ -9,7 +9,6 @@ session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,10 +72,6 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(side, on=on, how=how)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can address a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system so any scheme works."""
@@ -92,7 +87,3 @@ def input_bytes(spark: SparkSession, path: str) -> int:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return int(fs.getContentSummary(hpath).getLength())
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path and os.path.isabs(path)
