@@ -35,6 +35,11 @@ def with_period(df: DataFrame, periods: DataFrame, date_col: str = "work_date",
 
 
 def period_closes(periods: DataFrame) -> DataFrame:
-    """``(day, period_id, closes_at)`` for every calendar date of a period."""
+    """``(day, period_id, closes_at)`` for every calendar date of a period.
+
+    Both sides come from the periods table itself, so this is a join of two
+    calendar-sized tables; the size check happens where the result meets
+    the data.
+    """
     closes = periods.select("period_id", "closes_at")
-    return join_small(period_days(periods), closes, "period_id")
+    return period_days(periods).join(closes, "period_id")

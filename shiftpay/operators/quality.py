@@ -120,30 +120,34 @@ def identity_edges(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edges, ids
 
 
-def connected_ids(edges: DataFrame, ids: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """Label each id with the smallest id reachable through shared names.
 
     Alternating minimum propagation over the id-name graph: a name takes the
-    least label of its ids, an id the least label of its names.  Rounds
-    repeat until no label changes, however long the paths; each round's
-    labels are checkpointed so the lineage stays short.
+    least label of its ids, an id the least label of its names.  Each round
+    also lets an id take its label's own label (pointer jumping), so long
+    chains shrink by half per round instead of by one hop.  Rounds repeat
+    until no label changes, however long the paths; each round's labels are
+    checkpointed to the shared folder so the lineage stays short.
     """
     edges = checkpoint(edges)
     labels = ids.select("person_id", F.col("person_id").alias("label"))
-    rounds = 0
     while True:
         name_labels = (edges.join(labels, "person_id")
                        .groupBy("name_key").agg(F.min("label").alias("name_label")))
         proposed = (edges.join(name_labels, "name_key")
                     .groupBy("person_id").agg(F.min("name_label").alias("proposed")))
-        updated = (labels.join(proposed, "person_id", "left")
-                   .select("person_id", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.coalesce("proposed", "label") < F.col("label")).alias("changed")))
-        updated = checkpoint(updated)
-        rounds += 1
+        stepped = (labels.join(proposed, "person_id", "left")
+                   .select("person_id", "label",
+                           F.least("label", F.coalesce("proposed", "label")).alias("next")))
+        hops = stepped.select(F.col("person_id").alias("next"), F.col("next").alias("jump"))
+        updated = checkpoint(
+            stepped.join(hops, "next", "left")
+            .select("person_id", F.least("next", F.coalesce("jump", "next")).alias("next"), "label")
+            .select("person_id", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("changed")))
         changed = updated.filter("changed").limit(1).count()
         labels = updated.drop("changed")
-        if not changed or (max_rounds is not None and rounds >= max_rounds):
+        if not changed:
             return labels
 
 
