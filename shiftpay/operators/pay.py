@@ -75,6 +75,14 @@ def pay_columns(policy: PayPolicy = STANDARD) -> dict[str, Column]:
     return {"regular_pay": regular, "evening_pay": evening, "overtime_pay": overtime}
 
 
+def day_total_pay(total: Column, day: Column, before: Column, policy: PayPolicy = STANDARD) -> Column:
+    """Exact total pay of a person-day from its total, day and before quarter hours."""
+    q = B.allocation(total, day, before, policy)
+    return (q["regular_qh"] * rate_lit(policy.regular_rate) + q["evening_qh"] * rate_lit(policy.evening_rate)
+            + q["ot25_qh"] * rate_lit(policy.tier1_rate) + q["ot50_qh"] * rate_lit(policy.tier2_rate)
+            + q["ot100_qh"] * rate_lit(policy.tier3_rate)).cast(money(policy.money_scale))
+
+
 def price(allocated: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:
     """Add ``regular_pay``, ``evening_pay``, ``overtime_pay`` and ``total_pay``."""
     t = money(policy.money_scale)
