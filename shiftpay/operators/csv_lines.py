@@ -88,18 +88,29 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason)
 
 
+FIELDS = ["person_name", "person_id", "work_date", "start_time", "end_time"]
+
+
+def line_table(classified: DataFrame) -> DataFrame:
+    """Every data line with its reason (null when readable) and, when readable, its five fields."""
+    readable = F.col("reason").isNull()
+    cols = {field: F.when(readable, F.element_at("fields", F.array_position("header_fields", name).cast("int")))
+            for name, field in FIELD_FOR_HEADER.items()}
+    return classified.select("line_id", "file_name", "line_no", "reason", *[cols[f].alias(f) for f in FIELDS])
+
+
 def timesheet_rows(classified: DataFrame) -> DataFrame:
     """Readable lines as the five timesheet fields, found by header name."""
-    cols = {field: F.element_at("fields", F.array_position("header_fields", name).cast("int"))
-            for name, field in FIELD_FOR_HEADER.items()}
-    return (classified.filter(F.col("reason").isNull())
-            .select("line_id", "file_name", "line_no",
-                    *[cols[f].alias(f) for f in
-                      ["person_name", "person_id", "work_date", "start_time", "end_time"]]))
+    return rows_of(line_table(classified))
+
+
+def rows_of(lines: DataFrame) -> DataFrame:
+    """The readable rows of a ``line_table``."""
+    return lines.filter(F.col("reason").isNull()).select("line_id", "file_name", "line_no", *FIELDS)
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
-    """Data lines that cannot be read as shifts, with the reason."""
+    """Data lines that cannot be read as shifts, with the reason (works on a ``line_table`` too)."""
     return classified.filter(F.col("reason").isNotNull()).select(
         "line_id", "file_name", "line_no", "reason")
 

@@ -39,15 +39,19 @@ def duplicate_csv_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_payroll_from_files(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
     """The payroll run from uploaded CSV lines, written to ``output_dir``.
 
-    Files are read by header; re-uploaded copies are skipped; malformed lines
-    go to ``quarantine/lines`` and lines with invalid values to
-    ``quarantine/values``; the wage report is written as one headed CSV file
-    in ``report`` and returned as read back.
+    Files are read by header into ``lines`` (every data line with its
+    fields or the reason it cannot be read), written once so that the later
+    steps read it instead of parsing again; re-uploaded copies are skipped;
+    malformed lines go to ``quarantine/lines`` and lines with invalid values
+    to ``quarantine/values``; the wage report is written as one headed CSV
+    file in ``report`` and returned as read back.
     """
-    classified = C.classified_lines(lines)
-    write_quarantine(C.quarantined_lines(classified), join_path(output_dir, "quarantine", "lines"))
+    parsed_dir = join_path(output_dir, "lines")
+    C.line_table(C.classified_lines(lines)).write.mode("overwrite").parquet(parsed_dir)
+    parsed = spark.read.parquet(parsed_dir)
+    write_quarantine(C.quarantined_lines(parsed), join_path(output_dir, "quarantine", "lines"))
     copies = C.duplicate_files(lines).select("file_name")
-    rows = (C.timesheet_rows(classified).join(copies, "file_name", "left_anti")
+    rows = (C.rows_of(parsed).join(copies, "file_name", "left_anti")
             .withColumnRenamed("line_id", "entry_id"))
     write_quarantine(E.rejected_entries(rows, ("file_name", "line_no")),
                      join_path(output_dir, "quarantine", "values"))
