@@ -166,30 +166,40 @@ def payroll_ledger_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Audit sample.
 
+# Buckets the random key is cut into per period when drawing a sample.
+SAMPLE_BUCKETS = 1 << 16
+
+
 def audit_sample(rows: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
     """Exactly ceil(n x fraction) distinct rows of each period, uniformly at random.
 
-    Each entry gets a uniform key from a seeded hash of its id.  Rather than
-    ranking a whole period, every period keeps only entries whose key falls
-    under a threshold chosen so that comfortably more than the needed count
-    pass; the few candidates are then ranked by key.  Should a period fall
-    short, it is redone with every entry as a candidate, so the result is
-    always exact.
+    Each entry gets a uniform key in [0, 1) from a seeded hash of its id; a
+    period's sample is its ceil(n x fraction) smallest keys.  The keys are
+    cut into ``SAMPLE_BUCKETS`` buckets; a count per (period, bucket) and a
+    running sum over those counts give each bucket's offset, i.e. how many
+    keys of the period fall below it.  Only buckets whose offset is below
+    the period's quota can hold sampled keys, and within each of those the
+    rank is the offset plus the rank inside the bucket.  Every window
+    therefore holds one bucket of one period, never a whole period.
     """
     seed = random.randrange(1 << 31) if seed is None else seed
     key = (F.xxhash64(F.col("entry_id"), F.lit(seed)).bitwiseAND(F.lit((1 << 62) - 1))
            / F.lit(float(1 << 62)))
-    keyed = rows.select("entry_id", "period_id").withColumn("u", key)
-    need = (keyed.groupBy("period_id").agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("k", F.ceil(F.col("n") * fraction).cast("bigint"))
-            .withColumn("t", F.least(F.lit(1.0), (F.col("k") + 4 * F.sqrt("k") + 10) / F.col("n"))))
-    candidates = join_small(keyed, need, "period_id").filter(F.col("u") < F.col("t"))
-    short = (candidates.groupBy("period_id", "k").agg(F.count(F.lit(1)).alias("c"))
-             .filter(F.col("c") < F.col("k")).select("period_id"))
-    refill = join_small(join_small(keyed, short, "period_id", how="left_semi"), need, "period_id")
-    pool = candidates.join(short, "period_id", "left_anti").unionByName(refill)
-    rank = F.row_number().over(Window.partitionBy("period_id").orderBy("u", "entry_id"))
-    return pool.withColumn("r", rank).filter(F.col("r") <= F.col("k")).select("entry_id", "period_id")
+    keyed = (rows.select("entry_id", "period_id").withColumn("u", key)
+             .withColumn("bucket", (F.col("u") * SAMPLE_BUCKETS).cast("int")))
+    counts = keyed.groupBy("period_id", "bucket").agg(F.count(F.lit(1)).alias("c"))
+    per_period = Window.partitionBy("period_id")
+    before = Window.partitionBy("period_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts
+               .withColumn("k", F.ceil(F.sum("c").over(per_period) * fraction).cast("bigint"))
+               .withColumn("offset", F.coalesce(F.sum("c").over(before), F.lit(0)).cast("bigint"))
+               .filter(F.col("offset") < F.col("k"))
+               .select("period_id", "bucket", "offset", "k"))
+    candidates = join_small(keyed, offsets, ["period_id", "bucket"])
+    rank = F.row_number().over(Window.partitionBy("period_id", "bucket").orderBy("u", "entry_id"))
+    return (candidates.withColumn("r", F.col("offset") + rank)
+            .filter(F.col("r") <= F.col("k"))
+            .select("entry_id", "period_id"))
 
 
 def audit_sample_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:

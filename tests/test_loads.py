@@ -86,7 +86,23 @@ def test_audit_sample_sizes_and_membership(spark, small):
         assert len({r.entry_id for r in sample}) == len(sample)
 
 
-def test_audit_sample_refills_a_short_period(spark):
-    df = spark.createDataFrame([(i, 1) for i in range(1, 301)], "entry_id bigint, period_id bigint")
-    sample = loads.audit_sample(df, fraction=0.5, seed=7).collect()
-    assert len(sample) == 150 and len({r.entry_id for r in sample}) == 150
+def test_audit_sample_takes_the_smallest_keys(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(i, 1 + i % 3) for i in range(1, 3001)], "entry_id bigint, period_id bigint")
+    sample = {(r.entry_id, r.period_id) for r in loads.audit_sample(df, fraction=0.05, seed=7).collect()}
+    key = (F.xxhash64(F.col("entry_id"), F.lit(7)).bitwiseAND(F.lit((1 << 62) - 1)) / F.lit(float(1 << 62)))
+    keyed = sorted((r.period_id, r.u, r.entry_id) for r in df.withColumn("u", key).collect())
+    expected = set()
+    for period in (1, 2, 3):
+        members = [(e, p) for p, u, e in keyed if p == period]
+        expected |= set(members[:math.ceil(len(members) * 0.05)])
+    assert sample == expected
+
+
+def test_audit_sample_is_roughly_uniform(spark):
+    df = spark.createDataFrame([(i, 1) for i in range(1, 201)], "entry_id bigint, period_id bigint")
+    hits = Counter()
+    for seed in range(30):
+        hits.update(r.entry_id for r in loads.audit_sample(df, fraction=0.1, seed=seed).collect())
+    assert sum(hits.values()) == 30 * 20
+    assert max(hits.values()) <= 15 and len(hits) > 150
