@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftpay.storage import join_path, path_exists
+from shiftpay.storage import join_path, join_small, path_exists
 
 BATCH = "batch"
 
@@ -34,11 +34,19 @@ def read_changes(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.option("basePath", table).parquet(table)
 
 
-def latest(spark: SparkSession, table: str, keys: list[str], columns: list[str]) -> DataFrame | None:
-    """The current row of every key: the one from the latest micro-batch."""
+def latest(spark: SparkSession, table: str, keys: list[str], columns: list[str],
+           only: DataFrame | None = None) -> DataFrame | None:
+    """The current row of every key: the one from the latest micro-batch.
+
+    ``only`` restricts the result to rows matching it on its columns (for
+    example the persons a micro-batch touched); the restriction is applied
+    before the per-key aggregation, so only those keys are aggregated.
+    """
     changes = read_changes(spark, table)
     if changes is None:
         return None
+    if only is not None:
+        changes = join_small(changes, only, only.columns, how="left_semi")
     values = [c for c in columns if c not in keys]
     picked = (changes.groupBy(*keys)
               .agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("v")))

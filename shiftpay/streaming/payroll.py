@@ -79,8 +79,8 @@ def run_daily_pay_stream(spark: SparkSession, stream: DataFrame, output_dir: str
         CL.write_batch(P.price(P.allocate(updated)).select(*DAILY_PAY_COLUMNS), days_table, batch_id)
         if with_totals:
             persons = updated.select(*P.PERSON).distinct()
-            current = CL.latest(spark, days_table, P.PERSON_DAY, DAILY_PAY_COLUMNS)
-            CL.write_batch(P.person_totals(current.join(persons, P.PERSON, "left_semi")), totals_table, batch_id)
+            current = CL.latest(spark, days_table, P.PERSON_DAY, DAILY_PAY_COLUMNS, only=persons)
+            CL.write_batch(P.person_totals(current), totals_table, batch_id)
         updated.unpersist()
 
     daily = P.daily_hours(P.shift_bands(valid_entries(stream)))
