@@ -90,3 +90,18 @@ def test_validation_and_intervals_partition_the_entries(spark, tables):
     invalid = {r.entry_id for r in periods.E.timesheet_validation(shift_entries(spark, tables)).collect()}
     every = {r.entry_id for r in shift_entries(spark, tables).select("entry_id").distinct().collect()}
     assert not valid & invalid and valid | invalid == every
+
+
+def test_results_ignore_row_order_and_partitioning(spark, tables):
+    from pyspark.sql import functions as F
+
+    from shiftpay.operators import entries as E
+    from shiftpay.plans.payroll import wage_report_from_shifts
+    from shiftpay.sources.tables import shift_entries
+
+    base = shift_entries(spark, tables)
+    shuffled = base.repartition(3, F.rand(11)).orderBy(F.rand(5))
+    one = base.coalesce(1)
+    results = [sorted(tuple(r) for r in wage_report_from_shifts(E.valid_shifts(df)).collect())
+               for df in (base, shuffled, one)]
+    assert results[0] == results[1] == results[2]
