@@ -462,3 +462,31 @@ SELECT TIMESTAMP '1970-01-01' + to_minutes(hr) AS hour_start, CAST(count(*) AS B
        CAST(count(DISTINCT (person_id, person_name)) AS BIGINT) AS persons,
        CAST(sum(least(ea, hr + 60) - greatest(sa, hr)) AS BIGINT) AS worked_minutes
 FROM h GROUP BY hr"""
+
+# Every policy of pay_policies over the same person-days; quarter-hour prices
+# are hourly amounts times 0.25 so the arithmetic stays exact decimal.
+PAYROLL_POLICY_COMPARISON_SQL = _with(_PARSED, _bands(False)) + """,
+dd AS (SELECT person_id, person_name, work_date, sum(day_qh) AS day_d,
+              sum(CASE WHEN band_case = 9 THEN 48 ELSE day_qh END) AS day_c,
+              sum(before_qh) AS before, sum(after_qh) AS after
+       FROM bands GROUP BY ALL),
+x AS (SELECT p.*, d.person_id, d.person_name, d.before, d.after,
+             CASE WHEN p.corrected THEN d.day_c ELSE d.day_d END AS day
+      FROM dd d CROSS JOIN pay_policies p),
+y AS (SELECT *, day + before + after AS total,
+             CASE WHEN corrected THEN greatest(0, least(day, base_qh - before))
+                  ELSE least(day, base_qh - before) END AS reg
+      FROM x),
+z AS (SELECT policy_id, person_id, person_name,
+             reg * hourly_rate * 0.25 AS regular_pay,
+             (least(total, base_qh) - reg) * (hourly_rate + evening_premium) * 0.25 AS evening_pay,
+             least(greatest(total - base_qh, 0), tier1_qh) * hourly_rate * tier1_multiplier * 0.25
+             + least(greatest(total - base_qh - tier1_qh, 0), tier2_qh) * hourly_rate * tier2_multiplier * 0.25
+             + greatest(total - base_qh - tier1_qh - tier2_qh, 0) * hourly_rate * tier3_multiplier * 0.25
+             AS overtime_pay
+      FROM y)
+SELECT CAST(policy_id AS BIGINT) AS policy_id, person_id, person_name,
+       CAST(round(sum(regular_pay + evening_pay + overtime_pay), 2) AS DECIMAL(38,2)) AS salary,
+       CAST(round(sum(evening_pay), 2) AS DECIMAL(38,2)) AS evening_part,
+       CAST(round(sum(overtime_pay), 2) AS DECIMAL(38,2)) AS overtime_part
+FROM z GROUP BY ALL"""

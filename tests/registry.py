@@ -19,6 +19,7 @@ PAIRS = {
     "payroll_report": (payroll.payroll_report, R.PAYROLL_REPORT_SQL),
     "payroll_report_corrected": (payroll.payroll_report_corrected, R.PAYROLL_REPORT_CORRECTED_SQL),
     "payroll_csv_roundtrip": (payroll.payroll_csv_roundtrip, R.PAYROLL_REPORT_SQL),
+    "payroll_policy_comparison": (payroll.payroll_policy_comparison, R.PAYROLL_POLICY_COMPARISON_SQL),
     "payroll_by_period": (periods.payroll_by_period, R.PAYROLL_BY_PERIOD_SQL),
     "hours_by_period": (periods.hours_by_period, R.HOURS_BY_PERIOD_SQL),
     "overtime_exposure": (periods.overtime_exposure, R.OVERTIME_EXPOSURE_SQL),
