@@ -7,6 +7,8 @@ start/end cases, not as the overlap formulas the Spark code uses, so the
 two formulations check each other.
 """
 
+import re
+
 # Blank characters trimmed from text fields: space, tab, CR, LF.
 _BLANKS = "' ' || chr(9) || chr(13) || chr(10)"
 
@@ -490,3 +492,60 @@ SELECT CAST(policy_id AS BIGINT) AS policy_id, person_id, person_name,
        CAST(round(sum(evening_pay), 2) AS DECIMAL(38,2)) AS evening_part,
        CAST(round(sum(overtime_pay), 2) AS DECIMAL(38,2)) AS overtime_part
 FROM z GROUP BY ALL"""
+
+
+def _renamed(sql: str, suffix: str) -> str:
+    """A copy of band/day CTEs under names ending in ``suffix``, to use two chains in one query."""
+    for name in ("cased", "bands", "daily", "alloc", "priced", "totals"):
+        sql = re.sub(rf"\b{name}\b", name + suffix, sql)
+    return sql
+
+
+# Late entries: final pay and pay at the cut-off priced as two separate chains.
+LATE_ENTRY_ADJUSTMENTS_SQL = _with(_PARSED) + """,
+sub AS (SELECT DISTINCT entry_id, submitted_at FROM shift_entries),
+sp AS (SELECT sh.*, p.period_id, b.submitted_at, p.closes_at FROM shifts sh JOIN sub b USING (entry_id)
+       JOIN pay_periods p ON sh.work_date BETWEEN p.period_start AND p.period_end),
+ontime AS (SELECT * FROM sp WHERE submitted_at <= closes_at),""" + _renamed(
+    _bands(False, "sp")[1:] + "," + _days(False), "_f") + "," + _renamed(
+    _bands(False, "ontime")[1:] + "," + _days(False), "_c") + """,
+fin AS (SELECT p.period_id, x.person_id, x.person_name, sum(regular_pay + evening_pay + overtime_pay) AS pay
+        FROM priced_f x JOIN pay_periods p ON x.work_date BETWEEN p.period_start AND p.period_end GROUP BY ALL),
+clo AS (SELECT p.period_id, x.person_id, x.person_name, sum(regular_pay + evening_pay + overtime_pay) AS pay
+        FROM priced_c x JOIN pay_periods p ON x.work_date BETWEEN p.period_start AND p.period_end GROUP BY ALL),
+lat AS (SELECT period_id, person_id, person_name, count(*) AS n FROM sp WHERE submitted_at > closes_at GROUP BY ALL)
+SELECT period_id, person_id, person_name,
+       CAST(round(coalesce(clo.pay, 0), 2) AS DECIMAL(38,2)) AS salary_at_close,
+       CAST(round(coalesce(fin.pay, 0), 2) AS DECIMAL(38,2)) AS salary_final,
+       CAST(round(coalesce(fin.pay, 0) - coalesce(clo.pay, 0), 2) AS DECIMAL(38,2)) AS adjustment,
+       CAST(coalesce(lat.n, 0) AS BIGINT) AS late_entries
+FROM fin FULL JOIN clo USING (period_id, person_id, person_name)
+LEFT JOIN lat USING (period_id, person_id, person_name)
+WHERE coalesce(fin.pay, 0) <> coalesce(clo.pay, 0)"""
+
+TIMESHEET_TABLE_LOAD_SQL = _with(_PARSED) + """,
+raw AS (SELECT DISTINCT entry_id, channel, note, batch_id, submitted_at FROM shift_entries)
+SELECT sh.entry_id, sh.person_id, sh.person_name, sh.work_date,
+       CAST(sh.work_date AS TIMESTAMP) + to_minutes(sh.s) AS start_ts,
+       CAST(sh.work_date AS TIMESTAMP) + to_minutes(sh.e) AS end_ts,
+       p.period_id, r.channel, r.note, r.batch_id, r.submitted_at
+FROM shifts sh JOIN raw r USING (entry_id)
+LEFT JOIN pay_periods p ON sh.work_date BETWEEN p.period_start AND p.period_end"""
+
+PAYROLL_LEDGER_WRITE_SQL = _CHAIN + """
+SELECT p.period_id, x.person_id, x.person_name, x.work_date, x.total_qh, CAST(x.regular_qh AS BIGINT) AS regular_qh,
+       x.evening_qh, x.ot25_qh, x.ot50_qh, x.ot100_qh, x.regular_pay, x.evening_pay, x.overtime_pay
+FROM priced x JOIN pay_periods p ON x.work_date BETWEEN p.period_start AND p.period_end"""
+
+CSV_SCHEMA_DRIFT_SQL = _CSV + """,
+hdr AS (SELECT file_name, fields AS hc, content FROM sp WHERE line_no = 1),
+cnt AS (SELECT file_name, count(*) AS lines FROM timesheet_files GROUP BY file_name)
+SELECT file_name, hc AS header_columns,
+       list_filter(['Person Name', 'Person ID', 'Date', 'Start', 'End'], lambda x: NOT list_contains(hc, x))
+         AS missing_columns,
+       list_filter(hc, lambda x: NOT list_contains(['Person Name', 'Person ID', 'Date', 'Start', 'End'], x))
+         AS extra_columns,
+       hc = ['Person Name', 'Person ID', 'Date', 'Start', 'End'] AS standard_order,
+       ends_with(content, chr(13)) AS crlf, starts_with(content, chr(65279)) AS bom,
+       CAST(lines AS BIGINT) AS lines
+FROM cnt LEFT JOIN hdr USING (file_name)"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shiftpay.plans import corrections, csv_files, intake, payroll, periods, quality, stages
+from shiftpay.plans import corrections, csv_files, intake, loads, payroll, periods, quality, stages
 from shiftpay.plans import reference_sql as R
 
 PAIRS = {
@@ -31,6 +31,11 @@ PAIRS = {
     "late_entries_per_batch_period": (periods.late_entries_per_batch_period, R.LATE_ENTRIES_PER_BATCH_PERIOD_SQL),
     "payroll_as_of_close": (periods.payroll_as_of_close, R.PAYROLL_AS_OF_CLOSE_SQL),
     "corrected_vs_default_diff": (periods.corrected_vs_default_diff, R.CORRECTED_VS_DEFAULT_DIFF_SQL),
+    "late_entry_adjustments": (periods.late_entry_adjustments, R.LATE_ENTRY_ADJUSTMENTS_SQL),
+    "timesheet_table_load": (loads.timesheet_table_load, R.TIMESHEET_TABLE_LOAD_SQL),
+    "timesheet_incremental_merge": (loads.timesheet_incremental_merge, R.TIMESHEET_TABLE_LOAD_SQL),
+    "payroll_ledger_write": (loads.payroll_ledger_write, R.PAYROLL_LEDGER_WRITE_SQL),
+    "csv_schema_drift": (csv_files.csv_schema_drift, R.CSV_SCHEMA_DRIFT_SQL),
     "channel_intake_summary": (intake.channel_intake_summary, R.CHANNEL_INTAKE_SUMMARY_SQL),
     "timesheet_validation": (intake.timesheet_validation, R.TIMESHEET_VALIDATION_SQL),
     "batch_load_audit": (intake.batch_load_audit, R.BATCH_LOAD_AUDIT_SQL),
