@@ -47,8 +47,14 @@ def spread(df: DataFrame, key: str, path: str) -> DataFrame:
     task.  Any other input -- every large one -- is returned as scanned.
     """
     spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots or input_bytes(spark, path) > SPREAD_MAX_BYTES:
+    try:
+        slots = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+        size = input_bytes(spark, path)
+    except Exception:
+        # A session without access to the cluster context (Spark Connect) reads as scanned.
+        return df
+    if splits >= slots or size > SPREAD_MAX_BYTES:
         return df
     return df.repartition(slots, key).persist(StorageLevel.MEMORY_AND_DISK)
 
