@@ -175,11 +175,16 @@ def work_streaks(daily: DataFrame) -> DataFrame:
     runs = (days.withColumn("anchor", F.date_sub(F.col("work_date"), rank))
             .groupBy(*PERSON, "anchor")
             .agg(F.count(F.lit(1)).alias("length"), F.min("work_date").alias("start")))
+    # Longest run first, then earliest start: length in the high digits, the
+    # start date (days from a far-off epoch, reversed) in the low ones, so a
+    # plain bigint orders the runs and the aggregation stays hash-based.
+    rank_key = F.col("length") * F.lit(10 ** 8) + (F.lit(5 * 10 ** 7) - F.unix_date("start"))
     best = runs.groupBy(*PERSON).agg(
-        F.min(F.struct((-F.col("length")).alias("neg_length"), F.col("start"))).alias("best"),
+        F.max("length").alias("streak_days"),
+        F.max_by("start", rank_key).alias("streak_start"),
         F.sum("length").alias("work_days"))
-    return best.select(*PERSON, (-F.col("best.neg_length")).cast("int").alias("streak_days"),
-                       F.col("best.start").alias("streak_start"), F.col("work_days").cast("bigint"))
+    return best.select(*PERSON, F.col("streak_days").cast("int"), "streak_start",
+                       F.col("work_days").cast("bigint"))
 
 
 def hourly_staffing(shifts: DataFrame) -> DataFrame:
