@@ -9,7 +9,9 @@ caller choose the folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftpay.functions import bands as B
@@ -131,14 +133,24 @@ def policy_wages(shifts: DataFrame, policies: list[PayPolicy]) -> DataFrame:
     summed once, then every policy's allocation and prices are applied as
     literal expressions and the results are unpivoted into one row per policy
     and person-day before the final sum.  No join against the policy table
-    is needed.
+    is needed.  Money is counted in integer units of 10^-scale, where every
+    policy's quarter-hour price is a whole number of units, so the per-row
+    arithmetic and the sums run on 64-bit integers (overflow raises under
+    ANSI mode rather than wrapping); amounts become decimals after the sum.
     """
     s, e = F.col("start_min"), F.col("end_min")
     banded = shifts.withColumns({
         "day_qh": B.day_qh(s, e, False), "day_qh_corrected": B.day_qh(s, e, True),
         "before_qh": B.before_qh(s, e), "after_qh": B.after_qh(s, e)})
     daily = P.daily_hours(banded, ["day_qh_corrected"])
-    money = P.money(max(p.money_scale for p in policies))
+    scale = max(p.money_scale for p in policies)
+
+    def units(rate: Decimal) -> Column:
+        scaled = rate.scaleb(scale)
+        if scaled != scaled.to_integral_value():
+            raise ValueError(f"rate {rate} is not exact at {scale} decimal places")
+        return F.lit(int(scaled)).cast("bigint")
+
     passes = []
     for first in range(0, len(policies), POLICIES_PER_PASS):
         structs = []
@@ -146,21 +158,27 @@ def policy_wages(shifts: DataFrame, policies: list[PayPolicy]) -> DataFrame:
             day = F.col("day_qh_corrected") if pol.corrected else F.col("day_qh")
             total = day + F.col("before_qh") + F.col("after_qh")
             qh = B.allocation(total, day, F.col("before_qh"), pol)
-            regular = (qh["regular_qh"] * P.rate_lit(pol.regular_rate)).cast(money)
-            evening = (qh["evening_qh"] * P.rate_lit(pol.evening_rate)).cast(money)
-            overtime = (qh["ot25_qh"] * P.rate_lit(pol.tier1_rate) + qh["ot50_qh"] * P.rate_lit(pol.tier2_rate)
-                        + qh["ot100_qh"] * P.rate_lit(pol.tier3_rate)).cast(money)
+            regular = qh["regular_qh"] * units(pol.regular_rate)
+            evening = qh["evening_qh"] * units(pol.evening_rate)
+            overtime = (qh["ot25_qh"] * units(pol.tier1_rate) + qh["ot50_qh"] * units(pol.tier2_rate)
+                        + qh["ot100_qh"] * units(pol.tier3_rate))
             structs.append(F.struct(F.lit(pol.policy_id).cast("bigint").alias("policy_id"),
-                                    (regular + evening + overtime).cast(money).alias("total_pay"),
-                                    evening.alias("evening_pay"), overtime.alias("overtime_pay")))
+                                    (regular + evening + overtime).alias("total_units"),
+                                    evening.alias("evening_units"), overtime.alias("overtime_units")))
         passes.append(daily.select(*P.PERSON, F.inline(F.array(*structs))))
     per_day = passes[0]
     for more in passes[1:]:
         per_day = per_day.unionByName(more)
-    return per_day.groupBy("policy_id", *P.PERSON).agg(
-        F.sum("total_pay").alias("total_pay"),
-        F.sum("evening_pay").alias("evening_pay"),
-        F.sum("overtime_pay").alias("overtime_pay"))
+    unit = F.lit(Decimal(1).scaleb(-scale))
+
+    def to_money(col: str) -> Column:
+        return (F.col(col).cast("decimal(38,0)") * unit).cast(P.money(scale))
+
+    sums = per_day.groupBy("policy_id", *P.PERSON).agg(
+        *[F.sum(c).alias(c) for c in ("total_units", "evening_units", "overtime_units")])
+    return sums.select("policy_id", *P.PERSON, to_money("total_units").alias("total_pay"),
+                       to_money("evening_units").alias("evening_pay"),
+                       to_money("overtime_units").alias("overtime_pay"))
 
 
 def load_policies(policies: DataFrame) -> list[PayPolicy]:
