@@ -68,3 +68,18 @@ def test_corrections_apply_latest_whatever_the_arrival_order(spark, scratch_dir)
     grown = entries.unionByName(spark.createDataFrame([_entry(7, "Cy", "1.3.2024", "9:00", "10:00", 2)],
                                                       ENTRY_SCHEMA))
     assert 7 not in {r.entry_id for r in SC.maintained_entries(spark, grown, out).collect()}
+
+
+def test_changelog_latest_and_compact(spark, scratch_dir):
+    from shiftpay.streaming import changelog as CL
+    table, snapshot = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "snapshot")
+    schema = "k string, v bigint"
+    CL.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), table, 0)
+    CL.write_batch(spark.createDataFrame([("a", 2)], schema), table, 1)
+    CL.write_batch(spark.createDataFrame([("a", 3), ("c", 3)], schema), table, 1)
+    current = sorted(tuple(r) for r in CL.latest(spark, table, ["k"], ["k", "v"]).collect())
+    assert current == [("a", 3), ("b", 1), ("c", 3)]
+    only = spark.createDataFrame([("a",)], "k string")
+    assert [tuple(r) for r in CL.latest(spark, table, ["k"], ["k", "v"], only=only).collect()] == [("a", 3)]
+    CL.compact(spark, table, ["k"], ["k", "v"], snapshot)
+    assert sorted(tuple(r) for r in spark.read.parquet(snapshot).collect()) == current
