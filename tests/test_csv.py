@@ -11,7 +11,7 @@ from shiftpay.operators import csv_lines as C
 from shiftpay.sources.report_csv import read_report_csv, write_report_csv
 from shiftpay.sources.timesheet_csv import read_timesheet_csv
 
-BOM = "﻿"
+BOM = "\ufeff"  # byte-order mark
 T0 = dt.datetime(2024, 2, 3, 8, 0)
 
 
