@@ -177,3 +177,17 @@ def test_daylight_saving_night_is_wall_clock(spark):
         assert (r.start_ts.hour, r.start_ts.minute) == (3, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_strict_run_writes_nothing_on_bad_input_and_matches_on_good(spark, scratch_dir):
+    import os
+
+    from shiftpay.plans.payroll import InvalidEntryError, run_payroll, run_payroll_strict
+    bad = entries(spark, [("Ann", "1", "3.3.2014", "9:00", "17:00"), ("Bob", "2", "3.3.2014", "25:00", "17:00")])
+    with pytest.raises(InvalidEntryError, match="start_time"):
+        run_payroll_strict(spark, bad, os.path.join(scratch_dir, "strict-bad"))
+    assert not os.path.exists(os.path.join(scratch_dir, "strict-bad"))
+    good = entries(spark, [("Ann", "1", "3.3.2014", "9:00", "17:00"), ("Bob", "2", "3.3.2014", "22:00", "7:00")])
+    strict = run_payroll_strict(spark, good, os.path.join(scratch_dir, "strict-good")).collect()
+    normal = run_payroll(spark, good, os.path.join(scratch_dir, "normal")).collect()
+    assert [tuple(r) for r in strict] == [tuple(r) for r in normal]
