@@ -106,3 +106,22 @@ def test_audit_sample_is_roughly_uniform(spark):
         hits.update(r.entry_id for r in loads.audit_sample(df, fraction=0.1, seed=seed).collect())
     assert sum(hits.values()) == 30 * 20
     assert max(hits.values()) <= 15 and len(hits) > 150
+
+
+def test_top_earners_break_ties_by_id_then_name(spark):
+    from pyspark.sql import functions as F
+
+    from builders import entries, periods
+    from shiftpay.operators import entries as E
+    from shiftpay.operators import pay as P
+    from shiftpay.operators.periods import with_period
+    from shiftpay.operators.ranking import top_k
+    from shiftpay.plans.periods import exact_wages
+    rows = [("Bo", "2", "4.3.2024", "9:00", "17:00"), ("Al", "2", "4.3.2024", "9:00", "17:00"),
+            ("Cy", "10", "4.3.2024", "9:00", "17:00"), ("Di", "1", "4.3.2024", "9:00", "18:00")]
+    days = with_period(P.priced_days(E.valid_shifts(entries(spark, rows))), periods(spark, [(2024, 3)]))
+    wages = exact_wages(days).select("period_id", "person_id", "person_name", "total_pay")
+    order = [F.col("total_pay").desc(), F.col("person_id").asc(), F.col("person_name").asc()]
+    ranked = top_k(wages, ["period_id"], order, 3, rank_name="r", tie_key=["person_id", "person_name"], buckets=2)
+    got = [(r.r, r.person_id, r.person_name) for r in ranked.orderBy("r").collect()]
+    assert got == [(1, "1", "Di"), (2, "10", "Cy"), (3, "2", "Al")]
