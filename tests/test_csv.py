@@ -102,3 +102,12 @@ def test_report_file_round_trip_keeps_awkward_text(spark, scratch_dir):
     assert back == sorted(tuple(r) for r in report.collect())
     write_report_csv(report.filter(F.col("person_id") == "2"), folder)
     assert read_report_csv(spark, folder).count() == 1
+
+
+def test_csv_file_with_bom_and_crlf(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "crlf")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "w.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(BOM + "Person ID,Person Name,Date,Start,End\r\n7,Bea,3.2.2024,22:00,6:00\r\n\r\n")
+    rows = [(r.person_id, r.person_name, r.end_time) for r in read_timesheet_csv(spark, folder).collect()]
+    assert rows == [("7", "Bea", "6:00")]
