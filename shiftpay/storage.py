@@ -59,6 +59,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of this run and read it back.
+
+    The plan starts anew at the files, which every executor can read, and
+    Spark knows their size when it chooses how to join them.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join a dimension table, broadcasting it only after its size is checked.
