@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from array import array
 from functools import cache
 
 import numpy as np
@@ -18,7 +19,7 @@ from shiftpay.llm.words import blocks
 
 # How a byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WINDOW = 8             # characters that decide on a chunk's end
+WINDOW = 4             # characters that decide on a chunk's end
 CHUNK_CHARS = 1024     # mean length of a chunk
 LEAST_CHARS = 256      # no chunk but the last is shorter
 KEPT_CHARS = 1 << 24   # characters of chunks that a worker remembers
@@ -56,7 +57,7 @@ def chunk_ends(text: str) -> list[int]:
     rolling = np.zeros(len(codes) - WINDOW + 1, np.uint32)
     for k in range(WINDOW):
         rolling += codes[k:k + len(rolling)] * np.uint32(0x9E3779B1 * (2 * k + 1) & 0xFFFFFFFF)
-    wanted = np.flatnonzero((rolling >> np.uint32(12)) % np.uint32(CHUNK_CHARS - LEAST_CHARS) == 0) + WINDOW
+    wanted = np.flatnonzero(rolling < np.uint32((1 << 32) // (CHUNK_CHARS - LEAST_CHARS))) + WINDOW
     ends, last = [], 0
     while (at := int(np.searchsorted(wanted, last + LEAST_CHARS))) < len(wanted):
         last = int(wanted[at])
@@ -71,9 +72,18 @@ class ChunkEncoder:
         self.encoding = vocabulary
         self.chunks: dict[str, tuple] = {}
         self.kept = 0
-
-    def _ids(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, allowed_special="all")
+        self.special = vocabulary.special_tokens_set
+        tokens = [b""] * vocabulary.n_vocab
+        for token in [*vocabulary.token_byte_values(), *(t.encode() for t in self.special)]:
+            tokens[vocabulary.encode_single_token(token)] = token
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def _ids(self, text: str) -> bytes:
+        if any(token in text for token in self.special):
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def _chunk(self, text: str) -> tuple:
         """What stands before the first joint, the tokens up to the last joint, and the rest."""
@@ -108,10 +118,13 @@ class ChunkEncoder:
                 parts += [self._ids(open_text), ids]
                 open_text = tail
             last = end
-        return np.concatenate([*parts, self._ids(open_text)])
+        return np.frombuffer(b"".join([*parts, self._ids(open_text)]), np.uint32)
 
     def decode(self, ids: np.ndarray) -> str:
-        return self.encoding.decode_bytes(ids.tolist()).decode("utf-8", "replace")
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(lengths.sum())
+        return self.bytes[places].tobytes().decode("utf-8", "replace")
 
 
 @cache
