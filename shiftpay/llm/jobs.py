@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftpay.llm import boilerplate, byte_pairs, decontamination, language, near_duplicates
+from shiftpay.llm import boilerplate, byte_pairs, decontamination, language, near_duplicates, page_text
 from shiftpay.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -52,3 +52,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.main_text(read_table(spark, tables_dir, "pages", ["page_id", "url", "html"]))
