@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftpay.llm import boilerplate, byte_pairs, decontamination, language, near_duplicates, page_text
+from shiftpay.llm import (boilerplate, byte_pairs, decontamination, fingerprints, language, near_duplicates,
+                          page_text, quality, toxicity, training_order)
 from shiftpay.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -57,3 +58,35 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.main_text(read_table(spark, tables_dir, "pages", ["page_id", "url", "html"]))
+
+
+def _scored(found: DataFrame, held_out) -> DataFrame:
+    return found.select("doc_id", held_out.alias("held_out"), "score",
+                        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labelled ones outside fold 1 of 3."""
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    labels = read_table(spark, tables_dir, "labels", ["doc_id", "toxic"]).filter(~held_out)
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return _scored(toxicity.score_toxicity(docs, labels), held_out)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones outside fold 2 of 4."""
+    held_out = F.coalesce(fold(4) == 2, F.lit(False))
+    labels = read_table(spark, tables_dir, "labels", ["doc_id", "quality"]).filter(~held_out)
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return _scored(quality.score_quality(docs, labels), held_out)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and its edited copy."""
+    return fingerprints.fingerprint_documents(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+
+
+def documents_in_training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens, cut into sequences and laid out in training order."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return training_order.training_sequences(docs, vocabulary_file())
