@@ -21,9 +21,9 @@ BLANKS = " \t\r\n"
 MINUTES_PER_DAY = 1440
 
 # d.M.yyyy: one- or two-digit day and month, four-digit year.
-DATE_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"
 # H:mm: one- or two-digit hour, two-digit minute 00-59.
-TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9])$"
+TIME_PATTERN = r"^([0-9]{1,2}):([0-5][0-9])\z"
 
 # Reasons an entry is rejected, in the order the checks are applied.
 MISSING_PERSON = "missing_person"
@@ -83,3 +83,10 @@ def reject_code(person_id: Column, person_name: Column, work_date: Column,
 def reason_of(code: Column) -> Column:
     """The name of a failed check from its number; null for 0."""
     return F.element_at(F.array(*[F.lit(r) for r in REASONS]), F.when(code > 0, code))
+
+
+def elapsed_hours(start: Column, end: Column) -> Column:
+    """Hours between two wall-clock timestamps, with fractions; the session's time zone has no part in it."""
+    span = end - start
+    part = lambda unit: F.extract(F.lit(unit), span).cast("double")
+    return part("DAY") * 24 + part("HOUR") + part("MINUTE") / 60 + part("SECOND") / 3600

@@ -24,8 +24,9 @@ TIMESHEET_HEADER = ["Person Name", "Person ID", "Date", "Start", "End"]
 FIELD_FOR_HEADER = dict(zip(TIMESHEET_HEADER,
                             ["person_name", "person_id", "work_date", "start_time", "end_time"]))
 
-# A comma followed by an even number of double quotes up to the end of the line.
-_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: plain text and quoted stretches, an unclosed quote reaching to the
+# end of the line.  Nothing is taken back once read, so a line costs as much as it is long.
+_FIELD = ',((?:[^",]++|"[^"]*+"?)*+)'
 
 # Byte-order mark some editors put before the header.
 BOM = "\ufeff"
@@ -48,7 +49,7 @@ def _unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Comma-separated fields of a cleaned line; quoted fields may hold commas."""
-    return F.transform(F.split(line, _SPLIT), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)), _unquote)
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:

@@ -71,15 +71,13 @@ def valid_shifts(entries: DataFrame, extra: list[str] | tuple[str, ...] = ()) ->
     return _dedup_then_keep(parsed, columns, keep_valid=True).drop("code")
 
 
-def rejected_entries(entries: DataFrame, extra: list[str] | tuple[str, ...] = ("batch_id",)) -> DataFrame:
+def rejected_entries(entries: DataFrame, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct invalid entry with the first failed check and its raw text fields."""
     parsed = parse_entries(entries.select("entry_id", *TEXT_FIELDS, *extra))
     kept = _dedup_then_keep(parsed, ["entry_id", *TEXT_FIELDS, *extra], keep_valid=False)
     return kept.select("entry_id", ts.reason_of(F.col("code")).alias("reason"), *TEXT_FIELDS, *extra)
 
 
-
-
 def with_timestamps(shifts: DataFrame) -> DataFrame:
     """Add ``start_ts`` and ``end_ts`` as wall-clock ``timestamp_ntz``."""
     return shifts.withColumns({

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftpay.functions.timesheet import elapsed_hours
 from shiftpay.operators import entries as E
 from shiftpay.operators import pay as P
 from shiftpay.operators.periods import with_period
@@ -45,7 +46,7 @@ def submission_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of hours from shift end to submission, per period."""
     shifts = E.with_timestamps(E.valid_shifts(T.shift_entries(spark, tables_dir), ["submitted_at"]))
     lags = with_period(shifts, T.pay_periods(spark, tables_dir)).withColumn(
-        "lag_hours", F.timestamp_diff("MICROSECOND", F.col("end_ts"), F.col("submitted_at")) / 3.6e9)
+        "lag_hours", elapsed_hours(F.col("end_ts"), F.col("submitted_at")))
     return _quantiles(lags, "lag_hours", "entries", ["p50_lag_hours", "p90_lag_hours", "p99_lag_hours"])
 
 

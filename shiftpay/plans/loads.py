@@ -21,6 +21,9 @@ from shiftpay.storage import join_path, join_small, path_exists, run_dir
 
 SHIFT_TABLE_COLUMNS = ["entry_id", "person_id", "person_name", "work_date", "start_ts", "end_ts",
                        "period_id", "channel", "note", "batch_id", "submitted_at"]
+SHIFT_TABLE_SCHEMA = ("entry_id bigint, person_id string, person_name string, work_date date, start_ts timestamp_ntz, "
+                      "end_ts timestamp_ntz, period_id bigint, channel string, note string, batch_id bigint, "
+                      "submitted_at timestamp_ntz")
 RAW_COLUMNS = ["entry_id", "person_name", "person_id", "work_date", "start_time", "end_time",
                "channel", "note", "batch_id", "submitted_at"]
 
@@ -38,10 +41,8 @@ def quarantine_rows(entries: DataFrame) -> DataFrame:
 
 
 def read_shift_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a shift table written by this module, restoring column order and types."""
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*[F.col(c).cast("bigint") if c in ("period_id", "entry_id", "batch_id") else F.col(c)
-                       for c in SHIFT_TABLE_COLUMNS])
+    """Read a shift table written by this module; a table without rows has the same columns."""
+    return spark.read.schema(SHIFT_TABLE_SCHEMA).option("basePath", path).parquet(path).select(*SHIFT_TABLE_COLUMNS)
 
 
 def run_table_load(spark: SparkSession, entries: DataFrame, periods: DataFrame, output_dir: str) -> DataFrame:
@@ -64,53 +65,49 @@ class LoadStopped(RuntimeError):
     """Raised when a merge is told to stop after a number of steps."""
 
 
-def committed_through(spark: SparkSession, target_dir: str) -> int | None:
-    """The last batch_id the merge at ``target_dir`` has committed, if any."""
+def pending_batches(spark: SparkSession, entries: DataFrame, target_dir: str) -> DataFrame:
+    """The batch ids in ``entries`` that the merge at ``target_dir`` has not committed."""
+    batches = entries.filter(F.col("batch_id").isNotNull()).select("batch_id").distinct()
     log = join_path(target_dir, "commits")
     if not path_exists(spark, log):
-        return None
-    row = spark.read.parquet(log).agg(F.max("last_batch").alias("m")).first()
-    return row["m"] if row else None
+        return batches
+    return batches.join(spark.read.schema("batch_id bigint").parquet(join_path(log, "*")), "batch_id", "left_anti")
 
 
 def merge_batches(spark: SparkSession, entries: DataFrame, periods: DataFrame, target_dir: str,
                   batches_per_step: int = 100, stop_after_steps: int | None = None) -> DataFrame:
     """Merge delivery batches, in batch_id order, into the shift table at ``target_dir``.
 
-    Batches are taken in steps of ``batches_per_step`` consecutive batch ids.
-    A step inserts the valid entries whose entry_id is not yet in the table,
+    A step takes the batches not yet committed among ``batches_per_step``
+    consecutive ids, from the least one on; a batch that is delivered late,
+    even with a lower id than committed ones, is merged by the next run.  A
+    step inserts the valid entries whose entry_id is not yet in the table,
     writes them (partitioned by period) to its own folder, replacing that
     folder, quarantines its invalid entries the same way, and then records
-    the step and its batch ids in the commit log.  A stop before the commit
-    leaves only an uncommitted folder, which the rerun of that step
-    replaces, so restarting resumes at the first uncommitted batch without
-    loss or duplication; committed batches are never applied again.
+    its batch ids in the commit log.  A stop before the commit leaves only an
+    uncommitted folder, which the rerun of that step replaces, so nothing is
+    lost or doubled; committed batches are never applied again.
     """
     table = join_path(target_dir, "table")
-    bounds = entries.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
-    if bounds["hi"] is None:
-        return read_shift_table(spark, table) if path_exists(spark, table) else None
-    done = committed_through(spark, target_dir)
-    start = bounds["lo"] if done is None else max(done + 1, bounds["lo"])
     steps = 0
-    while start <= bounds["hi"]:
+    while (start := pending_batches(spark, entries, target_dir).agg(F.min("batch_id")).first()[0]) is not None:
         if stop_after_steps is not None and steps >= stop_after_steps:
             raise LoadStopped(f"stopped before batch {start}")
-        end = start + batches_per_step - 1
+        # No committed step has this name: its own first batch would be committed.
         step_name = f"step={start:020d}"
-        rows = entries.filter(F.col("batch_id").between(start, end))
+        batches = pending_batches(spark, entries, target_dir).filter(F.col("batch_id") < start + batches_per_step)
+        rows = entries.join(batches, "batch_id", "left_semi").select(*entries.columns)
         new = clean_shifts(rows, periods)
         if path_exists(spark, table):
-            present = (spark.read.option("basePath", table).parquet(table)
+            present = (spark.read.schema("entry_id bigint, step bigint").option("basePath", table).parquet(table)
                        .filter(F.col("step") != F.lit(start)).select("entry_id"))
             new = new.join(present, "entry_id", "left_anti")
         new.write.mode("overwrite").partitionBy("period_id").parquet(join_path(table, step_name))
         quarantine_rows(rows).write.mode("overwrite").parquet(join_path(target_dir, "quarantine", step_name))
-        batches = rows.select("batch_id").distinct().withColumns(
-            {"first_batch": F.lit(start), "last_batch": F.lit(end)})
         batches.write.mode("overwrite").parquet(join_path(target_dir, "commits", step_name))
-        start = end + 1
         steps += 1
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], SHIFT_TABLE_SCHEMA)
     return read_shift_table(spark, table)
 
 
@@ -129,6 +126,10 @@ LEDGER_COLUMNS = ["period_id", "person_id", "person_name", "work_date", "total_q
                   "evening_qh", "ot25_qh", "ot50_qh", "ot100_qh", "regular_pay", "evening_pay",
                   "overtime_pay"]
 
+LEDGER_SCHEMA = ("period_id bigint, person_id string, person_name string, work_date date, total_qh bigint, "
+                 "regular_qh bigint, evening_qh bigint, ot25_qh bigint, ot50_qh bigint, ot100_qh bigint, "
+                 "regular_pay decimal(38,6), evening_pay decimal(38,6), overtime_pay decimal(38,6)")
+
 
 def ledger_rows(entries: DataFrame, periods: DataFrame) -> DataFrame:
     """Priced person-days inside a pay period, with their quarter hours."""
@@ -153,8 +154,8 @@ def write_ledger(rows: DataFrame, path: str, period_ids: list[int] | None = None
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(c).cast("bigint") if c == "period_id" else F.col(c) for c in LEDGER_COLUMNS])
+    """Read a ledger written by this module; a ledger without rows has the same columns."""
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*LEDGER_COLUMNS)
 
 
 def payroll_ledger_write(spark: SparkSession, tables_dir: str) -> DataFrame:

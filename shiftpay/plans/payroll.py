@@ -61,7 +61,7 @@ def run_payroll(spark: SparkSession, entries: DataFrame | str, output_dir: str,
     order.  Returns the report as read back from that file.
     """
     raw = _entries(spark, entries)
-    write_quarantine(E.rejected_entries(raw), join_path(output_dir, "quarantine"))
+    write_quarantine(E.rejected_entries(raw, [c for c in ("batch_id",) if c in raw.columns]), join_path(output_dir, "quarantine"))
     report_dir = join_path(output_dir, "report")
     write_report_csv(wage_report_from_shifts(E.valid_shifts(raw), policy), report_dir)
     return read_report_csv(spark, report_dir)

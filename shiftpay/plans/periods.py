@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftpay.functions import bands as B
+from shiftpay.functions.timesheet import elapsed_hours
 from shiftpay.operators import entries as E
 from shiftpay.operators import pay as P
 from shiftpay.operators.periods import period_closes, with_period
@@ -150,7 +151,7 @@ def on_time_of(shifts: DataFrame) -> DataFrame:
 def late_rows(late: DataFrame) -> DataFrame:
     return late.select(
         "entry_id", "person_id", "person_name", "work_date", "period_id", "submitted_at",
-        F.timestamp_diff("HOUR", F.col("closes_at"), F.col("submitted_at")).alias("hours_late"))
+        elapsed_hours(F.col("closes_at"), F.col("submitted_at")).cast("bigint").alias("hours_late"))
 
 
 def wages_of(shifts: DataFrame) -> DataFrame:

@@ -83,18 +83,9 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(side, on=on, how=how)
 
 
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes stored under ``path``, from the file system's own accounting."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())

@@ -18,6 +18,7 @@ that micro-batch's folder, so a replay never doubles a row.
 from __future__ import annotations
 
 import time
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,19 +118,21 @@ def late_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # Closing pay periods.
 
-def _closed_periods(spark: SparkSession, log: str) -> set[int]:
+def _closed_periods(spark: SparkSession, log: str, batch_id: int) -> set[int]:
+    """Periods closed by other micro-batches; what a replayed one closed itself is decided anew."""
     changes = CL.read_changes(spark, log)
     if changes is None:
         return set()
-    return {r["period_id"] for r in changes.select("period_id").distinct().collect()}
+    return {r["period_id"] for r in changes.filter(F.col(CL.BATCH) != batch_id).select("period_id").distinct().collect()}
 
 
 def run_period_close_stream(spark: SparkSession, stream: DataFrame, periods: DataFrame,
-                            output_dir: str, checkpoint_dir: str, end_of_stream: bool = True) -> None:
+                            output_dir: str, checkpoint_dir: str, end_of_stream: bool = True,
+                            wait: timedelta = timedelta(days=1)) -> None:
     """Close each pay period from the entry stream and keep late entries for adjustments.
 
-    A period closes once an entry submitted after its cut-off has been seen
-    (or, with ``end_of_stream``, when the available data is exhausted).  Its
+    A period closes once an entry submitted more than ``wait`` after its
+    cut-off has been seen; until then, on-time entries may still arrive (or, with ``end_of_stream``, when the available data is exhausted).  Its
     closed payroll counts the entries submitted by the cut-off and is written
     once, to ``closed/period_id=<p>``.  Entries submitted after the cut-off
     go to ``late``; an on-time entry that only arrives after its period was
@@ -141,8 +144,8 @@ def run_period_close_stream(spark: SparkSession, stream: DataFrame, periods: Dat
     period_list = periods.select("period_id", "closes_at")
 
     def close_due(batch_id: int, seen_until) -> None:
-        done = _closed_periods(spark, closed_log)
-        due = period_list if seen_until is None else period_list.filter(F.col("closes_at") < F.lit(seen_until))
+        done = _closed_periods(spark, closed_log, batch_id)
+        due = period_list if seen_until is None else period_list.filter(F.col("closes_at") < F.lit(seen_until - wait))
         due_ids = [r["period_id"] for r in due.select("period_id").collect() if r["period_id"] not in done]
         if not due_ids:
             return
@@ -156,7 +159,7 @@ def run_period_close_stream(spark: SparkSession, stream: DataFrame, periods: Dat
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        done = _closed_periods(spark, closed_log)
+        done = _closed_periods(spark, closed_log, batch_id)
         in_closed = F.col("period_id").isin(list(done)) if done else F.lit(False)
         on_time = F.col("submitted_at") <= F.col("closes_at")
         CL.write_batch(batch.filter(on_time & ~in_closed), store, batch_id)

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from shiftpay.operators import csv_lines as C
+from shiftpay.plans.payroll import run_payroll
 from shiftpay.sources.report_csv import read_report_csv, write_report_csv
 from shiftpay.sources.timesheet_csv import read_timesheet_csv
 
@@ -111,3 +112,21 @@ def test_csv_file_with_bom_and_crlf(spark, scratch_dir):
         f.write(BOM + "Person ID,Person Name,Date,Start,End\r\n7,Bea,3.2.2024,22:00,6:00\r\n\r\n")
     rows = [(r.person_id, r.person_name, r.end_time) for r in read_timesheet_csv(spark, folder).collect()]
     assert rows == [("7", "Bea", "6:00")]
+
+
+def test_wage_report_from_a_csv_path(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "march.csv"), "w", encoding="utf-8") as file:
+        file.write("Person Name,Person ID,Date,Start,End\nAnn,1,3.3.2024,4:00,6:00\nAnn,1,3.3.2024,10:00,17:00\n"
+                   "Ann,1,3.3.2024,20:00,3:00\n"
+                   "Bob,2,31.2.2024,9:00,17:00\n")
+    report = run_payroll(spark, read_timesheet_csv(spark, folder), os.path.join(scratch_dir, "out"))
+    assert [(r.person_id, r.salary, r.evening_part, r.overtime_part) for r in report.collect()] == \
+        [("1", 82.93, 9.8, 50.63)]
+
+
+def test_a_line_of_quotes_is_quarantined(spark):
+    lines = {"a.csv": (T0, ["Person Name,Person ID,Date,Start,End", '"' * 100_000, '"a" "b",1,2', ",1,3.2.2024,9:00,10:00"])}
+    found = {r.line_no: r.reason for r in C.classified_lines(lines_df(spark, lines)).collect()}
+    assert found == {2: C.FIELD_COUNT, 3: C.FIELD_COUNT, 4: None}

@@ -8,6 +8,8 @@ from collections import defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from shiftpay.operators import entries as E
 from shiftpay.operators import pay as P
 from shiftpay.operators.periods import with_period
@@ -49,3 +51,38 @@ def test_daily_hours_quantiles_within_rank_error(spark, tables):
         assert r.person_days == len(values[r.period_id])
         for phi, est in ((0.5, r.p50_qh), (0.9, r.p90_qh), (0.99, r.p99_qh)):
             assert _rank_ok(values[r.period_id], est, phi)
+
+
+def test_times_end_where_the_text_ends(spark):
+    from shiftpay.functions.timesheet import minute_of_day
+    texts = [("9:00",), ("9:00\u2028",), ("9:00\u0085",), ("24:00",)]
+    assert [r[0] for r in spark.createDataFrame(texts, "t string").select(minute_of_day(F.col("t"))).collect()] == \
+        [540, None, None, None]
+
+
+def test_hours_ignore_the_change_to_summer_time(spark):
+    from shiftpay.functions.timesheet import elapsed_hours
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Helsinki")
+    try:
+        night = spark.sql("select timestamp_ntz'2024-03-30 18:00:00' a, timestamp_ntz'2024-03-31 03:30:00' b")
+        assert night.select(elapsed_hours(F.col("a"), F.col("b")), elapsed_hours(F.col("b"), F.col("a"))).first()[:] == (9.5, -9.5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_a_replaced_table_is_read_anew(spark, scratch_dir):
+    from shiftpay.sources import tables
+    path = f"{scratch_dir}/shift_entries.parquet"
+    for count in (3, 5):
+        spark.range(count).write.mode("overwrite").parquet(path)
+        assert tables.shift_entries(spark, scratch_dir).count() == count
+
+
+def test_outlook_jobs_cover_every_period(spark, small_dir):
+    from shiftpay.plans import estimates, insights
+    lags = estimates.submission_lag_quantiles(spark, small_dir).collect()
+    assert lags and all(r.p50_lag_hours <= r.p90_lag_hours <= r.p99_lag_hours for r in lags)
+    assert insights.labor_cost_forecast(spark, small_dir).count() > 0
+    scores = insights.shift_anomaly_scores(spark, small_dir)
+    assert scores.count() == scores.dropDuplicates(["entry_id"]).count() > 0

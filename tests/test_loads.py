@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from builders import SUBMITTED, entries, periods
 from shiftpay.plans import loads
 from shiftpay.sources import tables as T
 
@@ -36,8 +37,8 @@ def test_merge_survives_a_stop_and_equals_the_one_shot_load(spark, small, scratc
     target = os.path.join(scratch_dir, "merge")
     with pytest.raises(loads.LoadStopped):
         loads.merge_batches(spark, e, p, target, batches_per_step=40, stop_after_steps=2)
-    done = loads.committed_through(spark, target)
-    assert done is not None
+    left = loads.pending_batches(spark, e, target).count()
+    assert 0 < left < e.select("batch_id").distinct().count()
     merged = loads.merge_batches(spark, e, p, target, batches_per_step=40)
     assert _rows(merged) == expected
     again = loads.merge_batches(spark, e, p, target, batches_per_step=40)
@@ -125,3 +126,25 @@ def test_top_earners_break_ties_by_id_then_name(spark):
     ranked = top_k(wages, ["period_id"], order, 3, rank_name="r", tie_key=["person_id", "person_name"], buckets=2)
     got = [(r.r, r.person_id, r.person_name) for r in ranked.orderBy("r").collect()]
     assert got == [(1, "1", "Di"), (2, "10", "Cy"), (3, "2", "Al")]
+
+
+def _batch(spark, *ids):
+    return entries(spark, [(i, "Ann", "1", "1.3.2024", "9:00", "17:00", i, SUBMITTED) for i in ids])
+
+
+def test_merge_takes_every_later_delivery(spark, scratch_dir):
+    march, target = periods(spark, [(2024, 3)]), os.path.join(scratch_dir, "merge")
+    early = [i for i in range(50) if i != 7]
+    assert loads.merge_batches(spark, _batch(spark, *early), march, target, batches_per_step=40).count() == 49
+    merged = loads.merge_batches(spark, _batch(spark, *range(90)), march, target, batches_per_step=40)
+    assert sorted(r.entry_id for r in merged.collect()) == list(range(90))
+
+
+def test_only_invalid_entries_give_empty_tables(spark, scratch_dir):
+    bad, march = entries(spark, [("Ann", "1", "31.2.2024", "9:00", "17:00")]), periods(spark, [(2024, 3)])
+    assert loads.run_table_load(spark, bad, march, os.path.join(scratch_dir, "load")).collect() == []
+    merged = loads.merge_batches(spark, bad, march, os.path.join(scratch_dir, "merge"))
+    assert merged.collect() == [] and merged.columns == loads.SHIFT_TABLE_COLUMNS
+    ledger = os.path.join(scratch_dir, "ledger")
+    loads.write_ledger(loads.ledger_rows(bad, march), ledger)
+    assert loads.read_ledger(spark, ledger).collect() == []

@@ -83,3 +83,22 @@ def test_changelog_latest_and_compact(spark, scratch_dir):
     assert [tuple(r) for r in CL.latest(spark, table, ["k"], ["k", "v"], only=only).collect()] == [("a", 3)]
     CL.compact(spark, table, ["k"], ["k", "v"], snapshot)
     assert sorted(tuple(r) for r in spark.read.parquet(snapshot).collect()) == current
+
+
+def test_a_replayed_close_pays_nobody_twice(spark, scratch_dir):
+    from builders import periods
+    landing, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
+    april = dt.datetime(2024, 4, 20, 9, 0)
+    _land(spark, landing, "000001", FIRST + [_entry(6, "Cy", "1.4.2024", "9:00", "17:00", 1, april)])
+    run = lambda: SP.run_period_close_stream(spark, S.entry_stream(spark, os.path.join(landing, "*")),
+                                             periods(spark, [(2024, 3), (2024, 4)]), out, ck, end_of_stream=False)
+    run()
+    closed = sorted(map(tuple, SP.closed_payroll(spark, out).collect()))
+    assert {r[0] for r in closed} == {202403}
+    # The stream stopped after its work and before its commit, so the same micro-batch runs again.
+    commits = os.path.join(ck, "close", "commits")
+    for name in os.listdir(commits):
+        os.remove(os.path.join(commits, name))
+    run()
+    assert sorted(map(tuple, SP.closed_payroll(spark, out).collect())) == closed
+    assert SP.period_adjustments(spark, out).count() == 0

@@ -1,4 +1,4 @@
-"""Every on-grid start and end against a direct reading of the nine-case band table."""
+"""Every on-grid start and end against a count of its quarter hours."""
 
 from __future__ import annotations
 
@@ -7,32 +7,27 @@ from pyspark.sql import functions as F
 from shiftpay.operators import pay as P
 
 
-def q(a: int, b: int) -> int:
-    return (b - a) // 15
-
-
-def nine_cases(s: int, e: int, corrected: bool = False) -> tuple[int, int, int, int]:
-    """(day, before, after, case) in minutes after midnight, written case by case."""
-    if s < 360:
-        if e <= 360:
-            return 0, q(s, e), 0, 1
-        if e <= 1080:
-            return q(360, e), q(s, 360), 0, 2
-        return 48, q(s, 360), q(1080, e), 3
-    if s < 1080:
-        if e <= 1080:
-            return q(s, e), 0, 0, 4
-        if e <= 1800:
-            return q(s, 1080), 0, q(1080, e), 5
-        return q(s, 1080) + q(1800, e), 0, 48, 6
-    if e <= 1800:
-        return 0, 0, q(s, e), 7
-    if e <= 2520:
-        return q(1800, e), q(s, 1800), 0, 8
-    return (48 if corrected else q(1800, e)), q(s, 1800), q(2520, e), 9
-
-
-def test_all_grid_pairs_match_the_case_table(spark):
+def counted_slots(start: int, end: int, corrected: bool) -> tuple[int, int, int, int]:
+    """(day, before, after, case), by looking at each quarter hour of the shift on its own."""
+    late = start >= 18 * 60
+    # Until the first morning a shift reaches, night work comes before the day; a late shift reaches the next one.
+    morning = 30 * 60 if late else 6 * 60
+    overnight = late and end > morning
+    day = before = after = 0
+    for minute in range(start, end, 15):
+        if 6 <= minute // 60 % 24 < 18:
+            day += 1
+        elif minute < morning and (not late or overnight):
+            before += 1
+        else:
+            after += 1
+            day += overnight and not corrected
+    part = sum(start >= bound for bound in (6 * 60, 18 * 60))
+    passed = sum(end > bound for bound in (6 * 60, 18 * 60, 30 * 60, 42 * 60)[part:part + 2])
+    return day, before, after, 3 * part + passed + 1
+
+
+def test_all_grid_pairs_match_counted_slots(spark):
     pairs = [(s, e if e > s else e + 1440) for s in range(0, 1440, 15) for e in range(0, 1440, 15)]
     df = spark.createDataFrame(pairs, "start_min int, end_min int")
     for corrected in (False, True):
@@ -40,7 +35,7 @@ def test_all_grid_pairs_match_the_case_table(spark):
                for r in P.shift_bands(df, corrected).collect()}
         assert len(got) == 96 * 96
         for (s, e), value in got.items():
-            assert value == nine_cases(s, e, corrected), (s, e, corrected)
+            assert value == counted_slots(s, e, corrected), (s, e, corrected)
 
 
 def test_bands_sum_to_duration_outside_case_nine(spark):
