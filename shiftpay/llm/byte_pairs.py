@@ -142,7 +142,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
         own = encoder(vocabulary_file)
-        ids = [own.encode(t) for block in blocks(texts.to_pylist()) for t in block]
+        ids = [own.encode(t) for block in blocks(texts) for t in block]
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()),
                                         pa.array(np.concatenate([np.empty(0, np.uint32), *ids]).view(np.int32)))
 
@@ -170,7 +170,7 @@ def token_digests(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     @F.arrow_udf(kind)
     def digests(texts: pa.Array) -> pa.Array:
         own, rows = encoder(vocabulary_file), []
-        for block in blocks(texts.to_pylist()):
+        for block in blocks(texts):
             for text in block:
                 ids = own.encode(text)
                 rows.append((len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(),

@@ -81,7 +81,7 @@ def learn_prototypes(labelled: DataFrame) -> Prototypes:
     def bundle(batches):
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            langs, texts = batch.column("lang").to_pylist(), batch.column("text").to_pylist()
+            langs, texts = batch.column("lang").to_pylist(), batch.column("text")
             at = 0
             for block in blocks(texts):
                 grams, own = letter_grams(block), langs[at:at + len(block)]
@@ -112,7 +112,7 @@ def predict(prototypes: Prototypes) -> Column:
     @F.arrow_udf(StructType([StructField("lang", StringType()), StructField("score", DoubleType())]))
     def nearest(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
-        for block in blocks(texts.to_pylist()):
+        for block in blocks(texts):
             for grams in letter_grams(block):
                 lang, score = UNKNOWN, 0.0
                 if len(grams) and languages:
@@ -125,7 +125,8 @@ def predict(prototypes: Prototypes) -> Column:
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                           ["lang", "score"])
 
-    return nearest("text")
+    # Spark would run a deterministic function once for a filter on its result and again for the result.
+    return nearest.asNondeterministic()("text")
 
 
 def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -222,8 +222,8 @@ PAGE = -1  # stands for the page itself among its slots
 def page_profile(pages: pa.Array) -> pa.Array:
     """A page's outline, a hash of its longest slot, and a hash of the text in each slot."""
     rows = []
-    for source in pages.to_pylist():
-        outline, blocks = parse_page(source or "")
+    for source in pages:
+        outline, blocks = parse_page(source.as_py() or "")
         texts: dict[int, list[str]] = {}
         for slot, line, _ in blocks:
             texts.setdefault(slot, []).append(line)
@@ -286,7 +286,7 @@ BLOCK = StructType([StructField("slot", IntegerType()), StructField("text", Stri
 
 @F.arrow_udf(StructType([StructField("outline", StringType()), StructField("blocks", ArrayType(BLOCK))]))
 def parsed(pages: pa.Array) -> pa.Array:
-    found = [parse_page(p or "") for p in pages.to_pylist()]
+    found = [parse_page(p.as_py() or "") for p in pages]
     kind = pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.string()), ("links", pa.bool_())]))
     return pa.StructArray.from_arrays(
         [pa.array([outline for outline, _ in found], pa.string()),

@@ -72,7 +72,7 @@ def traits(texts: list[str]) -> np.ndarray:
 
 @F.arrow_udf(ArrayType(DoubleType()))
 def text_traits(texts: pa.Array) -> pa.Array:
-    rows = np.concatenate([np.empty((0, len(TRAITS))), *(traits(b) for b in blocks(texts.to_pylist()))])
+    rows = np.concatenate([np.empty((0, len(TRAITS))), *(traits(b) for b in blocks(texts))])
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * len(TRAITS), pa.int32()), pa.array(rows.ravel()))
 
 

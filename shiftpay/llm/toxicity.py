@@ -123,7 +123,7 @@ def learn_grammar(labelled: DataFrame) -> Grammar:
 
     @F.arrow_udf(StringType())
     def outcomes(texts: pa.Array) -> pa.Array:
-        return pa.array(["".join(sorted(clause_outcomes(t or "", letters))) for t in texts.to_pylist()], pa.string())
+        return pa.array(["".join(sorted(clause_outcomes(t.as_py() or "", letters))) for t in texts], pa.string())
 
     seen = {r.found: (r.toxic, r.n) for r in labelled.select("toxic", outcomes("text").alias("found"))
             .groupBy("found").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).collect()}
@@ -141,8 +141,8 @@ def toxicity(grammar: Grammar) -> Column:
 
     @F.arrow_udf(DoubleType())
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([strongest(clause_outcomes(t or "", letters), grammar.weights)
-                         for t in texts.to_pylist()], pa.float64())
+        return pa.array([strongest(clause_outcomes(t.as_py() or "", letters), grammar.weights)
+                         for t in texts], pa.float64())
 
     return score("text")
 

@@ -69,7 +69,7 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, length: int = LENGTH)
         for batch in batches:
             names, at = batch.column("doc_id"), 0
             numbers, there = names.fill_null(0).to_numpy(zero_copy_only=False), names.is_valid().to_numpy(zero_copy_only=False)
-            for block in blocks(batch.column("text").to_pylist()):
+            for block in blocks(batch.column("text")):
                 texts = [np.concatenate([own.encode(t).astype(TOKEN), end]) if t else end[:0] for t in block]
                 sizes = [len(t) for t in texts]
                 rest = np.concatenate([rest, *texts])

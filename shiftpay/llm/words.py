@@ -13,9 +13,10 @@ from functools import cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # Characters handled at a time; one longer text forms a block of its own.
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 # Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 
@@ -28,11 +29,14 @@ class Words(NamedTuple):
         return self.hashes[self.first[i]:self.first[i + 1]]
 
 
-def blocks(texts: list[str | None]) -> Iterator[list[str]]:
-    """Consecutive runs of texts of bounded length; null counts as empty."""
+def blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """Consecutive runs of texts of bounded length; null counts as empty.
+
+    Only one run at a time exists as Python strings.
+    """
     block, size = [], 0
-    for text in texts:
-        text = text or ""
+    for value in texts:
+        text = value.as_py() or ""
         if block and size + len(text) > BLOCK_CHARS:
             yield block
             block, size = [], 0
