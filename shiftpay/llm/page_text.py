@@ -262,7 +262,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     article don't make it a template.  Pages are counted before outlines are
     aligned, so the alignment costs as much as the host has outlines.
     """
-    profiles = pages.select("host", page_profile("html").alias("p")).select("host", "p.*")
+    profiles = written(pages.select("host", page_profile("html").alias("p")).select("host", "p.*"), "page-profiles")
     counts = written(profiles.dropDuplicates(["host", "page"]).select("host", "outline", F.inline("slots"))
                      .groupBy("host", "outline", "slot", "key").agg(F.count(F.lit(1)).alias("pages")), "page-slots")
     outlines = profiles.groupBy("host", "outline").agg(F.count(F.lit(1)).alias("pages"))
