@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftpay.functions.timesheet import trim_blanks
-from shiftpay.storage import join_small
 
 UNKNOWN_ENTRY = "unknown_entry"
 UNKNOWN_OP = "unknown_op"
@@ -35,14 +34,14 @@ def unique_entries(entries: DataFrame) -> DataFrame:
 def checked_corrections(corrections: DataFrame, entries: DataFrame) -> DataFrame:
     """Corrections with ``op_name`` (trimmed, lower case) and ``reason`` (null when usable)."""
     corrected_ids = corrections.select("entry_id").distinct()
-    known = (join_small(entries.select("entry_id"), corrected_ids, "entry_id", how="left_semi")
+    known = (entries.select("entry_id").join(corrected_ids, "entry_id", how="left_semi")
              .distinct().withColumn("known", F.lit(True)))
     op_name = F.lower(trim_blanks(F.col("op")))
     reason = (F.when(F.col("known").isNull(), F.lit(UNKNOWN_ENTRY))
               .when(~F.col("op_name").isin("replace", "void"), F.lit(UNKNOWN_OP))
               .when((F.col("op_name") == "replace")
                     & (F.col("new_start").isNull() | F.col("new_end").isNull()), F.lit(MISSING_TIME)))
-    return (join_small(corrections, known, "entry_id", how="left")
+    return (corrections.join(known, "entry_id", how="left")
             .withColumn("op_name", op_name)
             .withColumn("reason", reason)
             .drop("known"))
@@ -62,7 +61,7 @@ def latest_corrections(checked: DataFrame) -> DataFrame:
 
 def apply_corrections(entries: DataFrame, latest: DataFrame) -> DataFrame:
     """Entries with their latest correction applied: voided entries drop out."""
-    merged = join_small(unique_entries(entries), latest, "entry_id", how="left")
+    merged = unique_entries(entries).join(latest, "entry_id", how="left")
     replaced = F.col("applied_op") == "replace"
     return (merged.filter(F.col("applied_op").isNull() | (F.col("applied_op") != "void"))
             .select("entry_id", "person_name", "person_id", "work_date",
@@ -88,12 +87,12 @@ def version_history(entries: DataFrame, checked: DataFrame) -> DataFrame:
     unique = unique_entries(entries).select("entry_id", "start_time", "end_time", "submitted_at")
     usable = checked.filter(F.col("reason").isNull())
     corrected_ids = usable.select("entry_id").distinct()
-    plain = (join_small(unique, corrected_ids, "entry_id", how="left_anti")
+    plain = (unique.join(corrected_ids, "entry_id", how="left_anti")
              .select("entry_id", F.lit(0).alias("version"), "start_time", "end_time",
                      F.lit(False).alias("is_void"), F.lit(None).cast("bigint").alias("correction_id"),
                      F.col("submitted_at").alias("valid_from"),
                      F.lit(None).cast("timestamp_ntz").alias("valid_to")))
-    originals = (join_small(unique, corrected_ids, "entry_id", how="left_semi")
+    originals = (unique.join(corrected_ids, "entry_id", how="left_semi")
                  .select("entry_id", "start_time", "end_time", F.lit(False).alias("is_void"),
                          F.lit(None).cast("bigint").alias("correction_id"),
                          F.col("submitted_at").alias("valid_from"), F.lit(0).alias("rank_key")))

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftpay.functions.timesheet import trim_blanks
-from shiftpay.storage import join_small
 
 # Header names of the five timesheet fields, in standard order, and the
 # columns they fill.
@@ -81,7 +80,7 @@ def classified_lines(lines: DataFrame) -> DataFrame:
     headers = file_headers(lines).select("file_name", "header", "header_fields")
     data = (parsed_lines(lines.filter(F.col("line_no") > 1))
             .filter(F.length(trim_blanks(F.col("clean"))) > 0))
-    joined = join_small(data, headers, "file_name", how="left")
+    joined = data.join(headers, "file_name", how="left")
     joined = joined.filter(F.col("header").isNull() | (F.col("clean") != F.col("header")))
     reason = (F.when(F.col("header_fields").isNull() | (F.size(_missing(F.col("header_fields"))) > 0),
                      F.lit(MISSING_COLUMN))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftpay.storage import join_small
 
 
 def period_days(periods: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ def with_period(df: DataFrame, periods: DataFrame, date_col: str = "work_date",
     ``how="inner"`` drops rows outside every period; ``"left"`` keeps them with a null period.
     """
     days = period_days(periods).withColumnRenamed("day", date_col).withColumnRenamed("period_id", name)
-    return join_small(df, days, on=date_col, how=how)
+    return df.join(days, on=date_col, how=how)
 
 
 def period_closes(periods: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shiftpay.operators import entries as E
 from shiftpay.operators.periods import period_closes, with_period
 from shiftpay.sources import tables as T
-from shiftpay.storage import join_small
 
 
 def timesheet_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def channel_intake_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                             periods, date_col="submit_day", how="left")
     closes = (period_closes(periods).withColumnRenamed("day", "work_date")
               .withColumnRenamed("period_id", "work_period_id"))
-    per_entry = join_small(per_entry, closes, "work_date", how="left")
+    per_entry = per_entry.join(closes, "work_date", how="left")
     late = F.col("valid") & F.col("closes_at").isNotNull() & (F.col("submitted_at") > F.col("closes_at"))
     return per_entry.groupBy("channel", "period_id").agg(
         F.count(F.lit(1)).alias("entries"),

@@ -17,7 +17,7 @@ from shiftpay.operators import entries as E
 from shiftpay.operators import pay as P
 from shiftpay.operators.periods import with_period
 from shiftpay.sources import tables as T
-from shiftpay.storage import join_path, join_small, path_exists, run_dir
+from shiftpay.storage import join_path, path_exists, run_dir
 
 SHIFT_TABLE_COLUMNS = ["entry_id", "person_id", "person_name", "work_date", "start_ts", "end_ts",
                        "period_id", "channel", "note", "batch_id", "submitted_at"]
@@ -196,7 +196,7 @@ def audit_sample(rows: DataFrame, fraction: float = 0.01, seed: int | None = Non
                .withColumn("offset", F.coalesce(F.sum("c").over(before), F.lit(0)).cast("bigint"))
                .filter(F.col("offset") < F.col("k"))
                .select("period_id", "bucket", "offset", "k"))
-    candidates = join_small(keyed, offsets, ["period_id", "bucket"])
+    candidates = keyed.join(offsets, ["period_id", "bucket"])
     rank = F.row_number().over(Window.partitionBy("period_id", "bucket").orderBy("u", "entry_id"))
     return (candidates.withColumn("r", F.col("offset") + rank)
             .filter(F.col("r") <= F.col("k"))

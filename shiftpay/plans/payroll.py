@@ -121,78 +121,59 @@ def payroll_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Comparing pay policies.
 
-# Policies priced per pass over the person-days, and the most a policy table may hold.
-POLICIES_PER_PASS = 64
-MAX_POLICIES = 10_000
-
-
-def policy_wages(shifts: DataFrame, policies: list[PayPolicy]) -> DataFrame:
-    """Exact wage sums per policy and person, for every policy in one aggregation.
-
-    Each shift's day time is computed under both band rules; person-days are
-    summed once, then every policy's allocation and prices are applied as
-    literal expressions and the results are unpivoted into one row per policy
-    and person-day before the final sum.  No join against the policy table
-    is needed.  Money is counted in integer units of 10^-scale, where every
-    policy's quarter-hour price is a whole number of units, so the per-row
-    arithmetic and the sums run on 64-bit integers (overflow raises under
-    ANSI mode rather than wrapping); amounts become decimals after the sum.
+# Person-days are dealt into this many blocks, and each block meets every policy.
+BLOCKS = 200
+RATES = ["hourly_rate", "evening_premium", "tier1_multiplier", "tier2_multiplier", "tier3_multiplier"]
+HOURS = ["regular_qh", "evening_qh", "ot25_qh", "ot50_qh", "ot100_qh"]
+
+
+def policy_hours(shifts: DataFrame, policies: DataFrame) -> DataFrame:
+    """Quarter hours of each kind per policy and person, with the policy's rates.
+
+    Pay is hours times a fixed rate, so only whole quarter hours are summed
+    and each policy and person is priced once, afterwards.  Each shift's day
+    time is computed under both band rules before the person-days are summed.
     """
     s, e = F.col("start_min"), F.col("end_min")
     banded = shifts.withColumns({
         "day_qh": B.day_qh(s, e, False), "day_qh_corrected": B.day_qh(s, e, True),
         "before_qh": B.before_qh(s, e), "after_qh": B.after_qh(s, e)})
-    daily = P.daily_hours(banded, ["day_qh_corrected"])
-    scale = max(p.money_scale for p in policies)
-
-    def units(rate: Decimal) -> Column:
-        scaled = rate.scaleb(scale)
-        if scaled != scaled.to_integral_value():
-            raise ValueError(f"rate {rate} is not exact at {scale} decimal places")
-        return F.lit(int(scaled)).cast("bigint")
-
-    passes = []
-    for first in range(0, len(policies), POLICIES_PER_PASS):
-        structs = []
-        for pol in policies[first:first + POLICIES_PER_PASS]:
-            day = F.col("day_qh_corrected") if pol.corrected else F.col("day_qh")
-            total = day + F.col("before_qh") + F.col("after_qh")
-            qh = B.allocation(total, day, F.col("before_qh"), pol)
-            regular = qh["regular_qh"] * units(pol.regular_rate)
-            evening = qh["evening_qh"] * units(pol.evening_rate)
-            overtime = (qh["ot25_qh"] * units(pol.tier1_rate) + qh["ot50_qh"] * units(pol.tier2_rate)
-                        + qh["ot100_qh"] * units(pol.tier3_rate))
-            structs.append(F.struct(F.lit(pol.policy_id).cast("bigint").alias("policy_id"),
-                                    (regular + evening + overtime).alias("total_units"),
-                                    evening.alias("evening_units"), overtime.alias("overtime_units")))
-        passes.append(daily.select(*P.PERSON, F.inline(F.array(*structs))))
-    per_day = passes[0]
-    for more in passes[1:]:
-        per_day = per_day.unionByName(more)
-    unit = F.lit(Decimal(1).scaleb(-scale))
-
-    def to_money(col: str) -> Column:
-        return (F.col(col).cast("decimal(38,0)") * unit).cast(P.money(scale))
-
-    sums = per_day.groupBy("policy_id", *P.PERSON).agg(
-        *[F.sum(c).alias(c) for c in ("total_units", "evening_units", "overtime_units")])
-    return sums.select("policy_id", *P.PERSON, to_money("total_units").alias("total_pay"),
-                       to_money("evening_units").alias("evening_pay"),
-                       to_money("overtime_units").alias("overtime_pay"))
-
-
-def load_policies(policies: DataFrame) -> list[PayPolicy]:
-    """Read a pay-policy table (a small parameter table) into ``PayPolicy`` objects."""
-    rows = policies.limit(MAX_POLICIES + 1).collect()
-    if len(rows) > MAX_POLICIES:
-        raise ValueError(f"more than {MAX_POLICIES} pay policies")
-    return sorted((PayPolicy.from_row(r) for r in rows), key=lambda p: p.policy_id)
+    daily = (P.daily_hours(banded, ["day_qh_corrected"])
+             .withColumn("block", F.pmod(F.hash(*P.PERSON_DAY), F.lit(BLOCKS))))
+    blocks = policies.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
+    day = F.when(F.col("corrected"), F.col("day_qh_corrected")).otherwise(F.col("day_qh"))
+    rule = PayPolicy(base_qh=F.col("base_qh"), tier1_qh=F.col("tier1_qh"), tier2_qh=F.col("tier2_qh"),
+                     corrected=F.col("corrected"))
+    hours = B.allocation(day + F.col("before_qh") + F.col("after_qh"), day, F.col("before_qh"), rule)
+    return (daily.join(blocks, "block").select("policy_id", *P.PERSON, *RATES, *[hours[c].alias(c) for c in HOURS])
+            .groupBy("policy_id", *P.PERSON, *RATES).agg(*[F.sum(c).alias(c) for c in HOURS]))
+
+
+def policy_wages(shifts: DataFrame, policies: DataFrame) -> DataFrame:
+    """Exact wage of each person under every policy of the table ``policies``.
+
+    Rates have up to four decimal places and multipliers up to three, so a
+    quarter hour's price has up to nine, and all of them are kept.
+    """
+    def pay(amount: Column, rate: Column) -> Column:
+        return amount.cast("decimal(22,3)") * rate.cast("decimal(9,4)") * F.lit(Decimal("0.25"))
+
+    def tier(hours: str, multiplier: str) -> Column:
+        return F.col(hours).cast("decimal(18,0)") * F.col(multiplier).cast("decimal(6,3)")
+
+    rate = F.col("hourly_rate")
+    regular = pay(F.col("regular_qh"), rate)
+    evening = pay(F.col("evening_qh"), rate + F.col("evening_premium"))
+    overtime = pay(tier("ot25_qh", "tier1_multiplier") + tier("ot50_qh", "tier2_multiplier")
+                   + tier("ot100_qh", "tier3_multiplier"), rate)
+    return policy_hours(shifts, policies).select(
+        "policy_id", *P.PERSON, (regular + evening + overtime).alias("total_pay"),
+        evening.alias("evening_pay"), overtime.alias("overtime_pay"))
 
 
 def payroll_policy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each person's wage under every pay policy, rounded half up to cents."""
-    policies = load_policies(T.pay_policies(spark, tables_dir))
-    wages = policy_wages(E.valid_shifts(T.shift_entries(spark, tables_dir)), policies)
+    wages = policy_wages(E.valid_shifts(T.shift_entries(spark, tables_dir)), T.pay_policies(spark, tables_dir))
     return wages.select("policy_id", *P.PERSON,
                         P.cents(F.col("total_pay")).alias("salary"),
                         P.cents(F.col("evening_pay")).alias("evening_part"),

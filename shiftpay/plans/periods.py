@@ -24,7 +24,6 @@ from shiftpay.operators.periods import period_closes, with_period
 from shiftpay.operators.ranking import top_k
 from shiftpay.policy import CORRECTED, STANDARD
 from shiftpay.sources import tables as T
-from shiftpay.storage import join_small
 
 PERIOD_PERSON = ["period_id", "person_id", "person_name"]
 QH_KINDS = ["regular", "evening", "ot25", "ot50", "ot100"]
@@ -136,7 +135,7 @@ def shifts_with_close(entries: DataFrame, periods: DataFrame, extra=("submitted_
     """Valid shifts in a pay period, with period_id and the period's closes_at."""
     shifts = E.valid_shifts(entries, list(extra))
     closes = period_closes(periods).withColumnRenamed("day", "work_date")
-    return join_small(shifts, closes, "work_date")
+    return shifts.join(closes, "work_date")
 
 
 def late_of(shifts: DataFrame) -> DataFrame:

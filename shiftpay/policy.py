@@ -71,22 +71,6 @@ class PayPolicy:
     def with_corrections(self) -> "PayPolicy":
         return PayPolicy(**{**self.__dict__, "corrected": True, "policy_id": 2})
 
-    @staticmethod
-    def from_row(row) -> "PayPolicy":
-        """Build a policy from a row of the ``pay_policies`` table."""
-        return PayPolicy(
-            hourly_rate=Decimal(row["hourly_rate"]),
-            evening_premium=Decimal(row["evening_premium"]),
-            base_qh=int(row["base_qh"]),
-            tier1_qh=int(row["tier1_qh"]),
-            tier2_qh=int(row["tier2_qh"]),
-            tier1_multiplier=Decimal(row["tier1_multiplier"]),
-            tier2_multiplier=Decimal(row["tier2_multiplier"]),
-            tier3_multiplier=Decimal(row["tier3_multiplier"]),
-            corrected=bool(row["corrected"]),
-            policy_id=int(row["policy_id"]),
-        )
-
 
 STANDARD = PayPolicy()
 CORRECTED = STANDARD.with_corrections()

@@ -3,15 +3,14 @@
 Each file is read by its own header, as uploaded files are: a folder may mix
 files whose columns are in different orders, have extra columns or blanks
 after commas.  (Spark's CSV reader would take the first file's header and
-bind every other file by position.)  Files are read whole -- one row per
-file, which a month of one unit's timesheet keeps small -- and split into
-numbered lines, giving the ``timesheet_files`` layout; the header-based
+bind every other file by position.)  Files are read as numbered lines, a large
+one by several tasks, giving the ``timesheet_files`` layout; the header-based
 parser of ``operators.csv_lines`` then does the rest in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftpay.operators import csv_lines as C
@@ -23,13 +22,20 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     ``received_at`` is the file's modification time; ``line_id`` is a hash of
     the file path and line number, stable across reruns.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("part"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.regexp_replace("value", "\n$", "").alias("value"))
-    lines = files.select("file_name", "received_at", F.posexplode(F.split("value", "\n")).alias("pos", "content"))
-    return lines.select(F.xxhash64("file_name", "pos").alias("line_id"), "file_name",
-                        (F.col("pos") + 1).cast("int").alias("line_no"), "content", "received_at")
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("content"))
+    # One task reads a part of a file from start to end, so rows count up within it.  Each part's
+    # first line number follows from the lines of the parts before it.
+    parts = lines.groupBy("file_name", "part").agg(F.min("row").alias("first_row"), F.count(F.lit(1)).alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("part")) - F.col("lines")
+    parts = parts.select("file_name", "part", (before - F.col("first_row")).alias("shift"))
+    pos = F.col("row") + F.col("shift")
+    return lines.join(parts, ["file_name", "part"]).select(
+        F.xxhash64("file_name", pos.cast("int")).alias("line_id"), "file_name",
+        (pos + 1).cast("int").alias("line_no"), "content", "received_at")
 
 
 def read_timesheet_csv(spark: SparkSession, path: str) -> DataFrame:

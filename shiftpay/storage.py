@@ -1,4 +1,4 @@
-"""Where jobs write, and how small tables are joined.
+"""Where jobs write.
 
 Jobs that write tables, quarantines or reports put them in a folder the
 caller names.  When a caller gives none, the job uses a new folder inside
@@ -13,10 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A dimension table is broadcast only when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -70,19 +66,6 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a dimension table, broadcasting it only after its size is checked.
-
-    The small side is counted first; when it is within ``limit`` rows it is
-    broadcast so the big side is not shuffled, otherwise the join is left to
-    the optimizer (a shuffled join that scales with both sides).
-    """
-    rows = small.count()
-    side = F.broadcast(small) if rows <= limit else small
-    return big.join(side, on=on, how=how)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm

@@ -6,8 +6,8 @@ writes each micro-batch's changed rows to its own folder,
 replayed after a failure therefore rewrites the same folder: no row is lost
 or doubled.  Reading the table keeps, per key, the row of the latest batch,
 which is an aggregation with a map-side step -- no window over a key.
-``compact`` rewrites the latest rows as a snapshot so that later reads scan
-less.
+``compact`` writes the latest rows as a snapshot beside the table; later reads
+start from it and scan only the batches after it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftpay.storage import join_path, join_small, path_exists
+from shiftpay.storage import join_path, path_exists
 
 BATCH = "batch"
 
@@ -28,12 +28,41 @@ def write_batch(rows: DataFrame, table: str, batch_id: int, partition_by: list[s
     writer.parquet(join_path(table, f"{BATCH}={batch_id}"))
 
 
+def _snapshots(table: str) -> str:
+    return table.rstrip("/") + "-snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """The last batch that the newest complete snapshot covers."""
+    folder = _snapshots(table)
+    if not path_exists(spark, folder):
+        return None
+    # One number for each snapshot; a stopped compaction leaves one without the success file.
+    ends = [r[0] for r in spark.read.parquet(folder).select("upto").distinct().collect()]
+    return max((n for n in ends if path_exists(spark, join_path(folder, f"upto={n}", "_SUCCESS"))), default=None)
+
+
 def read_changes(spark: SparkSession, table: str) -> DataFrame | None:
+    """Every row that was ever written, with its batch."""
     if not path_exists(spark, table):
         return None
     return spark.read.option("basePath", table).parquet(table)
 
 
+def _changes_since_snapshot(spark: SparkSession, table: str, columns: list[str]) -> DataFrame | None:
+    """The newest snapshot's rows and those of the batches after it, each with its batch."""
+    changes = read_changes(spark, table)
+    if changes is None:
+        return None
+    changes = changes.select(BATCH, *columns)
+    upto = _newest_snapshot(spark, table)
+    if upto is None:
+        return changes
+    snapshot = spark.read.parquet(join_path(_snapshots(table), f"upto={upto}"))
+    return (changes.filter(F.col(BATCH) > upto)
+            .unionByName(snapshot.select(F.lit(upto).alias(BATCH), *columns)))
+
+
 def latest(spark: SparkSession, table: str, keys: list[str], columns: list[str],
            only: DataFrame | None = None) -> DataFrame | None:
     """The current row of every key: the one from the latest micro-batch.
@@ -42,19 +71,21 @@ def latest(spark: SparkSession, table: str, keys: list[str], columns: list[str],
     example the persons a micro-batch touched); the restriction is applied
     before the per-key aggregation, so only those keys are aggregated.
     """
-    changes = read_changes(spark, table)
+    changes = _changes_since_snapshot(spark, table, columns)
     if changes is None:
         return None
     if only is not None:
-        changes = join_small(changes, only, only.columns, how="left_semi")
+        changes = changes.join(only, only.columns, how="left_semi")
     values = [c for c in columns if c not in keys]
     picked = (changes.groupBy(*keys)
               .agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("v")))
     return picked.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*columns)
 
 
-def compact(spark: SparkSession, table: str, keys: list[str], columns: list[str], snapshot: str) -> None:
-    """Write the table's current rows as one snapshot folder."""
-    current = latest(spark, table, keys, columns)
-    if current is not None:
-        current.write.mode("overwrite").parquet(snapshot)
+def compact(spark: SparkSession, table: str, keys: list[str], columns: list[str]) -> None:
+    """Write the table's current rows as a snapshot; ``columns`` are all that later reads may ask for."""
+    changes = _changes_since_snapshot(spark, table, columns)
+    last = changes.agg(F.max(BATCH)).first()[0] if changes is not None else None
+    if last is not None and last != _newest_snapshot(spark, table):
+        latest(spark, table, keys, columns).write.mode("overwrite").parquet(
+            join_path(_snapshots(table), f"upto={last}"))

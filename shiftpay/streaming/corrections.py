@@ -4,10 +4,9 @@ Corrections may arrive in any order.  A streaming aggregation keeps, per
 entry, the usable correction with the greatest (corrected_at,
 correction_id) -- a max over a struct, so a correction arriving after a
 later one never overrides it.  Each micro-batch's changed entries are
-written to a changelog of latest corrections and merged into the entry rows
-they touch.  The current entry table applies the latest correction of every
-entry at read time, so a correction whose entry has not arrived yet simply
-waits and takes effect once the entry is there.
+written to a changelog of latest corrections.  The current entry table applies
+the latest correction of every entry at read time, so a correction whose entry
+has not arrived yet simply waits and takes effect once the entry is there.
 """
 
 from __future__ import annotations
@@ -17,12 +16,10 @@ from pyspark.sql import functions as F
 
 from shiftpay.functions.timesheet import trim_blanks
 from shiftpay.operators import corrections as K
-from shiftpay.storage import join_path, join_small
+from shiftpay.storage import join_path
 from shiftpay.streaming import changelog as CL
 
 LATEST_COLUMNS = ["entry_id", "applied_correction_id", "applied_op", "new_start", "new_end"]
-MERGED_COLUMNS = ["entry_id", "person_name", "person_id", "work_date", "start_time", "end_time",
-                  "submitted_at", "applied_correction_id"]
 
 
 def usable_shape(corrections: DataFrame) -> DataFrame:
@@ -33,25 +30,13 @@ def usable_shape(corrections: DataFrame) -> DataFrame:
             .filter((F.col("op_name") == "void") | (F.col("new_start").isNotNull() & F.col("new_end").isNotNull())))
 
 
-def run_corrections_stream(spark: SparkSession, stream: DataFrame, entries: DataFrame,
-                           output_dir: str, checkpoint_dir: str) -> None:
-    latest_t, merged_t = join_path(output_dir, "latest"), join_path(output_dir, "entries")
-
+def run_corrections_stream(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+    """Keep the latest correction of every entry in a changelog under ``output_dir``."""
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        latest = changed.select("entry_id", F.col("c.correction_id").alias("applied_correction_id"),
-                                F.col("c.op_name").alias("applied_op"), F.col("c.new_start").alias("new_start"),
-                                F.col("c.new_end").alias("new_end")).persist()
-        CL.write_batch(latest, latest_t, batch_id)
-        touched = join_small(entries, latest.select("entry_id"), "entry_id", how="left_semi")
-        merged = join_small(K.unique_entries(touched), latest, "entry_id")
-        replaced = F.col("applied_op") == "replace"
-        CL.write_batch(merged.select(
-            "entry_id", "person_name", "person_id", "work_date",
-            F.when(replaced, F.col("new_start")).otherwise(F.col("start_time")).alias("start_time"),
-            F.when(replaced, F.col("new_end")).otherwise(F.col("end_time")).alias("end_time"),
-            "submitted_at", "applied_correction_id", (F.col("applied_op") == "void").alias("is_void")),
-            merged_t, batch_id)
-        latest.unpersist()
+        CL.write_batch(changed.select("entry_id", F.col("c.correction_id").alias("applied_correction_id"),
+                                      F.col("c.op_name").alias("applied_op"), F.col("c.new_start").alias("new_start"),
+                                      F.col("c.new_end").alias("new_end")),
+                       join_path(output_dir, "latest"), batch_id)
 
     latest = (usable_shape(stream).groupBy("entry_id")
               .agg(F.max(F.struct("corrected_at", "correction_id", "op_name", "new_start", "new_end")).alias("c")))

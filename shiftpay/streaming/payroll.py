@@ -28,7 +28,7 @@ from shiftpay.operators import entries as E
 from shiftpay.operators import pay as P
 from shiftpay.operators.periods import period_closes
 from shiftpay.plans import periods as PL
-from shiftpay.storage import join_path, join_small, path_exists
+from shiftpay.storage import join_path, path_exists
 from shiftpay.streaming import changelog as CL
 
 DAILY_PAY_COLUMNS = [*P.PERSON_DAY, "regular_pay", "evening_pay", "overtime_pay", "total_pay"]
@@ -106,7 +106,7 @@ def run_late_alert_stream(spark: SparkSession, stream: DataFrame, periods: DataF
                           output_dir: str, checkpoint_dir: str) -> None:
     """Append an alert for each entry submitted after its period's cut-off, once per entry."""
     closes = period_closes(periods).withColumnRenamed("day", "work_date")
-    alerts = PL.late_rows(PL.late_of(join_small(valid_entries(stream, ["submitted_at"]), closes, "work_date")))
+    alerts = PL.late_rows(PL.late_of(valid_entries(stream, ["submitted_at"]).join(closes, "work_date")))
     writer = (alerts.writeStream.format("parquet").option("path", join_path(output_dir, "alerts"))
               .outputMode("append"))
     _start(writer, join_path(checkpoint_dir, "alerts")).awaitTermination()
@@ -174,7 +174,7 @@ def run_period_close_stream(spark: SparkSession, stream: DataFrame, periods: Dat
             close_due(batch_id, seen)
         batch.unpersist()
 
-    entries = join_small(valid_entries(stream, ["submitted_at"]), closes, "work_date")
+    entries = valid_entries(stream, ["submitted_at"]).join(closes, "work_date")
     query = _start(entries.writeStream.foreachBatch(on_batch), join_path(checkpoint_dir, "close"))
     query.awaitTermination()
     if end_of_stream:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shiftpay.operators import csv_lines as C
 from shiftpay.plans.payroll import run_payroll
 from shiftpay.sources.report_csv import read_report_csv, write_report_csv
-from shiftpay.sources.timesheet_csv import read_timesheet_csv
+from shiftpay.sources.timesheet_csv import read_csv_lines, read_timesheet_csv
 
 BOM = "\ufeff"  # byte-order mark
 T0 = dt.datetime(2024, 2, 3, 8, 0)
@@ -130,3 +130,18 @@ def test_a_line_of_quotes_is_quarantined(spark):
     lines = {"a.csv": (T0, ["Person Name,Person ID,Date,Start,End", '"' * 100_000, '"a" "b",1,2', ",1,3.2.2024,9:00,10:00"])}
     found = {r.line_no: r.reason for r in C.classified_lines(lines_df(spark, lines)).collect()}
     assert found == {2: C.FIELD_COUNT, 3: C.FIELD_COUNT, 4: None}
+
+
+def test_lines_of_a_file_read_by_several_tasks_are_numbered_through(spark, scratch_dir):
+    lines = ["Person Name,Person ID,Date,Start,End"] + [f"P{i},{i},1.3.2024,8:00,16:00" for i in range(3000)]
+    for name in ("a.csv", "b.csv"):
+        with open(os.path.join(scratch_dir, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        read = read_csv_lines(spark, scratch_dir)
+        found = sorted((r.file_name[-5:], r.line_no, r.content) for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == [(name, i + 1, line) for name in ("a.csv", "b.csv") for i, line in enumerate(lines)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from builders import entries
 from shiftpay.operators import entries as E
 from shiftpay.operators import pay as P
-from shiftpay.plans.payroll import wage_report_from_shifts
+from shiftpay.plans.payroll import policy_wages, wage_report_from_shifts
 from shiftpay.policy import CORRECTED, STANDARD
 
 D = "24.12.2016"
@@ -191,3 +191,16 @@ def test_strict_run_writes_nothing_on_bad_input_and_matches_on_good(spark, scrat
     strict = run_payroll_strict(spark, good, os.path.join(scratch_dir, "strict-good")).collect()
     normal = run_payroll(spark, good, os.path.join(scratch_dir, "normal")).collect()
     assert [tuple(r) for r in strict] == [tuple(r) for r in normal]
+
+
+def test_a_policy_table_of_any_size_is_priced(spark):
+    shifts = spark.createDataFrame([("1", "Ann", 480, 1200)], "person_id string, person_name string, start_min int, "
+                                   "end_min int").withColumn("work_date", F.lit("2024-03-01").cast("date"))
+    policies = spark.range(12_000).selectExpr(
+        "id AS policy_id", "CAST(id / 10000 AS decimal(9,4)) AS hourly_rate", "CAST(0 AS decimal(9,4)) AS evening_premium",
+        "32 AS base_qh", "8 AS tier1_qh", "8 AS tier2_qh", "CAST(1.125 AS decimal(6,3)) AS tier1_multiplier",
+        "CAST(1.5 AS decimal(6,3)) AS tier2_multiplier", "CAST(2 AS decimal(6,3)) AS tier3_multiplier",
+        "false AS corrected")
+    wages = {r.policy_id: r.total_pay for r in policy_wages(shifts, policies).collect()}
+    # 12 hours: 8 at the rate, 2 at 1.125 times and 2 at 1.5 times the rate.
+    assert wages == {i: Decimal(i) / 10_000 * Decimal("13.25") for i in range(12_000)}

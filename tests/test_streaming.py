@@ -58,10 +58,10 @@ def test_corrections_apply_latest_whatever_the_arrival_order(spark, scratch_dir)
     later, earlier = T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=1)
     _land(spark, landing, "000001", [(11, 1, "replace", "8:00", "12:00", None, later),
                                      (12, 7, "void", None, None, None, later)], CORRECTION_SCHEMA)
-    SC.run_corrections_stream(spark, S.correction_stream(spark, os.path.join(landing, "*")), entries, out, ck)
+    SC.run_corrections_stream(S.correction_stream(spark, os.path.join(landing, "*")), out, ck)
     _land(spark, landing, "000002", [(10, 1, "replace", "7:00", "9:00", None, earlier),
                                      (13, 2, "VOID ", None, None, None, earlier)], CORRECTION_SCHEMA)
-    SC.run_corrections_stream(spark, S.correction_stream(spark, os.path.join(landing, "*")), entries, out, ck)
+    SC.run_corrections_stream(S.correction_stream(spark, os.path.join(landing, "*")), out, ck)
     got = {r.entry_id: (r.start_time, r.applied_correction_id)
            for r in SC.maintained_entries(spark, entries, out).collect()}
     assert got == {1: ("8:00", 11), 3: ("9:00", None), 9: ("9:00", None)}
@@ -72,7 +72,7 @@ def test_corrections_apply_latest_whatever_the_arrival_order(spark, scratch_dir)
 
 def test_changelog_latest_and_compact(spark, scratch_dir):
     from shiftpay.streaming import changelog as CL
-    table, snapshot = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "snapshot")
+    table = os.path.join(scratch_dir, "table")
     schema = "k string, v bigint"
     CL.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), table, 0)
     CL.write_batch(spark.createDataFrame([("a", 2)], schema), table, 1)
@@ -81,8 +81,12 @@ def test_changelog_latest_and_compact(spark, scratch_dir):
     assert current == [("a", 3), ("b", 1), ("c", 3)]
     only = spark.createDataFrame([("a",)], "k string")
     assert [tuple(r) for r in CL.latest(spark, table, ["k"], ["k", "v"], only=only).collect()] == [("a", 3)]
-    CL.compact(spark, table, ["k"], ["k", "v"], snapshot)
-    assert sorted(tuple(r) for r in spark.read.parquet(snapshot).collect()) == current
+    CL.compact(spark, table, ["k"], ["k", "v"])
+    CL.write_batch(spark.createDataFrame([("z", 9)], schema), table, 0)  # no longer read
+    assert sorted(tuple(r) for r in CL.latest(spark, table, ["k"], ["k", "v"]).collect()) == current
+    CL.write_batch(spark.createDataFrame([("b", 5)], schema), table, 2)
+    assert sorted(tuple(r) for r in CL.latest(spark, table, ["k"], ["k", "v"]).collect()) == [
+        ("a", 3), ("b", 5), ("c", 3)]
 
 
 def test_a_replayed_close_pays_nobody_twice(spark, scratch_dir):
