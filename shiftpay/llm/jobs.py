@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shiftpay.llm import (boilerplate, byte_pairs, decontamination, fingerprints, language, near_duplicates,
                           page_text, quality, toxicity, training_order)
 from shiftpay.sources.tables import read_table
+from shiftpay.storage import run_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -87,6 +88,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_in_training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's tokens, cut into sequences and laid out in training order."""
+    """The shard files that hold every document's tokens, cut into sequences, in training order."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    return training_order.training_sequences(docs, vocabulary_file())
+    return training_order.write_shards(training_order.training_sequences(docs, vocabulary_file()),
+                                       run_dir(spark, "training-shards"))
