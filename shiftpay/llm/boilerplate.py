@@ -1,4 +1,4 @@
-"""Removing lines that a large share of a site's pages repeat."""
+"""Removing lines that many of a site's pages repeat."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shiftpay.storage import written
 
-RATIO = 0.1     # a line on more than this share of a site's pages is boilerplate
-MIN_PAGES = 5   # and on at least this many pages
+# A line on more than this share of a site's pages is boilerplate.  Adverts rotate, so each is on
+# few of the pages; lines of articles are only repeated by the few copies of a page.
+RATIO = 0.005
+MIN_PAGES = 5   # and it must be on at least this many
 
 
 def _lines(text: Column) -> Column:
