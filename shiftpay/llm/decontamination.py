@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,7 +15,8 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 from shiftpay.llm.words import blocks, mix, words_of
 
 # Word positions a seed compares (1) and ignores (0); a replaced word spoils only the seeds that compare it.
-SEEDS = ("1110010111", "1101100111", "1111010011")
+# Wherever a fifth of 13 or more words is replaced, one of these seeds fits between the replaced words.
+SEEDS = ("11110111", "11101001011", "1100110111", "1100101000111", "110100011011", "1111101001")
 MIN_WORDS = 13     # least length of an overlap; shorter items must occur whole
 LEAST_ITEM = 5     # items of fewer words can't be told from ordinary prose and are left out
 SIMILARITY = 0.8   # least share of equal words in an overlap
@@ -60,10 +62,21 @@ def index_items(texts: list[str]) -> Index:
     return Index(words.hashes, words.first, keys[order], places[order], maybe)
 
 
+def short_seeds(length: int) -> list[str]:
+    """Seeds for whole items of ``length`` words, of which a fifth may be replaced.
+
+    Of five runs of words, as many can hold a replaced word as words may be
+    replaced; each seed ignores another choice of so many runs.
+    """
+    runs = [i * 5 // length for i in range(length)]
+    return ["".join("01"[run not in ignored] for run in runs)
+            for ignored in itertools.combinations(range(5), length // 5)]
+
+
 def _seeds(words) -> list[str]:
-    """The fixed seeds, and one of all words for each length of items too short for them."""
+    """The fixed seeds, and those for each length of items that must occur whole."""
     lengths = np.unique(np.diff(words.first))
-    return [*SEEDS, *("1" * int(n) for n in lengths if LEAST_ITEM <= n < len(SEEDS[0]))]
+    return [*SEEDS, *(seed for n in lengths if LEAST_ITEM <= n < MIN_WORDS for seed in short_seeds(int(n)))]
 
 
 def longest_overlap(equal: np.ndarray, similarity: float = SIMILARITY) -> tuple[int, int]:
