@@ -15,10 +15,11 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, Str
 
 from shiftpay.storage import written
 
-# A slot whose text is the same on this share of a host's pages belongs to its template ...
+# Text that stands in the same slot on this share of a host's pages belongs to its template; on a host
+# of fewer than ten pages, that is all of them.
 CONSTANT = 0.9
-# ... if the host has so many different pages; fewer prove nothing.
-MIN_PAGES = 10
+# Two pages may share a paragraph by chance or by copying, so they prove nothing.
+MIN_PAGES = 3
 # Elements nested deeper belong to the slot around them.
 DEPTH = 100
 
@@ -214,13 +215,14 @@ def _key(text: str) -> int:
 
 PROFILE = StructType([StructField("outline", StringType()), StructField("page", LongType()),
                       StructField("slots", ArrayType(StructType([StructField("slot", IntegerType()),
+                                                                 StructField("whole", BooleanType()),
                                                                  StructField("key", LongType())])))])
 PAGE = -1  # stands for the page itself among its slots
 
 
 @F.arrow_udf(PROFILE)
 def page_profile(pages: pa.Array) -> pa.Array:
-    """A page's outline, a hash of its longest slot, and a hash of the text in each slot."""
+    """A page's outline, a hash of its longest slot, and hashes of the whole text and of each block in each slot."""
     rows = []
     for source in pages:
         outline, blocks = parse_page(source.as_py() or "")
@@ -229,9 +231,11 @@ def page_profile(pages: pa.Array) -> pa.Array:
             texts.setdefault(slot, []).append(line)
         joined = {slot: "\n".join(lines) for slot, lines in texts.items()}
         rows.append({"outline": outline, "page": _key(max(joined.values(), key=len, default="")),
-                     "slots": [{"slot": PAGE, "key": 0}, *({"slot": s, "key": _key(t)} for s, t in joined.items())]})
+                     "slots": [{"slot": PAGE, "whole": True, "key": 0},
+                               *({"slot": s, "whole": True, "key": _key(t)} for s, t in joined.items()),
+                               *({"slot": s, "whole": False, "key": _key(t)} for s, lines in texts.items() for t in set(lines))]})
     return pa.array(rows, pa.struct([("outline", pa.string()), ("page", pa.int64()),
-                                     ("slots", pa.list_(pa.struct([("slot", pa.int32()), ("key", pa.int64())])))]))
+                                     ("slots", pa.list_(pa.struct([("slot", pa.int32()), ("whole", pa.bool_()), ("key", pa.int64())])))]))
 
 
 @F.arrow_udf(ArrayType(IntegerType()))
@@ -254,7 +258,11 @@ def main_slots(outlines: pa.Array, places: pa.Array, constants: pa.Array) -> pa.
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """The ``slots`` that hold main text, for every ``host`` and ``outline`` of ``pages`` (host, html).
+    """What holds main text, for every ``host`` and ``outline`` of ``pages`` (host, html).
+
+    ``slots`` are the slots with main text, ``places`` each slot's place in the
+    host's template, and ``repeated`` the hashes of place and text of single
+    blocks that stand on nearly all pages, among others that vary.
 
     A host's template is its most frequent outline.  Its other outlines are
     aligned with it, so that the texts of a slot are compared over all pages of
@@ -264,33 +272,35 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """
     profiles = written(pages.select("host", page_profile("html").alias("p")).select("host", "p.*"), "page-profiles")
     counts = written(profiles.dropDuplicates(["host", "page"]).select("host", "outline", F.inline("slots"))
-                     .groupBy("host", "outline", "slot", "key").agg(F.count(F.lit(1)).alias("pages")), "page-slots")
+                     .groupBy("host", "outline", "slot", "whole", "key").agg(F.count(F.lit(1)).alias("pages")), "page-slots")
     outlines = profiles.groupBy("host", "outline").agg(F.count(F.lit(1)).alias("pages"))
     templates = (outlines.groupBy("host").agg(F.max_by("outline", F.struct("pages", "outline")).alias("template")))
     aligned = written(outlines.join(templates, "host")
                       .select("host", "outline", slots_in_template("outline", "template").alias("places")), "page-outlines")
     texts = (counts.filter(F.col("slot") != PAGE).join(aligned, ["host", "outline"])
-             .select("host", F.get("places", F.col("slot")).alias("place"), "key", "pages").filter("place is not null")
-             .groupBy("host", "place", "key").agg(F.sum("pages").alias("pages")))
+             .select("host", F.get("places", F.col("slot")).alias("place"), "whole", "key", "pages")
+             .filter("place is not null").groupBy("host", "place", "whole", "key").agg(F.sum("pages").alias("pages")))
     totals = counts.filter(F.col("slot") == PAGE).groupBy("host").agg(F.sum("pages").alias("total"))
     constants = (texts.join(totals, "host")
                  .filter((F.col("total") >= MIN_PAGES) & (F.col("pages") >= CONSTANT * F.col("total")))
-                 .groupBy("host").agg(F.collect_set("place").alias("constants")))
+                 .groupBy("host").agg(F.collect_set(F.when(F.col("whole"), F.col("place"))).alias("constants"),
+                                      F.collect_set(F.when(~F.col("whole"), F.xxhash64("place", "key"))).alias("repeated")))
     return written(aligned.join(constants, "host", "left")
-                   .select("host", "outline", main_slots("outline", "places", "constants").alias("slots")), "page-templates")
+                   .select("host", "outline", "places", F.coalesce("repeated", F.array().cast("array<bigint>")).alias("repeated"),
+                           main_slots("outline", "places", "constants").alias("slots")), "page-templates")
 
 
 BLOCK = StructType([StructField("slot", IntegerType()), StructField("text", StringType()),
-                    StructField("links", BooleanType())])
+                    StructField("links", BooleanType()), StructField("key", LongType())])
 
 
 @F.arrow_udf(StructType([StructField("outline", StringType()), StructField("blocks", ArrayType(BLOCK))]))
 def parsed(pages: pa.Array) -> pa.Array:
     found = [parse_page(p.as_py() or "") for p in pages]
-    kind = pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.string()), ("links", pa.bool_())]))
+    kind = pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.string()), ("links", pa.bool_()), ("key", pa.int64())]))
     return pa.StructArray.from_arrays(
         [pa.array([outline for outline, _ in found], pa.string()),
-         pa.array([[{"slot": s, "text": t, "links": x} for s, t, x in b] for _, b in found], kind)], ["outline", "blocks"])
+         pa.array([[{"slot": s, "text": t, "links": x, "key": _key(t)} for s, t, x in b] for _, b in found], kind)], ["outline", "blocks"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -299,15 +309,16 @@ def main_text(pages: DataFrame) -> DataFrame:
     Blocks stand in page order, one on a line, with character references decoded
     and white space turned into single blanks.  What surrounds the article is
     left out: parts that the markup names as menus, adverts, comments and the
-    like, blocks of links outside the main element, and slots that hold the same
-    text on nearly all pages of the host.  Null, empty and text-less pages give an
+    like, blocks of links outside the main element, and text that stands in the
+    same slot on nearly all pages of the host.  Null, empty and text-less pages give an
     empty text; pages without a readable url are treated as one host.  Every row
     gives one row; other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = pages.select("page_id", "url", host.alias("host"), "html")
     templates = host_templates(pages)
-    chosen = F.filter("blocks", lambda b: F.array_contains("slots", b.slot) & ~b.links)
+    chosen = F.filter("blocks", lambda b: F.array_contains("slots", b.slot) & ~b.links & ~F.coalesce(
+        F.array_contains("repeated", F.xxhash64(F.get("places", b.slot), b.key)), F.lit(False)))
     return (pages.select("page_id", "url", "host", parsed("html").alias("p")).select("page_id", "url", "host", "p.*")
             .join(templates, ["host", "outline"], "left")
             .select("page_id", "url",
