@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftpay.llm import (boilerplate, byte_pairs, decontamination, fingerprints, language, near_duplicates,
+from shiftpay.llm import (boilerplate, byte_pairs, byte_tokens, decontamination, fingerprints, language, near_duplicates,
                           page_text, quality, toxicity, training_order)
 from shiftpay.sources.tables import read_table
 from shiftpay.storage import run_dir
 
 VOCABULARY = "byte_bpe_50k.json"
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def vocabulary_file() -> str:
@@ -31,6 +32,12 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return byte_pairs.token_digests(docs, vocabulary_file())
 
 
+def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document in the byte-level vocabulary for many languages."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return byte_tokens.token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from the labelled ones outside fold 2 of 4."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "lang"])
