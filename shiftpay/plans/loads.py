@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from shiftpay.operators import entries as E
 from shiftpay.operators import pay as P
 from shiftpay.operators.periods import with_period
+from shiftpay.plans.periods import late_of, on_time_of, shifts_with_close
 from shiftpay.sources import tables as T
-from shiftpay.storage import join_path, path_exists, run_dir
+from shiftpay.storage import join_path, path_exists, run_dir, written
 
 SHIFT_TABLE_COLUMNS = ["entry_id", "person_id", "person_name", "work_date", "start_ts", "end_ts",
                        "period_id", "channel", "note", "batch_id", "submitted_at"]
@@ -165,6 +166,43 @@ def payroll_ledger_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ledger(spark, path)
 
 
+class LedgerChanged(RuntimeError):
+    """Raised when a rerun of one period changed the files of another."""
+
+
+def _other_files(spark: SparkSession, path: str, period_id: int) -> DataFrame:
+    """Name, size and time of the ledger's files outside a period; their contents are not read."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").load(path)
+            .select("path", "length", "modificationTime").filter(~F.col("path").contains(f"/period_id={period_id}/")))
+
+
+def rerun_period(spark: SparkSession, rows: DataFrame, path: str, period_id: int) -> None:
+    """Replace one period of the ledger at ``path`` with its rows among ``rows``.
+
+    Raises ``LedgerChanged`` if any other period's files are not the same afterwards.
+    """
+    before = written(_other_files(spark, path, period_id), "ledger-files")
+    write_ledger(rows, path, [period_id])
+    after = _other_files(spark, path, period_id)
+    if not before.exceptAll(after).unionByName(after.exceptAll(before)).isEmpty():
+        raise LedgerChanged(f"rerunning period {period_id} changed other periods of {path}")
+
+
+def payroll_ledger_rerun(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A ledger of the entries in time for each cut-off, after a rerun of the period with the most late ones."""
+    entries, periods = T.shift_entries(spark, tables_dir), T.pay_periods(spark, tables_dir)
+    shifts = shifts_with_close(entries, periods)
+    path = join_path(run_dir(spark, "payroll-ledger-rerun"), "ledger")
+    write_ledger(P.priced_days(on_time_of(shifts), extra_keys=["period_id"]).select(*LEDGER_COLUMNS), path)
+    latest = (late_of(shifts).groupBy("period_id").agg(F.count(F.lit(1)).alias("late"))
+              .orderBy(F.col("late").desc(), "period_id").first())
+    if latest:
+        rerun_period(spark, ledger_rows(entries, periods), path, latest.period_id)
+    return read_ledger(spark, path).select(
+        "period_id", *P.PERSON_DAY, "total_qh", "regular_pay", "evening_pay", "overtime_pay",
+        (F.col("period_id") == latest.period_id if latest else F.lit(False)).alias("is_rerun"))
+
+
 # Audit sample.
 
 # Buckets the random key is cut into per period when drawing a sample.

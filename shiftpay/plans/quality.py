@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shiftpay.operators import entries as E
 from shiftpay.operators import pay as P
 from shiftpay.operators import quality as Q
+from shiftpay.operators import stretches as D
 from shiftpay.sources import tables as T
 
 
@@ -53,3 +54,8 @@ def shift_duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staffing_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shifts on duty, persons and worked minutes per wall-clock hour."""
     return Q.hourly_staffing(_shifts(spark, tables_dir))
+
+
+def duty_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each person's unbroken stretches of duty, the rest after each, and the time paid more than once."""
+    return D.duty_stretches(_shifts(spark, tables_dir))

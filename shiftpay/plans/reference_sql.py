@@ -549,3 +549,73 @@ SELECT file_name, hc AS header_columns,
        ends_with(content, chr(13)) AS crlf, starts_with(content, chr(65279)) AS bom,
        CAST(lines AS BIGINT) AS lines
 FROM cnt LEFT JOIN hdr USING (file_name)"""
+
+# Stretches of duty, and pay that depends on how shifts were submitted.
+DUTY_STRETCHES_SQL = _ABS + """,
+o AS (SELECT *, CASE WHEN sa <= max(ea) OVER (PARTITION BY person_id, person_name ORDER BY sa, ea, entry_id
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS opens
+      FROM ab),
+g AS (SELECT *, sum(opens) OVER (PARTITION BY person_id, person_name ORDER BY sa, ea, entry_id) AS stretch FROM o),
+st AS (SELECT person_id, person_name, min(sa) AS a, max(ea) AS b, count(*) AS entries, sum(ea - sa) AS paid
+       FROM g GROUP BY person_id, person_name, stretch)
+SELECT person_id, person_name, TIMESTAMP '1970-01-01' + to_minutes(a) AS stretch_start,
+       TIMESTAMP '1970-01-01' + to_minutes(b) AS stretch_end, entries, CAST(b - a AS BIGINT) AS duty_minutes,
+       CAST(paid AS BIGINT) AS paid_minutes,
+       CAST(lead(a) OVER (PARTITION BY person_id, person_name ORDER BY a) - b AS BIGINT) AS rest_minutes
+FROM st"""
+
+_PAY = "CAST(regular_pay + evening_pay + overtime_pay AS DECIMAL(38,6))"
+
+NAME_SPLIT_PAY_GAP_SQL = f"""
+WITH split AS ({_CHAIN} SELECT person_id, work_date, count(*) AS spellings, sum({_PAY}) AS pay FROM priced GROUP BY ALL),
+merged AS ({_with(_PARSED, _bands(False), _days(False).replace("SELECT person_id, person_name, work_date,",
+                                                               "SELECT person_id, '' AS person_name, work_date,"))}
+           SELECT person_id, work_date, {_PAY} AS pay FROM priced),
+n AS ({_CHAIN} SELECT person_id, count(DISTINCT person_name) AS names FROM priced GROUP BY ALL)
+SELECT person_id, any_value(names) AS names, count(*) FILTER (WHERE spellings > 1) AS split_days,
+       CAST(round(sum(split.pay), 2) AS DECIMAL(38,2)) AS salary_split,
+       CAST(round(sum(merged.pay), 2) AS DECIMAL(38,2)) AS salary_merged,
+       CAST(round(sum(merged.pay) - sum(split.pay), 2) AS DECIMAL(38,2)) AS difference
+FROM split JOIN merged USING (person_id, work_date) JOIN n USING (person_id) WHERE names > 1 GROUP BY person_id"""
+
+_ONCE = _PARSED + """,
+single AS (SELECT min(entry_id) AS entry_id, person_id, person_name, work_date, s, e FROM shifts GROUP BY ALL)"""
+
+RESUBMISSION_OVERPAY_SQL = f"""
+WITH paid AS ({_PERIOD_CHAIN} SELECT period_id, person_id, person_name, sum(shifts) AS shifts, sum({_PAY}) AS pay
+              FROM pdays GROUP BY ALL),
+once AS ({_with(_ONCE, _bands(False, "single"), _days(False), _IN_PERIOD)}
+         SELECT period_id, person_id, person_name, sum(shifts) AS shifts, sum({_PAY}) AS pay FROM pdays GROUP BY ALL)
+SELECT period_id, person_id, person_name, CAST(round(paid.pay, 2) AS DECIMAL(38,2)) AS salary_paid,
+       CAST(round(once.pay, 2) AS DECIMAL(38,2)) AS salary_once,
+       CAST(round(paid.pay - once.pay, 2) AS DECIMAL(38,2)) AS difference,
+       CAST(paid.shifts - once.shifts AS BIGINT) AS extra_entries
+FROM paid JOIN once USING (period_id, person_id, person_name) WHERE paid.shifts > once.shifts"""
+
+# Uploaded files together with submitted entries.  Equal shifts of a source are numbered, so that they pair up.
+_SOURCES = f"""
+WITH f AS ({_CSV + _INGESTED + _PARSED.replace("FROM shift_entries", "FROM src")} SELECT * FROM shifts),
+g AS ({_with(_PARSED)} SELECT * FROM shifts),
+fn AS (SELECT *, row_number() OVER (PARTITION BY person_id, work_date, s, e ORDER BY entry_id) AS k FROM f),
+gn AS (SELECT *, row_number() OVER (PARTITION BY person_id, work_date, s, e ORDER BY entry_id) AS k FROM g)"""
+
+TIMESHEET_SOURCE_RECONCILIATION_SQL = _SOURCES + """
+SELECT person_id, work_date, count(fn.entry_id) AS file_shifts, count(gn.entry_id) AS entry_shifts,
+       count(*) FILTER (WHERE fn.entry_id IS NOT NULL AND gn.entry_id IS NOT NULL) AS matched_shifts,
+       CAST(coalesce(sum(e - s) FILTER (WHERE fn.entry_id IS NOT NULL), 0) AS BIGINT) AS file_minutes,
+       CAST(coalesce(sum(e - s) FILTER (WHERE gn.entry_id IS NOT NULL), 0) AS BIGINT) AS entry_minutes
+FROM fn FULL JOIN gn USING (person_id, work_date, s, e, k) GROUP BY ALL"""
+
+PAYROLL_FROM_ALL_SOURCES_SQL = (_SOURCES + """,
+paid AS (SELECT entry_id, person_id, person_name, work_date, s, e FROM g UNION ALL
+         SELECT entry_id, person_id, person_name, work_date, s, e FROM fn ANTI JOIN gn USING (person_id, work_date, s, e, k)),"""
+                                + _bands(False, "paid") + "," + _days(False) + _REPORT)
+
+PAYROLL_LEDGER_RERUN_SQL = f"""
+WITH late AS ({LATE_ENTRIES_SQL}),
+most AS (SELECT period_id FROM late GROUP BY period_id ORDER BY count(*) DESC, period_id LIMIT 1),
+first AS ({_AT_CLOSE} SELECT * FROM pdays),
+final AS ({_PERIOD_CHAIN} SELECT * FROM pdays)
+SELECT period_id, person_id, person_name, work_date, total_qh, regular_pay, evening_pay, overtime_pay, is_rerun
+FROM (SELECT *, true AS is_rerun FROM final WHERE period_id IN (SELECT period_id FROM most) UNION ALL
+      SELECT *, false FROM first WHERE period_id NOT IN (SELECT period_id FROM most))"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shiftpay.plans import corrections, csv_files, intake, loads, payroll, periods, quality, stages
+from shiftpay.plans import corrections, csv_files, intake, loads, pay_gaps, payroll, periods, quality, stages
 from shiftpay.plans import reference_sql as R
 
 PAIRS = {
@@ -53,4 +53,10 @@ PAIRS = {
     "longest_work_streak": (quality.longest_work_streak, R.LONGEST_WORK_STREAK_SQL),
     "shift_duration_histogram": (quality.shift_duration_histogram, R.SHIFT_DURATION_HISTOGRAM_SQL),
     "staffing_by_hour": (quality.staffing_by_hour, R.STAFFING_BY_HOUR_SQL),
+    "duty_stretches": (quality.duty_stretches, R.DUTY_STRETCHES_SQL),
+    "name_split_pay_gap": (pay_gaps.name_split_pay_gap, R.NAME_SPLIT_PAY_GAP_SQL),
+    "resubmission_overpay": (pay_gaps.resubmission_overpay, R.RESUBMISSION_OVERPAY_SQL),
+    "timesheet_source_reconciliation": (csv_files.timesheet_source_reconciliation, R.TIMESHEET_SOURCE_RECONCILIATION_SQL),
+    "payroll_from_all_sources": (csv_files.payroll_from_all_sources, R.PAYROLL_FROM_ALL_SOURCES_SQL),
+    "payroll_ledger_rerun": (loads.payroll_ledger_rerun, R.PAYROLL_LEDGER_RERUN_SQL),
 }

@@ -145,3 +145,24 @@ def test_lines_of_a_file_read_by_several_tasks_are_numbered_through(spark, scrat
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert found == [(name, i + 1, line) for name in ("a.csv", "b.csv") for i, line in enumerate(lines)]
+
+
+def test_payroll_from_a_path_pays_or_quarantines_every_line(spark, scratch_dir):
+    """Made-up files: two column orders, a short line, an impossible date, equal lines and a quoted name."""
+    from shiftpay.plans.csv_files import run_payroll_from_path
+    files, out = os.path.join(scratch_dir, "files"), os.path.join(scratch_dir, "out")
+    os.mkdir(files)
+    with open(os.path.join(files, "a.csv"), "w", newline="") as f:
+        f.write("Person Name,Person ID,Date,Start,End\nAnn,007,1.3.2014,4:00,6:00\nAnn,007,1.3.2014,10:00,17:00\n"
+                "Ann,007,1.3.2014\nBob,2,31.2.2014,8:00,16:00\n")
+    with open(os.path.join(files, "b.csv"), "w", newline="") as f:
+        f.write('End,Start,Date,Note,Person ID,Person Name\r\n3:00,20:00,1.3.2014,x,007,Ann\r\n'
+                '9:00,8:00,2.3.2014,,3,"O""Neil, C\\"\r\n9:00,8:00,2.3.2014,,3,"O""Neil, C\\"\r\n')
+    for path in (files, os.path.join(files, "*.csv")):
+        report = run_payroll_from_path(spark, path, out)
+        assert sorted(map(tuple, report.collect())) == [("007", "Ann", 82.93, 9.80, 50.63), ("3", 'O"Neil, C\\', 7.5, 0.0, 0.0)]
+        lines = spark.read.parquet(os.path.join(out, "quarantine", "lines")).collect()
+        values = spark.read.parquet(os.path.join(out, "quarantine", "values")).collect()
+        assert [(r.line_no, r.reason) for r in lines] == [(4, "field_count")]
+        assert [(r.line_no, r.reason, r.person_name) for r in values] == [(5, "bad_date", "Bob")]
+    assert run_payroll_from_path(spark, os.path.join(files, "a.csv"), out).count() == 1
