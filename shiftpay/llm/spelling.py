@@ -172,19 +172,23 @@ def near_words(cell: pa.Table) -> pa.Table:
         own_codes = letter_codes(words.take(pa.array(points)).to_pylist())
         own_counts = letter_counts(own_codes)
         tree = LetterTree(own_counts, LEAF)
+        own_counts = own_counts.astype(float)
+        own_sizes = (own_counts ** 2).sum(axis=1)
         for queries, removed, same in ((np.flatnonzero(kinds != SHORTER), 1, _one_replaced),
                                        (np.flatnonzero(kinds == SHORTER), 0, _one_inserted)):
             if not len(queries):
                 continue
             codes = letter_codes(words.take(pa.array(queries)).to_pylist())
-            counts = letter_counts(codes)
+            counts = letter_counts(codes).astype(float)
+            sizes = (counts ** 2).sum(axis=1)
             for leaf, reached in tree.search(counts, 1, removed):
                 members = tree.leaves[leaf]
-                step = max(1, PAIRS // (len(members) * (LETTERS + codes.shape[1])))
+                step = max(1, PAIRS // (len(members) * codes.shape[1]))
                 for at in range(0, len(reached), step):
                     some = reached[at:at + step]
-                    change = own_counts[members][None] - counts[some][:, None]
-                    a, b = np.nonzero((np.maximum(change, 0).sum(axis=2) <= 1) & (np.minimum(change, 0).sum(axis=2) >= -removed))
+                    # Squared distance 1 is one letter more; 2, between words of one length, one for another.
+                    squares = sizes[some][:, None] + own_sizes[members] - 2 * (counts[some] @ own_counts[members].T)
+                    a, b = np.nonzero(squares <= 1 + removed)
                     a, b = some[a], members[b]
                     near = same(codes[a], own_codes[b])
                     found = np.stack([queries[a[near]], points[b[near]]])
