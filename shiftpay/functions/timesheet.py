@@ -82,7 +82,7 @@ def reject_code(person_id: Column, person_name: Column, work_date: Column,
 
 def reason_of(code: Column) -> Column:
     """The name of a failed check from its number; null for 0."""
-    return F.element_at(F.array(*[F.lit(r) for r in REASONS]), F.when(code > 0, code))
+    return F.get(F.array(*[F.lit(r) for r in REASONS]), code - 1)
 
 
 def elapsed_hours(start: Column, end: Column) -> Column:

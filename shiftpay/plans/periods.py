@@ -204,24 +204,22 @@ def payroll_as_of_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rounded_wages(wages_of(on_time_of(_with_close(spark, tables_dir))))
 
 
-def close_adjustments(shifts: DataFrame) -> DataFrame:
-    """Final pay minus pay at the cut-off per (period, person), from shifts carrying ``closes_at``.
+def pay_before_and_after(shifts: DataFrame, before: Column) -> DataFrame:
+    """Exact pay per (period, person) from the shifts where ``before`` holds, and from all: ``close_pay``, ``final_pay``.
 
-    One pass: each person-day is summed twice in the same aggregation --
-    over all its shifts and over those submitted by the cut-off -- and
-    priced both ways, so overtime at the cut-off is judged on the on-time
-    shifts alone and a late shift reprices its whole day.
+    One pass: each person-day is summed twice in the same aggregation and priced
+    both ways, so overtime is judged on each set of shifts alone and a further shift
+    reprices its whole day.  ``late_entries`` counts the shifts where ``before`` doesn't hold.
     """
-    on_time = F.col("submitted_at") <= F.col("closes_at")
     banded = P.shift_bands(shifts)
 
     def upto(col: str) -> Column:
-        return F.sum(F.when(on_time, F.col(col)).otherwise(F.lit(0)))
+        return F.sum(F.when(before, F.col(col)).otherwise(F.lit(0)))
 
     daily = banded.groupBy(*P.PERSON_DAY, "period_id").agg(
         F.sum("day_qh").alias("day"), F.sum("before_qh").alias("before"), F.sum("after_qh").alias("after"),
         upto("day_qh").alias("day_c"), upto("before_qh").alias("before_c"), upto("after_qh").alias("after_c"),
-        F.count(F.when(on_time, 1)).alias("on_time"), F.count(F.when(~on_time, 1)).alias("late"))
+        F.count(F.when(before, 1)).alias("on_time"), F.count(F.when(~before, 1)).alias("late"))
     zero = F.lit(0).cast("decimal(38,6)")
     priced = daily.select(
         *PERIOD_PERSON, "late",
@@ -230,10 +228,15 @@ def close_adjustments(shifts: DataFrame) -> DataFrame:
         F.when(F.col("on_time") > 0,
                P.day_total_pay(F.col("day_c") + F.col("before_c") + F.col("after_c"), F.col("day_c"),
                                F.col("before_c"))).otherwise(zero).alias("close_pay"))
-    sums = priced.groupBy(*PERIOD_PERSON).agg(
+    return priced.groupBy(*PERIOD_PERSON).agg(
         F.sum("final_pay").alias("final_pay"), F.sum("close_pay").alias("close_pay"),
         F.sum("late").alias("late_entries"))
-    return (sums.filter(F.col("final_pay") != F.col("close_pay"))
+
+
+def close_adjustments(shifts: DataFrame) -> DataFrame:
+    """Final pay minus pay at the cut-off per (period, person), from shifts carrying ``closes_at``."""
+    return (pay_before_and_after(shifts, F.col("submitted_at") <= F.col("closes_at"))
+            .filter(F.col("final_pay") != F.col("close_pay"))
             .select(*PERIOD_PERSON,
                     P.cents(F.col("close_pay")).alias("salary_at_close"),
                     P.cents(F.col("final_pay")).alias("salary_final"),

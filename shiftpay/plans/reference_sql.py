@@ -619,3 +619,38 @@ final AS ({_PERIOD_CHAIN} SELECT * FROM pdays)
 SELECT period_id, person_id, person_name, work_date, total_qh, regular_pay, evening_pay, overtime_pay, is_rerun
 FROM (SELECT *, true AS is_rerun FROM final WHERE period_id IN (SELECT period_id FROM most) UNION ALL
       SELECT *, false FROM first WHERE period_id NOT IN (SELECT period_id FROM most))"""
+
+# The feed of phone messages: each entry's first message to arrive, and its latest usable correction.
+_FEED = f"""
+m AS (SELECT *, lower(trim(kind, {_BLANKS})) AS k FROM mobile_feed),
+first_sent AS (SELECT * FROM m WHERE k = 'entry'
+               QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY arrived_at, message_id) = 1),
+correction AS (SELECT * FROM m WHERE k = 'void' OR (k = 'replace' AND start_time IS NOT NULL AND end_time IS NOT NULL)
+               QUALIFY row_number() OVER (PARTITION BY entry_id ORDER BY sent_at DESC, message_id DESC) = 1)"""
+
+FEED_PAYROLL_SQL = (_with(_FEED) + """,
+kept AS (SELECT f.entry_id, f.person_name, f.person_id, f.work_date,
+                CASE WHEN c.k = 'replace' THEN c.start_time ELSE f.start_time END AS start_time,
+                CASE WHEN c.k = 'replace' THEN c.end_time ELSE f.end_time END AS end_time
+         FROM first_sent f LEFT JOIN correction c USING (entry_id) WHERE c.k IS DISTINCT FROM 'void'),"""
+                    + _PARSED.replace("FROM shift_entries", "FROM kept") + "," + _bands(False) + "," + _days(False) + "," + _IN_PERIOD
+                    + PAYROLL_BY_PERIOD_SQL.removeprefix(_PERIOD_CHAIN))
+
+
+def _feed_pay(arrived: str) -> str:
+    return (_with(_FEED, _PARSED.replace("FROM shift_entries", "FROM first_sent")) + f""",
+sent AS (SELECT s.*, f.arrived_at > p.closes_at AS late FROM shifts s JOIN first_sent f USING (entry_id)
+         JOIN pay_periods p ON s.work_date BETWEEN p.period_start AND p.period_end
+         WHERE f.sent_at <= p.closes_at AND {arrived}),""" + _bands(False, "sent") + "," + _days(False) + "," + _IN_PERIOD)
+
+
+FEED_REVISIONS_SQL = f"""
+WITH revised AS ({_feed_pay("true")} SELECT * FROM pwages),
+issued AS ({_feed_pay("f.arrived_at <= p.closes_at")} SELECT * FROM pwages),
+late AS ({_feed_pay("f.arrived_at > p.closes_at")}
+         SELECT period_id, person_id, person_name, sum(shifts) AS n FROM pdays GROUP BY ALL)
+SELECT period_id, person_id, person_name, CAST(round(coalesce(issued.total_pay, 0), 2) AS DECIMAL(38,2)) AS salary_issued,
+       CAST(round(revised.total_pay, 2) AS DECIMAL(38,2)) AS salary_revised,
+       CAST(round(revised.total_pay - coalesce(issued.total_pay, 0), 2) AS DECIMAL(38,2)) AS difference,
+       CAST(coalesce(n, 0) AS BIGINT) AS late_arrivals
+FROM revised LEFT JOIN issued USING (period_id, person_id, person_name) LEFT JOIN late USING (period_id, person_id, person_name)"""

@@ -14,6 +14,7 @@ from shiftpay.storage import join_path
 SHIFT_ENTRIES = "shift_entries"
 TIMESHEET_FILES = "timesheet_files"
 ENTRY_CORRECTIONS = "entry_corrections"
+MOBILE_FEED = "mobile_feed"
 PAY_PERIODS = "pay_periods"
 PAY_POLICIES = "pay_policies"
 
@@ -40,6 +41,10 @@ def entry_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ENTRY_CORRECTIONS)
 
 
+def mobile_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, MOBILE_FEED)
+
+
 def pay_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PAY_PERIODS)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiftpay.storage import join_path, path_exists
 
@@ -49,6 +50,11 @@ def read_changes(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.option("basePath", table).parquet(table)
 
 
+def read_batch(spark: SparkSession, table: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The rows that one micro-batch wrote."""
+    return spark.read.schema(schema).parquet(join_path(table, f"{BATCH}={batch_id}"))
+
+
 def _changes_since_snapshot(spark: SparkSession, table: str, columns: list[str]) -> DataFrame | None:
     """The newest snapshot's rows and those of the batches after it, each with its batch."""
     changes = read_changes(spark, table)
@@ -64,16 +70,19 @@ def _changes_since_snapshot(spark: SparkSession, table: str, columns: list[str])
 
 
 def latest(spark: SparkSession, table: str, keys: list[str], columns: list[str],
-           only: DataFrame | None = None) -> DataFrame | None:
+           only: DataFrame | None = None, before: int | None = None) -> DataFrame | None:
     """The current row of every key: the one from the latest micro-batch.
 
     ``only`` restricts the result to rows matching it on its columns (for
     example the persons a micro-batch touched); the restriction is applied
-    before the per-key aggregation, so only those keys are aggregated.
+    before the per-key aggregation, so only those keys are aggregated.  ``before``
+    gives the rows as they were before that micro-batch.
     """
     changes = _changes_since_snapshot(spark, table, columns)
     if changes is None:
         return None
+    if before is not None:
+        changes = changes.filter(F.col(BATCH) < before)
     if only is not None:
         changes = changes.join(only, only.columns, how="left_semi")
     values = [c for c in columns if c not in keys]

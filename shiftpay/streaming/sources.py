@@ -16,6 +16,9 @@ LINE_SCHEMA = "line_id bigint, file_name string, line_no int, content string, re
 CORRECTION_SCHEMA = ("correction_id bigint, entry_id bigint, op string, new_start string, new_end string, "
                      "reason string, corrected_at timestamp_ntz")
 
+MESSAGE_SCHEMA = ("message_id bigint, kind string, entry_id bigint, person_name string, person_id string, "
+                  "work_date string, start_time string, end_time string, sent_at timestamp_ntz, arrived_at timestamp_ntz")
+
 
 def landing_stream(spark: SparkSession, landing_glob: str, schema: str, files_per_trigger: int = 1) -> DataFrame:
     """A stream of the rows in Parquet files arriving under ``landing_glob``."""
@@ -35,3 +38,7 @@ def line_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int =
 
 def correction_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int = 1) -> DataFrame:
     return landing_stream(spark, landing_glob, CORRECTION_SCHEMA, files_per_trigger)
+
+
+def message_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int = 1) -> DataFrame:
+    return landing_stream(spark, landing_glob, MESSAGE_SCHEMA, files_per_trigger)

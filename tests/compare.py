@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-TABLES = ["shift_entries", "timesheet_files", "entry_corrections", "pay_periods", "pay_policies"]
+TABLES = ["shift_entries", "timesheet_files", "entry_corrections", "mobile_feed", "pay_periods", "pay_policies"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

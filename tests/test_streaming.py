@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from builders import ENTRY_SCHEMA
 from compare import normalized
 from shiftpay.operators import entries as E
 from shiftpay.operators import pay as P
+from shiftpay.streaming import closing as SL
 from shiftpay.streaming import corrections as SC
+from shiftpay.streaming import feed as SM
 from shiftpay.streaming import payroll as SP
 from shiftpay.streaming import sources as S
 
@@ -94,15 +97,58 @@ def test_a_replayed_close_pays_nobody_twice(spark, scratch_dir):
     landing, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
     april = dt.datetime(2024, 4, 20, 9, 0)
     _land(spark, landing, "000001", FIRST + [_entry(6, "Cy", "1.4.2024", "9:00", "17:00", 1, april)])
-    run = lambda: SP.run_period_close_stream(spark, S.entry_stream(spark, os.path.join(landing, "*")),
+    run = lambda: SL.run_period_close_stream(spark, S.entry_stream(spark, os.path.join(landing, "*")),
                                              periods(spark, [(2024, 3), (2024, 4)]), out, ck, end_of_stream=False)
     run()
-    closed = sorted(map(tuple, SP.closed_payroll(spark, out).collect()))
+    closed = sorted(map(tuple, SL.closed_payroll(spark, out).collect()))
     assert {r[0] for r in closed} == {202403}
     # The stream stopped after its work and before its commit, so the same micro-batch runs again.
     commits = os.path.join(ck, "close", "commits")
     for name in os.listdir(commits):
         os.remove(os.path.join(commits, name))
     run()
-    assert sorted(map(tuple, SP.closed_payroll(spark, out).collect())) == closed
-    assert SP.period_adjustments(spark, out).count() == 0
+    assert sorted(map(tuple, SL.closed_payroll(spark, out).collect())) == closed
+    assert SL.period_adjustments(spark, out).count() == 0
+
+
+def test_an_entry_sent_in_time_is_paid_even_after_the_close(spark, scratch_dir):
+    from builders import periods
+    landing, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
+    run = lambda: SL.run_period_close_stream(spark, S.entry_stream(spark, os.path.join(landing, "*")),
+                                             periods(spark, [(2024, 3), (2024, 4)]), out, ck, end_of_stream=False)
+    after = dt.datetime(2024, 4, 5, 18, 1)
+    _land(spark, landing, "000001", FIRST + [_entry(6, "Cy", "1.4.2024", "9:00", "17:00", 1, after)])
+    run()
+    assert {(r.period_id, r.person_name, r.salary) for r in SL.closed_payroll(spark, out).collect()} == {
+        (202403, "Ann", Decimal("50.63")), (202403, "Bob", Decimal("30.00"))}
+    _land(spark, landing, "000002", [_entry(7, "Bob", "2.3.2024", "9:00", "10:00", 2), _entry(8, "Ann", "2.3.2024", "9:00", "10:00", 2, after)])
+    run()
+    assert {(r.person_name, r.days, r.salary) for r in SL.closed_payroll(spark, out).collect()} == {
+        ("Ann", 1, Decimal("50.63")), ("Bob", 2, Decimal("33.75"))}
+    assert [(r.person_name, r.adjustment) for r in SL.period_adjustments(spark, out).filter("period_id = 202403").collect()] == [
+        ("Ann", Decimal("3.75"))]
+
+
+def test_corrections_wait_for_their_entry(spark, scratch_dir):
+    """Made-up messages, cut in two ways, end in the same payroll."""
+    from builders import periods
+
+    def message(number, kind, entry, name, start, end, sent, arrived):
+        date = "1.3.2024" if name else None
+        return (number, kind, entry, name, "1" if name else None, date, start, end, T0 + dt.timedelta(hours=sent), T0 + dt.timedelta(hours=arrived))
+
+    sent = [message(1, "replace", 10, None, "8:00", "9:00", 5, 5), message(2, "REPLACE ", 10, None, "8:00", "12:00", 6, 6),
+            message(3, "entry", 11, "Bob", "8:00", "10:00", 1, 7), message(4, "hello", 11, "Bob", "8:00", "10:00", 1, 7),
+            message(5, "replace", 11, None, "8:00", None, 8, 8), message(6, "entry", 10, "Ann", "25:00", "9:00", 0, 9),
+            message(7, "entry", 10, "Ann", "25:00", "9:00", 0, 10), message(8, "void", 11, None, None, None, 9, 11),
+            message(9, "void", 99, None, None, None, 9, 11), message(10, "entry", 12, "Cy", "8:00", "24:00", 9, 12)]
+    for cuts in ((2, 5, 10), (7, 10)):
+        landing, out, ck = (os.path.join(scratch_dir, f"{x}-{len(cuts)}") for x in ("landing", "out", "ck"))
+        for first, last in zip((0, *cuts), cuts):
+            _land(spark, landing, f"{first:06d}", sent[first:last], S.MESSAGE_SCHEMA)
+            SM.run_corrected_payroll_stream(spark, S.message_stream(spark, os.path.join(landing, "*")), periods(spark, [(2024, 3)]), out, ck)
+        assert [tuple(r) for r in SM.corrected_payroll(spark, out).collect()] == [
+            (202403, "1", "Ann", 1, Decimal("15.00"), Decimal("0.00"), Decimal("0.00"))]
+        assert {(r.message_id, r.reason) for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()} == {
+            (4, "unknown_op"), (5, "missing_time")}
+        assert [tuple(r) for r in SM.invalid_entries(spark, out).collect()] == [(12, "bad_end")]
