@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ LENGTH = 1024     # tokens in a sequence
 SHARD = 4096      # sequences in a shard
 ROUNDS = 6
 TOKEN = np.dtype("<u2")
+LEVEL = 3         # of compression; sequences are stored and shuffled compressed, shard files hold plain tokens
 
 
 def feistel(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -48,10 +50,13 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, length: int = LENGTH)
     Each task strings its documents together, with the end-of-text token after
     each, and cuts the string into sequences; the last one is filled up with that
     token.  ``doc_id`` is the document a sequence starts in.  ``tokens`` holds
-    unsigned 16-bit integers, the low byte first.
+    unsigned 16-bit integers, the low byte first, compressed by Zstandard; a
+    vocabulary with more ids than that is refused.
     """
     def pack(batches) -> Iterator[pa.RecordBatch]:
         own = encoder(vocabulary_file)
+        if own.encoding.n_vocab > 1 << 8 * TOKEN.itemsize:
+            raise ValueError(f"{own.encoding.n_vocab} token ids don't fit {TOKEN.itemsize} bytes each")
         end = np.array([max(own.encoding.encode_single_token(t) for t in own.special)], TOKEN)
         part, number, rest, rest_ids = TaskContext.get().partitionId(), 0, np.empty(0, TOKEN), np.empty(0, np.int64)
         known = np.empty(0, bool)
@@ -62,7 +67,7 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, length: int = LENGTH)
             rows = pa.RecordBatch.from_pydict({
                 "part": np.full(count, part), "number": np.arange(number, number + count),
                 "doc_id": pa.array(ids[first], pa.int64(), mask=~valid[first]),
-                "tokens": [tokens[i:i + length].tobytes() for i in first]})
+                "tokens": [zstandard.compress(tokens[i:i + length].tobytes(), LEVEL) for i in first]})
             number += count
             return rows
 
@@ -133,7 +138,7 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
                         yield finish()
                     shard, count, name = number, 0, f"{root}/shard-{number:08d}.bin"
                     out = store.open_output_stream(f"{name}.{attempt}")
-                out.write(tokens.as_buffer())
+                out.write(zstandard.decompress(tokens.as_buffer()))
                 count += 1
         if out:
             yield finish()
