@@ -55,14 +55,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a new folder of this run and read it back.
 
     The plan starts anew at the files, which every executor can read, and
-    Spark knows their size when it chooses how to join them.
+    Spark knows their size when it chooses how to join them.  ``options`` are
+    those of the Parquet writer.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
