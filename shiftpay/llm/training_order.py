@@ -11,7 +11,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import BinaryType, LongType
 
 from shiftpay.llm.byte_pairs import encoder
 from shiftpay.llm.words import blocks, mix
@@ -21,7 +21,9 @@ LENGTH = 1024     # tokens in a sequence
 SHARD = 4096      # sequences in a shard
 ROUNDS = 6
 TOKEN = np.dtype("<u2")
-LEVEL = 3         # of compression; sequences are stored and shuffled compressed, shard files hold plain tokens
+# Sequences are stored in compressed pages, then shuffled one by one, each compressed by itself.
+STORED = {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"}
+LEVEL = 3
 
 
 def feistel(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -50,8 +52,8 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, length: int = LENGTH)
     Each task strings its documents together, with the end-of-text token after
     each, and cuts the string into sequences; the last one is filled up with that
     token.  ``doc_id`` is the document a sequence starts in.  ``tokens`` holds
-    unsigned 16-bit integers, the low byte first, compressed by Zstandard; a
-    vocabulary with more ids than that is refused.
+    unsigned 16-bit integers, the low byte first; a vocabulary with more ids than
+    that is refused.
     """
     def pack(batches) -> Iterator[pa.RecordBatch]:
         own = encoder(vocabulary_file)
@@ -67,7 +69,7 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, length: int = LENGTH)
             rows = pa.RecordBatch.from_pydict({
                 "part": np.full(count, part), "number": np.arange(number, number + count),
                 "doc_id": pa.array(ids[first], pa.int64(), mask=~valid[first]),
-                "tokens": [zstandard.compress(tokens[i:i + length].tobytes(), LEVEL) for i in first]})
+                "tokens": [tokens[i:i + length].tobytes() for i in first]})
             number += count
             return rows
 
@@ -97,6 +99,7 @@ def in_training_order(sequences: DataFrame, key: int, shard: int = SHARD) -> Dat
     ``sequences`` must be stored, since it is counted first.  The counts have
     one row for each task that packed documents.  Shards are ranges of slots, so
     every task gets whole runs of them, equally large whatever the documents.
+    The result's ``tokens`` are compressed by Zstandard.
     """
     counts = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect()
     total = sum(r.n for r in counts)
@@ -108,7 +111,12 @@ def in_training_order(sequences: DataFrame, key: int, shard: int = SHARD) -> Dat
     def slot(numbers: pa.Array) -> pa.Array:
         return pa.array(feistel(numbers.to_numpy(), total, key))
 
-    placed = (sequences.join(F.broadcast(offsets), "part").withColumn("slot", slot(F.col("start") + F.col("number")))
+    @F.arrow_udf(BinaryType())
+    def compressed(tokens: pa.Array) -> pa.Array:
+        return pa.array([zstandard.compress(t.as_buffer(), LEVEL) for t in tokens], pa.binary())
+
+    placed = (sequences.join(F.broadcast(offsets), "part").withColumn("tokens", compressed("tokens"))
+              .withColumn("slot", slot(F.col("start") + F.col("number")))
               .withColumn("shard", F.floor(F.col("slot") / shard)))
     return (placed.repartitionByRange("shard").sortWithinPartitions("slot").select("slot", "shard", "doc_id", "tokens"))
 
@@ -154,4 +162,4 @@ def training_sequences(docs: DataFrame, vocabulary_file: str, key: int = 0, leng
     Null and empty texts add no tokens, repeated rows count each time, and
     without any text there are no sequences.
     """
-    return in_training_order(written(pack_documents(docs, vocabulary_file, length), "token-sequences"), key, shard)
+    return in_training_order(written(pack_documents(docs, vocabulary_file, length), "token-sequences", **STORED), key, shard)
