@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shiftpay.operators import csv_lines as C
 from shiftpay.operators import entries as E
+from shiftpay.operators import pay as P
+from shiftpay.operators.periods import with_period
 from shiftpay.plans.payroll import wage_report_from_shifts, write_quarantine
 from shiftpay.sources import tables as T
 from shiftpay.sources.report_csv import read_report_csv, write_report_csv
@@ -86,6 +88,36 @@ def run_payroll_from_path(spark: SparkSession, input_path: str, output_dir: str)
     return _reported(spark, _valid_rows(rows, output_dir), output_dir)
 
 
+# Cost of units.
+
+UNIT_COST_COLUMNS = ["unit", "period_id", "shifts", "worked_qh", "cost"]
+
+
+def unit_costs(file_shifts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Labour cost per unit and pay period of valid shifts that carry their ``file_name``.
+
+    The unit is the first part of the file's path that starts with ``unit-``.  A day is
+    priced over all units, since overtime counts them together, and its pay is shared by the
+    quarter hours worked for each.  Shifts are summed per unit and day first, so the window
+    over a person's day holds one row for each unit.
+    """
+    path = F.regexp_extract("file_name", r"(?:^|/)(unit-[^/]*)", 1)
+    by_unit = P.daily_hours(P.shift_bands(file_shifts.withColumn("unit", F.when(path != "", path))), extra_keys=["unit"])
+    day = Window.partitionBy(*P.PERSON_DAY)
+    total, day_qh, before_qh = (F.sum(c).over(day) for c in ("total_qh", "day_qh", "before_qh"))
+    shared = (by_unit.withColumns({"day_total": total, "day_pay": P.day_total_pay(total, day_qh, before_qh)})
+              .withColumn("cost", F.when(F.col("day_total") > 0, F.col("day_pay").cast("double") * F.col("total_qh") / F.col("day_total"))
+                          .otherwise(F.lit(0.0))))
+    return (with_period(shared, periods).groupBy("unit", "period_id")
+            .agg(F.sum("shifts").alias("shifts"), F.sum("total_qh").alias("worked_qh"), F.sum("cost").alias("cost"))
+            .select(*UNIT_COST_COLUMNS))
+
+
+def unit_labor_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each unit's labour cost per pay period, from the uploaded timesheets."""
+    return unit_costs(E.valid_shifts(_file_rows(_lines(spark, tables_dir)), ["file_name"]), T.pay_periods(spark, tables_dir))
+
+
 # Uploaded files and submitted entries together.
 
 def _file_rows(lines: DataFrame) -> DataFrame:

@@ -138,8 +138,8 @@ def ledger_rows(entries: DataFrame, periods: DataFrame) -> DataFrame:
     return with_period(days, periods).select(*LEDGER_COLUMNS)
 
 
-def write_ledger(rows: DataFrame, path: str, period_ids: list[int] | None = None) -> None:
-    """Write ledger rows partitioned by period.
+def write_ledger(rows: DataFrame, path: str, period_ids: list[int] | None = None, by: str = "period_id") -> None:
+    """Write ledger rows partitioned by period, which column ``by`` holds.
 
     Without ``period_ids`` the whole ledger is replaced.  With them, only
     those periods are recomputed: each one's partition folder is overwritten
@@ -147,11 +147,11 @@ def write_ledger(rows: DataFrame, path: str, period_ids: list[int] | None = None
     other period's files stay as they were.
     """
     if period_ids is None:
-        rows.write.mode("overwrite").partitionBy("period_id").parquet(path)
+        rows.write.mode("overwrite").partitionBy(by).parquet(path)
         return
     for period_id in period_ids:
-        (rows.filter(F.col("period_id") == period_id).drop("period_id")
-         .write.mode("overwrite").parquet(join_path(path, f"period_id={period_id}")))
+        (rows.filter(F.col(by) == period_id).drop(by)
+         .write.mode("overwrite").parquet(join_path(path, f"{by}={period_id}")))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftpay.operators import entries as E
+from shiftpay.operators import name_pairs as N
 from shiftpay.operators import pay as P
 from shiftpay.operators import quality as Q
 from shiftpay.operators import stretches as D
@@ -36,6 +37,11 @@ def person_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.identity_clusters(T.shift_entries(spark, tables_dir))
 
 
+def similar_name_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids that may belong to one worker: their names are equal or differ by a typing error."""
+    return N.similar_ids(T.shift_entries(spark, tables_dir))
+
+
 def longest_work_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each person's longest run of consecutive days with work."""
     return Q.work_streaks(E.valid_shifts(T.shift_entries(spark, tables_dir)))

@@ -654,3 +654,55 @@ SELECT period_id, person_id, person_name, CAST(round(coalesce(issued.total_pay,
        CAST(round(revised.total_pay - coalesce(issued.total_pay, 0), 2) AS DECIMAL(38,2)) AS difference,
        CAST(coalesce(n, 0) AS BIGINT) AS late_arrivals
 FROM revised LEFT JOIN issued USING (period_id, person_id, person_name) LEFT JOIN late USING (period_id, person_id, person_name)"""
+
+UNIT_LABOR_COST_SQL = (_CSV + _INGESTED + _PARSED.replace("FROM shift_entries", "FROM src")
+                       + "," + _bands(False) + "," + _days(False) + f""",
+u AS (SELECT b.*, day_qh + before_qh + after_qh AS qh,
+             list_filter(string_split(f.file_name, '/'), lambda x: starts_with(x, 'unit-'))[1] AS unit
+      FROM bands b JOIN timesheet_files f ON f.line_id = b.entry_id)
+SELECT unit, period_id, count(*) AS shifts, CAST(sum(qh) AS BIGINT) AS worked_qh,
+       sum(CASE WHEN total_qh > 0 THEN CAST({_PAY} AS DOUBLE) * qh / total_qh ELSE 0 END) AS cost
+FROM u JOIN priced USING (person_id, person_name, work_date)
+       JOIN pay_periods p ON work_date BETWEEN p.period_start AND p.period_end GROUP BY unit, period_id""")
+
+# Every run looks at all entries and corrections known by its cut-off; the run travels inside the entry's id.
+MONTHLY_PAY_RUNS_SQL = (_CHECKED + """,
+runs AS (SELECT period_id AS run, closes_at, row_number() OVER (ORDER BY closes_at, period_id) AS k FROM pay_periods),
+latest AS (SELECT k, u.*, row_number() OVER (PARTITION BY k, entry_id ORDER BY corrected_at DESC, correction_id DESC) AS rn
+           FROM runs JOIN u ON corrected_at <= closes_at),
+ue AS (SELECT DISTINCT entry_id, person_name, person_id, work_date, start_time, end_time, submitted_at FROM shift_entries),
+merged AS (SELECT {'k': r.k, 'id': ue.entry_id} AS entry_id, ue.person_name, ue.person_id, ue.work_date,
+                  CASE WHEN l.op_name = 'replace' THEN l.new_start ELSE ue.start_time END AS start_time,
+                  CASE WHEN l.op_name = 'replace' THEN l.new_end ELSE ue.end_time END AS end_time
+           FROM runs r JOIN ue ON ue.submitted_at <= r.closes_at
+                LEFT JOIN latest l ON l.k = r.k AND l.entry_id = ue.entry_id AND l.rn = 1
+           WHERE l.op_name IS NULL OR l.op_name <> 'void'),""" + _PARSED.replace("FROM shift_entries", "FROM merged")
+                        + "," + _bands(False) + ","
+                        + _days(False).replace("SELECT person_id, person_name, work_date,",
+                                               "SELECT entry_id.k AS k, person_id, person_name, work_date,") + f""",
+pays AS (SELECT x.k, period_id, person_id, person_name, round(sum({_PAY}), 2) AS pay
+          FROM priced x JOIN pay_periods p ON work_date BETWEEN p.period_start AND p.period_end GROUP BY ALL),
+settled AS (SELECT r.run, r.k, n.*, coalesce(pays.pay, 0) AS pay
+            FROM (SELECT DISTINCT period_id, person_id, person_name FROM pays) n
+                 JOIN runs own ON own.run = n.period_id JOIN runs r ON r.k >= own.k
+                 LEFT JOIN pays ON pays.k = r.k AND pays.period_id = n.period_id AND pays.person_id = n.person_id
+                                 AND pays.person_name = n.person_name),
+paid AS (SELECT *, pay - lag(pay, 1, 0) OVER (PARTITION BY period_id, person_id, person_name ORDER BY k) AS amount
+         FROM settled)
+SELECT run AS run_period_id, period_id, person_id, person_name, CAST(amount AS DECIMAL(38,2)) AS amount
+FROM paid WHERE amount <> 0""")
+
+PAYROLL_POSTINGS_SQL = (_with(_PARSED, _bands(False)) + """,
+b AS (SELECT DISTINCT entry_id AS id, batch_id FROM shift_entries),
+touched AS (SELECT DISTINCT batch_id AS upto, person_id, person_name, work_date FROM bands JOIN b ON id = entry_id),
+upto AS (SELECT t.upto, bands.* FROM touched t JOIN bands USING (person_id, person_name, work_date)
+         JOIN b ON id = entry_id AND batch_id <= t.upto),"""
+                        + _days(False).replace("SELECT person_id, person_name, work_date,",
+                                               "SELECT upto, person_id, person_name, work_date,").replace("FROM bands", "FROM upto")
+                        + """,
+x AS (SELECT upto AS batch_id, person_id, person_name, work_date,
+             regular_pay - lag(regular_pay, 1, 0) OVER w AS regular_change,
+             evening_pay - lag(evening_pay, 1, 0) OVER w AS evening_change,
+             overtime_pay - lag(overtime_pay, 1, 0) OVER w AS overtime_change
+      FROM priced WINDOW w AS (PARTITION BY person_id, person_name, work_date ORDER BY upto))
+SELECT * FROM x WHERE regular_change <> 0 OR evening_change <> 0 OR overtime_change <> 0""")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shiftpay.plans import corrections, csv_files, intake, loads, pay_gaps, payroll, periods, quality, stages
+from shiftpay.plans import corrections, csv_files, intake, loads, pay_gaps, pay_runs, payroll, periods, quality, stages
 from shiftpay.plans import reference_sql as R
 
 PAIRS = {
@@ -58,5 +58,7 @@ PAIRS = {
     "resubmission_overpay": (pay_gaps.resubmission_overpay, R.RESUBMISSION_OVERPAY_SQL),
     "timesheet_source_reconciliation": (csv_files.timesheet_source_reconciliation, R.TIMESHEET_SOURCE_RECONCILIATION_SQL),
     "payroll_from_all_sources": (csv_files.payroll_from_all_sources, R.PAYROLL_FROM_ALL_SOURCES_SQL),
+    "unit_labor_cost": (csv_files.unit_labor_cost, R.UNIT_LABOR_COST_SQL),
+    "monthly_pay_runs": (pay_runs.monthly_pay_runs, R.MONTHLY_PAY_RUNS_SQL),
     "payroll_ledger_rerun": (loads.payroll_ledger_rerun, R.PAYROLL_LEDGER_RERUN_SQL),
 }
