@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftpay.llm.columns import unused
 from shiftpay.storage import written
 
 # A line on more than this share of a site's pages is boilerplate.  Adverts rotate, so each is on
@@ -44,21 +45,22 @@ def boilerplate_lines(docs: DataFrame, site: str, ratio: float = RATIO, min_page
 
 
 def without_boilerplate(docs: DataFrame, site: str = "source", ratio: float = RATIO,
-                        min_pages: int = MIN_PAGES) -> DataFrame:
-    """Drop boilerplate lines from column ``text``; adds ``lines_dropped``.
+                        min_pages: int = MIN_PAGES, count: str = "lines_dropped") -> DataFrame:
+    """Drop boilerplate lines from column ``text``; column ``count`` tells how many, in place of one of that name.
 
     Lines are compared without surrounding blanks; blank lines stay.  The other
     lines keep their text and order.  A null text stays null, a text of nothing
     but boilerplate becomes empty, and a null site is a site like any other.
     Every row stays, with its other columns.
     """
+    of, own, rest = (unused(docs, name) for name in ("_site", "_lines", "_kept"))
     found = written(boilerplate_lines(docs, site, ratio, min_pages)
-                    .select(F.col("site").alias("_site"), F.col("lines").alias("_lines")), "boilerplate")
-    known = F.coalesce("_lines", F.array().cast("array<bigint>"))
+                    .select(F.col("site").alias(of), F.col("lines").alias(own)), "boilerplate")
+    known = F.coalesce(own, F.array().cast("array<bigint>"))
     lines = _lines(F.col("text"))
     kept = F.when(F.size(known) == 0, lines).otherwise(
         F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(known, _key(x))))
-    return (docs.join(found, F.col(site).eqNullSafe(F.col("_site")), "left")
-            .withColumn("_kept", kept)
-            .select(*(F.array_join("_kept", "\n").alias("text") if c == "text" else F.col(c) for c in docs.columns),
-                    F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).alias("lines_dropped")))
+    return (docs.join(found, F.col(site).eqNullSafe(F.col(of)), "left")
+            .withColumn(rest, kept)
+            .select(*(F.array_join(rest, "\n").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != count),
+                    F.coalesce(F.size(lines) - F.size(rest), F.lit(0)).alias(count)))

@@ -13,7 +13,7 @@ das dem den der des die ein eine einer für im ist mit nicht und von zu
 au aux de des du dans en est et la le les par pas pour qui sur un une
 con del el en es las lo los no para por que se su una y""".split()
 CHAIN = 3            # content words in a signature
-LEAST_LIKENESS = 0.02 # a likeness that can't reach this is reported as 0
+LEAST_LIKENESS = 1e-4 # a likeness that can't reach this is reported as 0
 CUTS = 256           # quantiles of doc_id that place documents in order
 BUCKET = 2000        # documents that are put in order together
 
@@ -79,8 +79,8 @@ def with_next(docs: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id, text and set.  Rows with one doc_id follow each other
     in the order of their texts.  Documents are ordered within buckets; of each
-    bucket only the first document is looked up for the one before it, so no
-    task sees more than a bucket and a row for each.
+    bucket only the first document is looked up for the one before it.  One task
+    puts the buckets' numbers in order; texts never meet there.
     """
     placed = docs.withColumn("bucket", order_buckets(docs.select("doc_id")))
     order = Window.partitionBy("bucket").orderBy(F.col("doc_id").desc_nulls_last(), "text")
@@ -89,7 +89,9 @@ def with_next(docs: DataFrame) -> DataFrame:
              .groupBy("bucket").agg(F.min("text").alias("text")))
     every = Window.orderBy(F.desc("bucket"))
     before = F.coalesce(F.lag("bucket").over(every), F.last("bucket").over(every.rowsBetween(0, Window.unboundedFollowing)))
-    heads = with_signatures(heads.select(before.alias("bucket"), F.col("text").alias("head_text")), "head_text", "head_set")
+    heads = (heads.join(firsts.select("bucket", before.alias("before")), "bucket")
+             .select(F.col("before").alias("bucket"), F.col("text").alias("head_text")))
+    heads = with_signatures(heads, "head_text", "head_set")
     return (placed.withColumns({"next_text": F.lead("text").over(order), "next_set": F.lead("set").over(order)})
             .join(heads, "bucket", "left")
             .select("doc_id", "text", "set", F.coalesce("next_text", "head_text").alias("next_text"),
@@ -103,7 +105,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     document.  Returns ``doc_id``, ``n_chars``, ``edited_sha256``,
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``,
     the likeness from 0 to 1 to the edited copy and to the next document; a
-    likeness below 0.02 may be given as 0.  Null texts count as empty; a single
+    likeness below 0.0001 may be given as 0.  Null texts count as empty; a single
     document is its own next one; repeated rows give repeated rows.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

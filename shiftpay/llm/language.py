@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from functools import cache
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from shiftpay.llm.columns import unused
 from shiftpay.llm.words import blocks, code_points
 
 DIMENSIONS = 512
@@ -21,10 +23,10 @@ UNKNOWN = "und"
 
 @cache
 def letter_table() -> np.ndarray:
-    """For each code point below 65536, the number of its letter vector; 0 if it is no letter."""
+    """For each code point, the number of its letter vector; 0 if it is no letter."""
     own = "abcdefghijklmnopqrstuvwxyz"
     return np.array([0 if not c.isalpha() else own.index(c) + 1 if c in own else 27 + i % (LETTERS - 27)
-                     for i, c in enumerate(map(chr, range(1 << 16)))], np.int32)
+                     for i, c in enumerate(map(chr, range(sys.maxunicode + 1)))], np.int32)
 
 
 @cache
@@ -44,7 +46,7 @@ def gram_vectors() -> np.ndarray:
 def letter_grams(texts: list[str]) -> list[np.ndarray]:
     """The numbers of each text's three-letter groups; gaps count as one letter."""
     codes, offsets = code_points(texts)
-    letters = letter_table()[np.minimum(codes, 0xFFFF)]
+    letters = letter_table()[codes]
     used = letters > 0
     used[1:] |= letters[:-1] > 0  # of several characters between words, the first
     places = np.concatenate([[0], np.cumsum(used)])[offsets]
@@ -137,5 +139,6 @@ def identify_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     the cosine between the document's and the language's profile, from 0 to 1.
     Ties go to the language that sorts first.
     """
-    return (docs.withColumn("_found", predict(learn_prototypes(labelled)))
-            .select(*docs.columns, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score")))
+    found = unused(docs, "_found")
+    return (docs.withColumn(found, predict(learn_prototypes(labelled)))
+            .select(*docs.columns, F.col(f"{found}.lang").alias("lang_pred"), F.col(f"{found}.score").alias("score")))

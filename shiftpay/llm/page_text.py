@@ -20,7 +20,7 @@ from shiftpay.storage import written
 CONSTANT = 0.9
 # Two pages may share a paragraph by chance or by copying, so they prove nothing.
 MIN_PAGES = 3
-# Elements nested deeper belong to the slot around them.
+# Elements nested deeper belong to the slot around them, unless their markup tells furniture or main text.
 DEPTH = 100
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>?|<[!?][^>]*>?""", re.S)
@@ -151,7 +151,8 @@ def parse_page(source: str) -> tuple[str, list[tuple[int, str, bool]]]:
             flush()
         mark, label = _marks(tag, attributes, stack[-1][3])
         slot = stack[-1][1]
-        if (block or mark) and len(stack) < DEPTH:
+        telling = (mark == "-" and slot.label[:1] != "-") or (mark == "+" and not stack[-1][3])
+        if (block or mark) and (len(stack) < DEPTH or telling):
             slot = slot.child(mark + label)
         if mark == "-" and not block:
             flush()
