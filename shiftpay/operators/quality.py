@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from shiftpay.functions.text import normalized_name
 from shiftpay.functions.timesheet import is_present, trim_blanks
+from shiftpay.operators.components import connected_components
 from shiftpay.operators.entries import epoch_minutes
-from shiftpay.storage import checkpoint
 
 PERSON = ["person_id", "person_name"]
 
@@ -120,47 +120,23 @@ def identity_edges(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edges, ids
 
 
-def connected_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
-    """Label each id with the smallest id reachable through shared names.
+def identity_clusters(entries: DataFrame) -> DataFrame:
+    """Each person id with its cluster (smallest id) and the cluster's id and name counts.
 
-    Alternating minimum propagation over the id-name graph: a name takes the
-    least label of its ids, an id the least label of its names.  Each round
-    also lets an id take its label's own label (pointer jumping), so long
-    chains shrink by half per round instead of by one hop.  Rounds repeat
-    until no label changes, however long the paths; each round's labels are
-    checkpointed to the shared folder so the lineage stays short.
+    Ids and names are the nodes of one graph, marked so that ids sort first and a cluster's
+    least node is its smallest id.  An id without names is a cluster of its own.
     """
-    edges = checkpoint(edges)
-    labels = ids.select("person_id", F.col("person_id").alias("label"))
-    while True:
-        name_labels = (edges.join(labels, "person_id")
-                       .groupBy("name_key").agg(F.min("label").alias("name_label")))
-        proposed = (edges.join(name_labels, "name_key")
-                    .groupBy("person_id").agg(F.min("name_label").alias("proposed")))
-        stepped = (labels.join(proposed, "person_id", "left")
-                   .select("person_id", "label",
-                           F.least("label", F.coalesce("proposed", "label")).alias("next")))
-        hops = stepped.select(F.col("person_id").alias("next"), F.col("next").alias("jump"))
-        updated = checkpoint(
-            stepped.join(hops, "next", "left")
-            .select("person_id", F.least("next", F.coalesce("jump", "next")).alias("next"), "label")
-            .select("person_id", F.col("next").alias("label"), (F.col("next") < F.col("label")).alias("changed")))
-        changed = updated.filter("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if not changed:
-            return labels
-
-
-def identity_clusters(entries: DataFrame) -> DataFrame:
-    """Each person id with its cluster (smallest id) and the cluster's id and name counts."""
     edges, ids = identity_edges(entries)
-    labels = connected_ids(edges, ids)
-    id_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ids_in_cluster"))
-    name_counts = (edges.join(labels, "person_id").select("name_key", "label").distinct()
-                   .groupBy("label").agg(F.count(F.lit(1)).alias("names_in_cluster")))
-    return (labels.join(id_counts, "label").join(name_counts, "label", "left")
-            .select("person_id", F.col("label").alias("cluster_id"), "ids_in_cluster",
-                    F.coalesce("names_in_cluster", F.lit(0).cast("bigint")).alias("names_in_cluster")))
+    clusters = connected_components(edges.select(F.concat(F.lit("i"), "person_id").alias("a"),
+                                                 F.concat(F.lit("n"), "name_key").alias("b")))
+    is_id = F.col("node").startswith("i")
+    counts = clusters.groupBy("component").agg(F.count(F.when(is_id, 1)).alias("ids"), F.count(F.when(~is_id, 1)).alias("names"))
+    found = (clusters.filter(is_id).join(counts, "component")
+             .select(F.expr("substring(node, 2)").alias("person_id"), F.expr("substring(component, 2)").alias("cluster_id"), "ids", "names"))
+    return (ids.join(found, "person_id", "left")
+            .select("person_id", F.coalesce("cluster_id", "person_id").alias("cluster_id"),
+                    F.coalesce("ids", F.lit(1).cast("bigint")).alias("ids_in_cluster"),
+                    F.coalesce("names", F.lit(0).cast("bigint")).alias("names_in_cluster")))
 
 
 def work_streaks(daily: DataFrame) -> DataFrame:

@@ -102,6 +102,13 @@ def _circular_gap(a: Column, b: Column) -> Column:
     return F.least(d, 1440 - d)
 
 
+def _usual_start(start: Column) -> Column:
+    """The median start on the 24-hour circle, cut at midnight or at noon, whichever parts fewer starts."""
+    turned = (start + 720) % 1440
+    medians = [F.percentile_approx(s, 0.5, SKETCH_ACCURACY) for s in (start, turned)]
+    return F.when(F.var_pop(turned) < F.var_pop(start), (medians[1] + 720) % 1440).otherwise(medians[0])
+
+
 def anomaly_scores(shifts: DataFrame) -> DataFrame:
     """Score each shift against its person's usual length and start time.
 
@@ -117,7 +124,7 @@ def anomaly_scores(shifts: DataFrame) -> DataFrame:
                           F.col("start_min").alias("start_minute"))
     med = feats.groupBy(*P.PERSON).agg(
         F.percentile_approx("minutes", 0.5, SKETCH_ACCURACY).alias("med_minutes"),
-        F.percentile_approx("start_minute", 0.5, SKETCH_ACCURACY).alias("med_start"),
+        _usual_start(F.col("start_minute")).alias("med_start"),
         F.count(F.lit(1)).alias("person_shifts"))
     dev = feats.join(med, P.PERSON).withColumns({
         "dev_minutes": F.abs(F.col("minutes") - F.col("med_minutes")),

@@ -86,3 +86,28 @@ def test_outlook_jobs_cover_every_period(spark, small_dir):
     assert insights.labor_cost_forecast(spark, small_dir).count() > 0
     scores = insights.shift_anomaly_scores(spark, small_dir)
     assert scores.count() == scores.dropDuplicates(["entry_id"]).count() > 0
+
+
+def test_usual_starts_lie_on_the_circle(spark):
+    from builders import entries
+    from shiftpay.operators import entries as E
+    from shiftpay.plans import insights
+    times = [("23:45", "5:45"), ("0:15", "6:15")] * 5 + [("12:00", "18:00")]
+    rows = [("Night", "1", f"{day}.3.2024", *time) for day, time in enumerate(times, 1)]
+    rows += [("Day", "2", f"{day}.3.2024", "8:00", "16:00" if day < 10 else "8:15") for day in range(1, 11)]
+    scores = {(r.person_id, r.entry_id): r for r in insights.anomaly_scores(E.valid_shifts(entries(spark, rows))).collect()}
+    assert {key for key, r in scores.items() if r.flagged} == {("1", 11), ("2", 21)}
+    assert max(scores["1", i].start_score for i in range(1, 11)) <= 1.0
+    assert scores["2", 21].length_score == 15.5  # a quarter of an hour instead of eight hours
+
+
+def test_forecast_continues_the_trend(spark):
+    from shiftpay.plans import insights
+    paid = {"rising": [(202311, 100), (202312, 200), (202401, 300)], "gone": [(202311, 100)], "new": [(202401, 50)]}
+    wages = spark.createDataFrame([(month, name, name, pay) for name, months in paid.items() for month, pay in months],
+                                  "period_id bigint, person_id string, person_name string, total_pay int")
+    wages = wages.withColumn("total_pay", F.col("total_pay").cast("decimal(38,6)"))
+    got = {r.person_id: (r.forecast_period_id, r.history_periods, float(r.mean_cost), r.trend_per_period, float(r.forecast_cost))
+           for r in insights.cost_forecast(wages, 202401).collect()}
+    assert got == {"rising": (202402, 3, 200.0, 100.0, 400.0), "gone": (202402, 3, 33.33, -50.0, 0.0),
+                   "new": (202402, 1, 50.0, 0.0, 50.0)}
