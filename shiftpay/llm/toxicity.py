@@ -30,7 +30,7 @@ matar golpear""".split()
 
 WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)?")
 # A colon ends a clause, unless it opens what somebody is reported to have said.
-CLAUSE = re.compile(rf"[.!?;\n]+|{''.join(f'(?<!{r})' for r in REPORTS)}:")
+CLAUSE = re.compile(rf"[.!?;\n]+|:{''.join(f'(?<!{r}:)' for r in REPORTS)}")
 
 # Transducers over the words' letters (I insult, V violence, T target, N denial, R report, o other), each
 # rewriting what the one before it left: reported speech covers the rest of its clause, a denial the next four
