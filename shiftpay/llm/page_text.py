@@ -7,6 +7,7 @@ import html
 import itertools
 import json
 import re
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,9 +29,9 @@ ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 # Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i",
-          "img", "input", "ins", "kbd", "label", "mark", "output", "q", "rp", "rt", "ruby", "s", "samp", "small",
-          "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
+INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "button", "cite", "code", "data", "del", "dfn", "em",
+          "font", "i", "img", "input", "ins", "kbd", "label", "mark", "output", "q", "rp", "rt", "ruby", "s", "samp",
+          "select", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
 # An element of the key ends an open element of the values.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -40,13 +41,24 @@ FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "sear
                    "alert", "menu", "menubar"}
 # Words in class names and ids of what surrounds an article, wherever they stand in the name.
 FURNITURE_WORDS = {"ad", "ads", "adv", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored",
-                   "promo", "promotion", "comment", "comments", "disqus", "respond", "cookie", "cookies", "consent",
-                   "gdpr", "newsletter", "subscribe", "signup", "social", "share", "sharing", "related", "recommended",
-                   "popup", "modal", "breadcrumb", "breadcrumbs", "pagination", "pager", "skip"}
+                   "promo", "comment", "comments", "disqus", "cookie", "cookies", "gdpr", "newsletter", "subscribe",
+                   "signup", "popup", "breadcrumb", "breadcrumbs", "pagination", "pager"}
+# Words that can also name an article's subject, as in "market-share"; they tell a part only beside words for parts.
+SUBJECT_WORDS = {"consent", "modal", "promotion", "recommended", "related", "respond", "share", "sharing", "skip", "social"}
+PART_WORDS = {"area", "article", "articles", "bar", "block", "box", "button", "buttons", "container", "content", "entry",
+              "icon", "icons", "inner", "items", "link", "links", "list", "media", "news", "page", "panel", "post", "posts",
+              "reading", "section", "stories", "story", "this", "tools", "topics", "wrap", "wrapper"}
 # Words that name such a part when the name starts or ends with them.
 FURNITURE_ENDS = {"nav", "navbar", "navigation", "menu", "sidebar", "footer", "banner", "notice", "notices", "alert",
                   "widget", "widgets", "toolbar", "login", "search", "masthead", "header", "topbar", "reply", "replies"}
 MAIN_NAMES = {"articlebody", "main"}
+SENTENCE_ENDS = ".!?…。！？"
+
+
+def _surrounds(words: set[str]) -> bool:
+    """Whether a class name or id of these words belongs to what surrounds an article."""
+    return bool(FURNITURE_WORDS & words) or (bool(SUBJECT_WORDS & words) and all(
+        len(w) < 3 or w in SUBJECT_WORDS or w in PART_WORDS for w in words))
 
 
 def _marks(tag: str, attributes: str, in_main: bool) -> tuple[str, str]:
@@ -56,7 +68,7 @@ def _marks(tag: str, attributes: str, in_main: bool) -> tuple[str, str]:
     label = tag + "".join(f".{re.sub(r'[0-9]+', '', n)}" for n in names[:2])
     role = found.get("role", "").lower()
     if tag in ("article", "main") or role == "main" or found.get("itemprop", "").lower() in MAIN_NAMES:
-        bare = not any(FURNITURE_WORDS & set(re.split(r"[-_]+", n)) for n in names)
+        bare = not any(_surrounds(set(re.split(r"[-_]+", n))) for n in names)
         return ("+" if bare else "-"), label
     if tag in ("html", "body"):
         return "", label
@@ -65,9 +77,9 @@ def _marks(tag: str, attributes: str, in_main: bool) -> tuple[str, str]:
         return "-", label
     for name in names:
         words = [w for w in re.split(r"[-_]+", name) if w]
-        if FURNITURE_WORDS & set(words) or (words and words[0] not in ("has", "with", "no")
-                                            and {words[0], words[-1]} & FURNITURE_ENDS
-                                            and not (in_main and {"header", "banner"} & set(words))):
+        if _surrounds(set(words)) or (words and words[0] not in ("has", "with", "no")
+                                      and {words[0], words[-1]} & FURNITURE_ENDS
+                                      and not (in_main and {"header", "banner"} & set(words))):
             return "-", label
     return "", label
 
@@ -88,24 +100,37 @@ class _Node:
 
 
 def parse_page(source: str) -> tuple[str, list[tuple[int, str, bool]]]:
-    """The page's tree of slots as JSON, and its text blocks: slot, text, whether it is mostly links outside main text."""
+    """The page's tree of slots as JSON, and its text blocks: slot, text, whether it is mostly links outside main text.
+
+    A paragraph that ends like a sentence is text, however many links it has.  Furniture inside a line, such as a
+    button, is a block of its own, and the line goes on after it.
+    """
     root = _Node("")
-    stack = [("", root, False, False)]  # tag, slot, block element, inside main text
+    # Tag, slot, block element, inside main text, and the line (with its linked characters) that the element interrupts.
+    stack = [("", root, False, False, None)]
     blocks, text, linked, links = [], [], 0, 0
 
     def flush() -> None:
         nonlocal linked
         if line := " ".join("".join(text).split()):
-            blocks.append((stack[-1][1], line, not stack[-1][3] and 2 * linked > len(line)))
+            mostly = not stack[-1][3] and 2 * linked > len(line)
+            if mostly and links == 0 and line[-1] in SENTENCE_ENDS:
+                mostly = next((e[0] for e in reversed(stack) if e[2]), "") != "p"
+            blocks.append((stack[-1][1], line, mostly))
         text.clear()
         linked = 0
 
     def close(count: int) -> None:
-        nonlocal links
-        if any(e[2] for e in stack[count:]):
-            flush()
-        links -= sum(e[0] == "a" for e in stack[count:])
-        del stack[count:]
+        nonlocal links, text, linked
+        while len(stack) > count:
+            tag, _, block, _, line = stack[-1]
+            if block:
+                flush()
+            stack.pop()
+            links -= tag == "a"
+            if line:
+                text, linked = line
+                text.append(" ")
 
     at, end = 0, len(source)
     while at < end:
@@ -154,10 +179,12 @@ def parse_page(source: str) -> tuple[str, list[tuple[int, str, bool]]]:
         telling = (mark == "-" and slot.label[:1] != "-") or (mark == "+" and not stack[-1][3])
         if (block or mark) and (len(stack) < DEPTH or telling):
             slot = slot.child(mark + label)
+        line = None
         if mark == "-" and not block:
-            flush()
+            line, text, linked = (text, linked), [], 0
         links += tag == "a"
-        stack.append((tag, slot, block or bool(mark), stack[-1][3] or mark == "+"))
+        stack.append((tag, slot, block or bool(mark), stack[-1][3] or mark == "+", line))
+    close(1)
     flush()
     outline = json.dumps(root.outline([]), ensure_ascii=False, separators=(",", ":"))
     return outline, [(slot.number, line, mostly) for slot, line, mostly in blocks]
@@ -177,18 +204,31 @@ def match_trees(a: tuple, b: tuple) -> tuple[int, list[tuple[int, int]]]:
     """Simple tree matching: the most nodes of two ordered trees that pair up, and their numbers.
 
     Two nodes pair up only with equal labels and paired parents, and siblings
-    keep their order.
+    keep their order.  Siblings of one parent have different labels, so each
+    has one possible partner, and the choice among them is the heaviest run of
+    partners in rising order.
     """
     if a[0] != b[0]:
         return 0, []
-    best = [(0, [])] * (len(b[2]) + 1)
+    partners = {child[0]: (place, child) for place, child in enumerate(b[2])}
+    # The heaviest run up to a last place, for the places where a longer reach adds weight.
+    lasts, weights, runs = [-1], [0], [None]
     for left in a[2]:
-        row = [(0, [])]
-        for n, right in enumerate(b[2]):
-            count, pairs = match_trees(left, right)
-            row.append(max((best[n][0] + count, best[n][1] + pairs), best[n + 1], row[n], key=lambda found: found[0]))
-        best = row
-    return best[-1][0] + 1, [(a[1], b[1]), *best[-1][1]]
+        if left[0] not in partners:
+            continue
+        place, right = partners[left[0]]
+        count, pairs = match_trees(left, right)
+        at = bisect_left(lasts, place)
+        weight = weights[at - 1] + count
+        beaten = at
+        while beaten < len(lasts) and weights[beaten] <= weight:
+            beaten += 1
+        lasts[at:beaten], weights[at:beaten], runs[at:beaten] = [place], [weight], [(pairs, runs[at - 1])]
+    found, run = [(a[1], b[1])], runs[-1]
+    while run:
+        found += run[0]
+        run = run[1]
+    return weights[-1] + 1, found
 
 
 def content_slots(outline: str, constant: set[int]) -> list[int]:
@@ -214,7 +254,7 @@ def _key(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-PROFILE = StructType([StructField("outline", StringType()), StructField("page", LongType()),
+PROFILE = StructType([StructField("outline", StringType()), StructField("shape", LongType()), StructField("page", LongType()),
                       StructField("slots", ArrayType(StructType([StructField("slot", IntegerType()),
                                                                  StructField("whole", BooleanType()),
                                                                  StructField("key", LongType())])))])
@@ -223,7 +263,7 @@ PAGE = -1  # stands for the page itself among its slots
 
 @F.arrow_udf(PROFILE)
 def page_profile(pages: pa.Array) -> pa.Array:
-    """A page's outline, a hash of its longest slot, and hashes of the whole text and of each block in each slot."""
+    """A page's outline and its hash, a hash of its longest slot, and hashes of the whole text and of each block in each slot."""
     rows = []
     for source in pages:
         outline, blocks = parse_page(source.as_py() or "")
@@ -231,11 +271,11 @@ def page_profile(pages: pa.Array) -> pa.Array:
         for slot, line, _ in blocks:
             texts.setdefault(slot, []).append(line)
         joined = {slot: "\n".join(lines) for slot, lines in texts.items()}
-        rows.append({"outline": outline, "page": _key(max(joined.values(), key=len, default="")),
+        rows.append({"outline": outline, "shape": _key(outline), "page": _key(max(joined.values(), key=len, default="")),
                      "slots": [{"slot": PAGE, "whole": True, "key": 0},
                                *({"slot": s, "whole": True, "key": _key(t)} for s, t in joined.items()),
                                *({"slot": s, "whole": False, "key": _key(t)} for s, lines in texts.items() for t in set(lines))]})
-    return pa.array(rows, pa.struct([("outline", pa.string()), ("page", pa.int64()),
+    return pa.array(rows, pa.struct([("outline", pa.string()), ("shape", pa.int64()), ("page", pa.int64()),
                                      ("slots", pa.list_(pa.struct([("slot", pa.int32()), ("whole", pa.bool_()), ("key", pa.int64())])))]))
 
 
@@ -254,12 +294,15 @@ def main_slots(outlines: pa.Array, places: pa.Array, constants: pa.Array) -> pa.
     """The slots with main text, given each slot's place in the template and the template's constant places."""
     rows = []
     for outline, own, fixed in zip(outlines.to_pylist(), places.to_pylist(), constants.to_pylist()):
-        rows.append(content_slots(outline, {i for i, place in enumerate(own) if place is not None and place in (fixed or ())}))
+        fixed = set(fixed or ())
+        rows.append(content_slots(outline, {i for i, place in enumerate(own) if place is not None and place in fixed}))
     return pa.array(rows, pa.list_(pa.int32()))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """What holds main text, for every ``host`` and ``outline`` of ``pages`` (host, html).
+    """What holds main text, for every ``host`` and ``shape`` of ``pages`` (host, html).
+
+    A shape is the hash of a page's outline, which can be long.
 
     ``slots`` are the slots with main text, ``places`` each slot's place in the
     host's template, and ``repeated`` the hashes of place and text of single
@@ -272,22 +315,23 @@ def host_templates(pages: DataFrame) -> DataFrame:
     aligned, so the alignment costs as much as the host has outlines.
     """
     profiles = written(pages.select("host", page_profile("html").alias("p")).select("host", "p.*"), "page-profiles")
-    counts = written(profiles.dropDuplicates(["host", "page"]).select("host", "outline", F.inline("slots"))
-                     .groupBy("host", "outline", "slot", "whole", "key").agg(F.count(F.lit(1)).alias("pages")), "page-slots")
-    outlines = profiles.groupBy("host", "outline").agg(F.count(F.lit(1)).alias("pages"))
+    counts = written(profiles.select("host", "page", "shape", "slots").dropDuplicates(["host", "page"])
+                     .select("host", "shape", F.inline("slots"))
+                     .groupBy("host", "shape", "slot", "whole", "key").agg(F.count(F.lit(1)).alias("pages")), "page-slots")
+    outlines = profiles.groupBy("host", "shape").agg(F.any_value("outline").alias("outline"), F.count(F.lit(1)).alias("pages"))
     templates = (outlines.groupBy("host").agg(F.max_by("outline", F.struct("pages", "outline")).alias("template")))
     aligned = written(outlines.join(templates, "host")
-                      .select("host", "outline", slots_in_template("outline", "template").alias("places")), "page-outlines")
-    texts = (counts.filter(F.col("slot") != PAGE).join(aligned, ["host", "outline"])
-             .select("host", F.get("places", F.col("slot")).alias("place"), "whole", "key", "pages")
-             .filter("place is not null").groupBy("host", "place", "whole", "key").agg(F.sum("pages").alias("pages")))
+                      .select("host", "shape", "outline", slots_in_template("outline", "template").alias("places")), "page-outlines")
+    places = aligned.select("host", "shape", F.posexplode("places").alias("slot", "place")).filter("place is not null")
+    texts = (counts.filter(F.col("slot") != PAGE).join(places, ["host", "shape", "slot"])
+             .groupBy("host", "place", "whole", "key").agg(F.sum("pages").alias("pages")))
     totals = counts.filter(F.col("slot") == PAGE).groupBy("host").agg(F.sum("pages").alias("total"))
     constants = (texts.join(totals, "host")
                  .filter((F.col("total") >= MIN_PAGES) & (F.col("pages") >= CONSTANT * F.col("total")))
                  .groupBy("host").agg(F.collect_set(F.when(F.col("whole"), F.col("place"))).alias("constants"),
                                       F.collect_set(F.when(~F.col("whole"), F.xxhash64("place", "key"))).alias("repeated")))
     return written(aligned.join(constants, "host", "left")
-                   .select("host", "outline", "places", F.coalesce("repeated", F.array().cast("array<bigint>")).alias("repeated"),
+                   .select("host", "shape", "places", F.coalesce("repeated", F.array().cast("array<bigint>")).alias("repeated"),
                            main_slots("outline", "places", "constants").alias("slots")), "page-templates")
 
 
@@ -295,13 +339,13 @@ BLOCK = StructType([StructField("slot", IntegerType()), StructField("text", Stri
                     StructField("links", BooleanType()), StructField("key", LongType())])
 
 
-@F.arrow_udf(StructType([StructField("outline", StringType()), StructField("blocks", ArrayType(BLOCK))]))
+@F.arrow_udf(StructType([StructField("shape", LongType()), StructField("blocks", ArrayType(BLOCK))]))
 def parsed(pages: pa.Array) -> pa.Array:
     found = [parse_page(p.as_py() or "") for p in pages]
     kind = pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.string()), ("links", pa.bool_()), ("key", pa.int64())]))
     return pa.StructArray.from_arrays(
-        [pa.array([outline for outline, _ in found], pa.string()),
-         pa.array([[{"slot": s, "text": t, "links": x, "key": _key(t)} for s, t, x in b] for _, b in found], kind)], ["outline", "blocks"])
+        [pa.array([_key(outline) for outline, _ in found], pa.int64()),
+         pa.array([[{"slot": s, "text": t, "links": x, "key": _key(t)} for s, t, x in b] for _, b in found], kind)], ["shape", "blocks"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -321,7 +365,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     chosen = F.filter("blocks", lambda b: F.array_contains("slots", b.slot) & ~b.links & ~F.coalesce(
         F.array_contains("repeated", F.xxhash64(F.get("places", b.slot), b.key)), F.lit(False)))
     return (pages.select("page_id", "url", "host", parsed("html").alias("p")).select("page_id", "url", "host", "p.*")
-            .join(templates, ["host", "outline"], "left")
+            .join(templates, ["host", "shape"], "left")
             .select("page_id", "url",
                     F.coalesce(F.array_join(F.transform(chosen, lambda b: b.text), "\n"), F.lit("")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))
