@@ -3,10 +3,11 @@
 Corrections may arrive in any order.  A streaming aggregation keeps, per
 entry, the usable correction with the greatest (corrected_at,
 correction_id) -- a max over a struct, so a correction arriving after a
-later one never overrides it.  Each micro-batch's changed entries are
-written to a changelog of latest corrections.  The current entry table applies
-the latest correction of every entry at read time, so a correction whose entry
-has not arrived yet simply waits and takes effect once the entry is there.
+later one never overrides it.  Each micro-batch merges its corrections with
+their entries and writes the corrected entries to a changelog, as whole rows.
+The current entry table is those rows and the entries that were never
+corrected.  A correction whose entry has not arrived yet is written as waiting
+and takes effect once the entry is there.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from shiftpay.operators import corrections as K
 from shiftpay.storage import join_path
 from shiftpay.streaming import changelog as CL
 
-LATEST_COLUMNS = ["entry_id", "applied_correction_id", "applied_op", "new_start", "new_end"]
+CORRECTED_COLUMNS = [*K.ENTRY_COLUMNS, "applied_correction_id", "applied_op", "waiting"]
 
 
 def usable_shape(corrections: DataFrame) -> DataFrame:
@@ -30,13 +31,16 @@ def usable_shape(corrections: DataFrame) -> DataFrame:
             .filter((F.col("op_name") == "void") | (F.col("new_start").isNotNull() & F.col("new_end").isNotNull())))
 
 
-def run_corrections_stream(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
-    """Keep the latest correction of every entry in a changelog under ``output_dir``."""
+def run_corrections_stream(stream: DataFrame, entries: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
+    """Merge the stream's corrections into ``entries``; the corrected rows go to a changelog under ``output_dir``."""
+    known = K.unique_entries(entries).drop("start_time", "end_time")
+
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        CL.write_batch(changed.select("entry_id", F.col("c.correction_id").alias("applied_correction_id"),
-                                      F.col("c.op_name").alias("applied_op"), F.col("c.new_start").alias("new_start"),
-                                      F.col("c.new_end").alias("new_end")),
-                       join_path(output_dir, "latest"), batch_id)
+        latest = changed.select("entry_id", F.col("c.new_start").alias("start_time"), F.col("c.new_end").alias("end_time"),
+                                F.col("c.correction_id").alias("applied_correction_id"), F.col("c.op_name").alias("applied_op"))
+        merged = latest.join(known.withColumn("waiting", F.lit(False)), "entry_id", "left")
+        CL.write_batch(merged.withColumn("waiting", F.coalesce("waiting", F.lit(True))).select(*CORRECTED_COLUMNS),
+                       join_path(output_dir, "corrected"), batch_id)
 
     latest = (usable_shape(stream).groupBy("entry_id")
               .agg(F.max(F.struct("corrected_at", "correction_id", "op_name", "new_start", "new_end")).alias("c")))
@@ -47,9 +51,18 @@ def run_corrections_stream(stream: DataFrame, output_dir: str, checkpoint_dir: s
 
 
 def maintained_entries(spark: SparkSession, entries: DataFrame, output_dir: str) -> DataFrame:
-    """The entry table with every correction received so far applied."""
-    latest = CL.latest(spark, join_path(output_dir, "latest"), ["entry_id"], LATEST_COLUMNS)
-    if latest is None:
-        latest = spark.createDataFrame([], "entry_id bigint, applied_correction_id bigint, applied_op string, "
-                                           "new_start string, new_end string")
-    return K.apply_corrections(entries, latest)
+    """The entry table with every correction received so far applied.
+
+    ``entries`` may have grown since the corrections were merged.
+    """
+    corrected = CL.latest(spark, join_path(output_dir, "corrected"), ["entry_id"], CORRECTED_COLUMNS)
+    if corrected is None:
+        corrected = (K.unique_entries(entries).limit(0)
+                     .select("*", F.lit(None).cast("bigint").alias("applied_correction_id"),
+                             F.lit("").alias("applied_op"), F.lit(True).alias("waiting")))
+    merged = corrected.filter(~F.col("waiting"))
+    waiting = corrected.filter("waiting").select("entry_id", "applied_correction_id", "applied_op",
+                                                 F.col("start_time").alias("new_start"), F.col("end_time").alias("new_end"))
+    others = entries.join(merged.select("entry_id"), "entry_id", "left_anti")
+    return K.apply_corrections(others, waiting).unionByName(
+        merged.filter(F.col("applied_op") == "replace").drop("applied_op", "waiting"))

@@ -61,13 +61,15 @@ def test_corrections_apply_latest_whatever_the_arrival_order(spark, scratch_dir)
     later, earlier = T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=1)
     _land(spark, landing, "000001", [(11, 1, "replace", "8:00", "12:00", None, later),
                                      (12, 7, "void", None, None, None, later)], CORRECTION_SCHEMA)
-    SC.run_corrections_stream(S.correction_stream(spark, os.path.join(landing, "*")), out, ck)
+    SC.run_corrections_stream(S.correction_stream(spark, os.path.join(landing, "*")), entries, out, ck)
     _land(spark, landing, "000002", [(10, 1, "replace", "7:00", "9:00", None, earlier),
                                      (13, 2, "VOID ", None, None, None, earlier)], CORRECTION_SCHEMA)
-    SC.run_corrections_stream(S.correction_stream(spark, os.path.join(landing, "*")), out, ck)
+    SC.run_corrections_stream(S.correction_stream(spark, os.path.join(landing, "*")), entries, out, ck)
     got = {r.entry_id: (r.start_time, r.applied_correction_id)
            for r in SC.maintained_entries(spark, entries, out).collect()}
     assert got == {1: ("8:00", 11), 3: ("9:00", None), 9: ("9:00", None)}
+    stored = spark.read.parquet(os.path.join(out, "corrected")).filter("entry_id = 1").orderBy("batch").collect()[-1]
+    assert (stored.person_name, stored.start_time, stored.end_time) == ("Ann", "8:00", "12:00")
     grown = entries.unionByName(spark.createDataFrame([_entry(7, "Cy", "1.3.2024", "9:00", "10:00", 2)],
                                                       ENTRY_SCHEMA))
     assert 7 not in {r.entry_id for r in SC.maintained_entries(spark, grown, out).collect()}
