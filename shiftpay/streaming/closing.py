@@ -20,7 +20,7 @@ from shiftpay.operators.periods import period_closes
 from shiftpay.plans import periods as PL
 from shiftpay.storage import join_path, path_exists
 from shiftpay.streaming import changelog as CL
-from shiftpay.streaming.payroll import valid_entries
+from shiftpay.streaming.payroll import run_batches, unseen
 
 ENTRY_COLUMNS = ["entry_id", *P.PERSON_DAY, "start_min", "end_min", "period_id", "closes_at", "sent_at", "arrived_at"]
 PAYROLL = ("period_id bigint, person_id string, person_name string, days bigint, salary decimal(38,2), "
@@ -41,45 +41,49 @@ def _closed(spark: SparkSession, output_dir: str, besides: int | None = None) ->
     return [r.period_id for r in log.filter(~F.col(CL.BATCH).eqNullSafe(besides)).select("period_id").distinct().collect()]
 
 
-def _stored(spark: SparkSession, output_dir: str) -> DataFrame:
-    return CL.latest(spark, join_path(output_dir, "on_time"), ["entry_id"], ENTRY_COLUMNS)
+def _on_time(entries: DataFrame) -> DataFrame:
+    return entries.filter(F.col("sent_at") <= F.col("closes_at"))
 
 
-def run_closing(spark: SparkSession, entries: DataFrame, periods: DataFrame, payroll: Callable[[DataFrame], DataFrame],
-                output_dir: str, checkpoint_dir: str, end_of_stream: bool = True) -> None:
-    """Close periods from a stream of valid ``entries`` with ``sent_at`` and ``arrived_at``.
+def run_closing(spark: SparkSession, stream: DataFrame, periods: DataFrame, payroll: Callable[[DataFrame], DataFrame],
+                output_dir: str, checkpoint_dir: str, end_of_stream: bool = True,
+                entries_of: Callable[[DataFrame, str, int], DataFrame] | None = None) -> None:
+    """Close periods from a stream of valid entries with ``sent_at`` and ``arrived_at``.
 
     ``payroll`` turns entries into the rows to issue, one for each period and person.
+    ``entries_of`` makes the entries from a micro-batch of ``stream``, leaving out those
+    stored before; without it the stream has them, and one that comes again replaces itself.
     With ``end_of_stream``, periods still open when the available data is used up get
     their payroll as well; it counts until they close.
     """
-    store, late = join_path(output_dir, "on_time"), join_path(output_dir, "late")
-    clock, log = join_path(output_dir, "clock"), join_path(output_dir, "closed")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        in_time = F.col("sent_at") <= F.col("closes_at")
-        CL.write_batch(batch.filter(in_time), store, batch_id)
-        CL.write_batch(batch.filter(~in_time), late, batch_id)
+    store, clock, log = (join_path(output_dir, name) for name in ("entries", "clock", "closed"))
+    closes = period_closes(periods).withColumnRenamed("day", "work_date")
+
+    def stored() -> DataFrame:
+        if entries_of:
+            return CL.read_changes(spark, store).select(*ENTRY_COLUMNS)
+        return CL.latest(spark, store, ["entry_id"], ENTRY_COLUMNS)
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        entries = entries_of(rows, store, batch_id) if entries_of else rows
+        entries = entries.join(closes, "work_date").select(*ENTRY_COLUMNS)
+        CL.write_batch(entries, store, batch_id)
+        batch = CL.read_batch(spark, store, batch_id, entries.schema)
         CL.write_batch(batch.agg(F.max("arrived_at").alias("seen")), clock, batch_id)
         seen = CL.read_changes(spark, clock).agg(F.max("seen")).first()[0]
         closed = _closed(spark, output_dir, besides=batch_id)
         due = [r.period_id for r in periods.filter(F.col("closes_at") < F.lit(seen)).select("period_id").collect()
                if r.period_id not in closed]
-        changed = batch.filter(in_time & F.col("period_id").isin(closed)).select(*PL.PERIOD_PERSON).distinct()
-        stored = _stored(spark, output_dir)
-        issue = (stored.filter(F.col("period_id").isin(due))
-                 .unionByName(stored.join(changed, PL.PERIOD_PERSON, "left_semi")))
+        changed = _on_time(batch).filter(F.col("period_id").isin(closed)).select(*PL.PERIOD_PERSON).distinct()
+        on_time = _on_time(stored())
+        issue = (on_time.filter(F.col("period_id").isin(due))
+                 .unionByName(on_time.filter(F.col("period_id").isin(closed)).join(changed, PL.PERIOD_PERSON, "left_semi")))
         CL.write_batch(payroll(issue), join_path(output_dir, "issued"), batch_id)
         CL.write_batch(spark.createDataFrame([(p,) for p in due], "period_id bigint"), log, batch_id)
-        batch.unpersist()
 
-    closes = period_closes(periods).withColumnRenamed("day", "work_date")
-    query = (entries.join(closes, "work_date").select(*ENTRY_COLUMNS).writeStream.outputMode("update").foreachBatch(on_batch)
-             .option("checkpointLocation", join_path(checkpoint_dir, "close")).trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_batches(stream, on_batch, join_path(checkpoint_dir, "close"), "append" if entries_of else "update")
     if end_of_stream and path_exists(spark, store):
-        still_open = _stored(spark, output_dir).filter(~F.col("period_id").isin(_closed(spark, output_dir)))
+        still_open = _on_time(stored()).filter(~F.col("period_id").isin(_closed(spark, output_dir)))
         payroll(still_open).write.mode("overwrite").parquet(join_path(output_dir, "open"))
 
 
@@ -101,10 +105,12 @@ def _issued(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
 def run_period_close_stream(spark: SparkSession, stream: DataFrame, periods: DataFrame,
                             output_dir: str, checkpoint_dir: str, end_of_stream: bool = True) -> None:
     """Issue each period's payroll at its cut-off, and keep entries submitted later for adjustments."""
-    entries = (valid_entries(stream, ["submitted_at"])
-               .withColumns({"sent_at": F.col("submitted_at"), "arrived_at": F.col("submitted_at")}))
-    run_closing(spark, entries, periods, lambda shifts: PL.rounded_wages(PL.wages_of(shifts)), output_dir, checkpoint_dir,
-                end_of_stream)
+    def entries_of(rows: DataFrame, store: str, batch_id: int) -> DataFrame:
+        entries = unseen(spark, E.valid_shifts(rows, ["submitted_at"]), store, batch_id)
+        return entries.withColumns({"sent_at": F.col("submitted_at"), "arrived_at": F.col("submitted_at")})
+
+    run_closing(spark, stream, periods, lambda shifts: PL.rounded_wages(PL.wages_of(shifts)), output_dir, checkpoint_dir,
+                end_of_stream, entries_of)
 
 
 def closed_payroll(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -113,9 +119,8 @@ def closed_payroll(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def period_adjustments(spark: SparkSession, output_dir: str) -> DataFrame:
     """Adjustments owed for entries submitted after each cut-off: final pay minus closed pay, on whole days."""
-    on_time = _stored(spark, output_dir)
-    late = CL.read_changes(spark, join_path(output_dir, "late")).select(*ENTRY_COLUMNS)
-    return PL.adjustments_of(on_time.unionByName(late), on_time, late)
+    entries = CL.read_changes(spark, join_path(output_dir, "entries")).select(*ENTRY_COLUMNS)
+    return PL.adjustments_of(entries, _on_time(entries), entries.filter(F.col("sent_at") > F.col("closes_at")))
 
 
 # Closing from the feed of phone messages, which may arrive long after they were sent.

@@ -1,8 +1,10 @@
 """Streaming sources: folders where new Parquet files of input rows land.
 
-Files are taken oldest first, ``files_per_trigger`` per micro-batch, and
-Spark's checkpoint records which files each micro-batch read, so a restarted
-query resumes with the first file it has not committed.
+A micro-batch takes every file that has landed since the one before, so what a
+delivery costs does not depend on how many files it comes in.  With
+``files_per_trigger`` files are taken oldest first, so many at a time.  Spark's
+checkpoint records which files each micro-batch read, so a restarted query
+resumes with the first file it has not committed.
 """
 
 from __future__ import annotations
@@ -20,25 +22,25 @@ MESSAGE_SCHEMA = ("message_id bigint, kind string, entry_id bigint, person_name
                   "work_date string, start_time string, end_time string, sent_at timestamp_ntz, arrived_at timestamp_ntz")
 
 
-def landing_stream(spark: SparkSession, landing_glob: str, schema: str, files_per_trigger: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_glob: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows in Parquet files arriving under ``landing_glob``."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("latestFirst", "false")
-            .parquet(landing_glob))
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_glob)
 
 
-def entry_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int = 1) -> DataFrame:
+def entry_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int | None = None) -> DataFrame:
     return landing_stream(spark, landing_glob, ENTRY_SCHEMA, files_per_trigger)
 
 
-def line_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int | None = None) -> DataFrame:
     return landing_stream(spark, landing_glob, LINE_SCHEMA, files_per_trigger)
 
 
-def correction_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int = 1) -> DataFrame:
+def correction_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int | None = None) -> DataFrame:
     return landing_stream(spark, landing_glob, CORRECTION_SCHEMA, files_per_trigger)
 
 
-def message_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int = 1) -> DataFrame:
+def message_stream(spark: SparkSession, landing_glob: str, files_per_trigger: int | None = None) -> DataFrame:
     return landing_stream(spark, landing_glob, MESSAGE_SCHEMA, files_per_trigger)

@@ -154,3 +154,25 @@ def test_corrections_wait_for_their_entry(spark, scratch_dir):
         assert {(r.message_id, r.reason) for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()} == {
             (4, "unknown_op"), (5, "missing_time")}
         assert [tuple(r) for r in SM.invalid_entries(spark, out).collect()] == [(12, "bad_end")]
+
+
+def test_a_delivery_in_several_files_is_one_micro_batch(spark, scratch_dir):
+    from shiftpay.streaming import postings as SJ
+    landing, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
+    for name, rows in (("000001", FIRST[:2]), ("000002", FIRST[1:])):  # entry 2 is in both files
+        _land(spark, landing, name, rows)
+    SJ.run_postings_stream(spark, S.entry_stream(spark, os.path.join(landing, "*")), out, ck)
+    assert sorted((r.person_name, r.regular_change + r.evening_change + r.overtime_change) for r in SJ.pay_journal(spark, out).collect()) == [
+        ("Ann", Decimal("50.625")), ("Bob", Decimal("30"))]
+    assert len(os.listdir(os.path.join(out, "journal"))) == 1
+
+
+def test_a_late_entry_is_alerted_once(spark, scratch_dir):
+    from builders import periods
+    landing, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
+    late = _entry(6, "Cy", "1.3.2024", "9:00", "17:00", 1, dt.datetime(2024, 4, 20, 9, 0))
+    for name in ("000001", "000002"):
+        _land(spark, landing, name, [*FIRST, late])
+        SP.run_late_alert_stream(spark, S.entry_stream(spark, os.path.join(landing, "*")), periods(spark, [(2024, 3)]), out, ck)
+    assert [r.entry_id for r in SP.late_alerts(spark, out).collect()] == [6]
+    assert not os.path.exists(os.path.join(ck, "alerts", "state"))  # what was alerted lies in the table alone
