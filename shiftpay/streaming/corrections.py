@@ -33,9 +33,13 @@ def usable_shape(corrections: DataFrame) -> DataFrame:
 
 def run_corrections_stream(stream: DataFrame, entries: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
     """Merge the stream's corrections into ``entries``; the corrected rows go to a changelog under ``output_dir``."""
-    known = K.unique_entries(entries).drop("start_time", "end_time")
+    spark, latest_table = entries.sparkSession, join_path(output_dir, "latest")
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
+        CL.write_batch(changed, latest_table, batch_id)
+        changed = CL.read_batch(spark, latest_table, batch_id, changed.schema)
+        # Only the entries to be corrected are compared with their copies.
+        known = K.unique_entries(entries.join(changed, "entry_id", "left_semi")).drop("start_time", "end_time")
         latest = changed.select("entry_id", F.col("c.new_start").alias("start_time"), F.col("c.new_end").alias("end_time"),
                                 F.col("c.correction_id").alias("applied_correction_id"), F.col("c.op_name").alias("applied_op"))
         merged = latest.join(known.withColumn("waiting", F.lit(False)), "entry_id", "left")
