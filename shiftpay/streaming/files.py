@@ -24,7 +24,7 @@ def run_csv_ingest_stream(spark: SparkSession, stream: DataFrame, output_dir: st
     files_t = join_path(output_dir, "files")
 
     def on_batch(arrived: DataFrame, batch_id: int) -> None:
-        lines = arrived.persist()
+        lines = arrived
         seen = CL.read_changes(spark, files_t)
         if seen is not None:
             earlier = seen.filter(F.col(CL.BATCH) != batch_id).select("file_name")
@@ -33,7 +33,6 @@ def run_csv_ingest_stream(spark: SparkSession, stream: DataFrame, output_dir: st
         CL.write_batch(C.timesheet_rows(classified), rows_t, batch_id)
         CL.write_batch(C.quarantined_lines(classified), quarantine_t, batch_id)
         CL.write_batch(lines.select("file_name").distinct(), files_t, batch_id)
-        arrived.unpersist()
 
     query = (stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", join_path(checkpoint_dir, "files"))
