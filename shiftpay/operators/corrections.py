@@ -61,7 +61,12 @@ def latest_corrections(checked: DataFrame) -> DataFrame:
 
 def apply_corrections(entries: DataFrame, latest: DataFrame) -> DataFrame:
     """Entries with their latest correction applied: voided entries drop out."""
-    merged = unique_entries(entries).join(latest, "entry_id", how="left")
+    return corrected_rows(unique_entries(entries), latest)
+
+
+def corrected_rows(entries: DataFrame, latest: DataFrame) -> DataFrame:
+    """Like ``apply_corrections``, with every copy of an entry, for steps that collapse copies themselves."""
+    merged = entries.select(*ENTRY_COLUMNS).join(latest, "entry_id", how="left")
     replaced = F.col("applied_op") == "replace"
     return (merged.filter(F.col("applied_op").isNull() | (F.col("applied_op") != "void"))
             .select("entry_id", "person_name", "person_id", "work_date",

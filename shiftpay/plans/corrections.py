@@ -16,8 +16,8 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def corrected_entries(entries: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Entries after applying the latest usable correction of each."""
-    return K.apply_corrections(entries, K.latest_corrections(K.checked_corrections(corrections, entries)))
+    """Entries after applying the latest usable correction of each; copies stay."""
+    return K.corrected_rows(entries, K.latest_corrections(K.checked_corrections(corrections, entries)))
 
 
 def run_apply_corrections(spark: SparkSession, entries: DataFrame, corrections: DataFrame,
