@@ -54,6 +54,9 @@ def _dedup_then_keep(parsed: DataFrame, columns: list, keep_valid: bool) -> Data
     once, before the map-side combine, instead of again in a filter that
     Catalyst would push down to the scan.
     """
+    if not keep_valid:
+        # Invalid entries are few: only they are compared with their copies.
+        parsed = parsed.filter(F.col("code") > 0)
     projected = parsed.select(*columns, "code")
     names = [c for c in projected.columns if c != "code"]
     kept = projected.groupBy(*names).agg(F.max("code").alias("code"))

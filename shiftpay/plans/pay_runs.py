@@ -110,7 +110,7 @@ def run_pay_office(spark: SparkSession, entries: DataFrame, corrections: DataFra
     """
     calendar = PayCalendar(periods)
     checked = K.checked_corrections(corrections, entries)
-    mended = K.apply_corrections(entries, K.latest_corrections(checked))
+    mended = K.corrected_rows(entries, K.latest_corrections(checked))
     write_quarantine(E.rejected_entries(mended), join_path(output_dir, "quarantine", "entries"))
     write_quarantine(K.orphan_corrections(checked), join_path(output_dir, "quarantine", "corrections"))
     path = join_path(output_dir, "payments")
