@@ -166,17 +166,34 @@ def work_streaks(daily: DataFrame) -> DataFrame:
 def hourly_staffing(shifts: DataFrame) -> DataFrame:
     """Shifts on duty, distinct persons and worked minutes in each wall-clock hour.
 
-    Each shift is expanded to the hours it touches (at most 25), so the work
-    per shift is bounded and the hour totals are a plain aggregation.
+    A shift is not spread over its hours: it adds itself at its first hour and takes
+    itself away after its last, and running sums over the hours give the counts.  For
+    persons, ranges of hours that overlap are first joined.  Shifts are summed per hour
+    before the sums run, so the windows hold one row per hour, or one per different
+    range of hours of a person, which the calendar bounds.
     """
-    first = F.floor(F.col("start_abs") / 60) * 60
-    last = F.floor((F.col("end_abs") - 1) / 60) * 60
-    hours = shifts.select(*PERSON, "start_abs", "end_abs",
-                          F.explode(F.sequence(first.cast("bigint"), last.cast("bigint"),
-                                               F.lit(60).cast("bigint"))).alias("hour"))
-    worked = F.least(F.col("end_abs"), F.col("hour") + 60) - F.greatest(F.col("start_abs"), F.col("hour"))
-    return (hours.groupBy("hour")
-            .agg(F.count(F.lit(1)).alias("on_duty"),
-                 F.count_distinct("person_id", "person_name").alias("persons"),
-                 F.sum(worked).cast("bigint").alias("worked_minutes"))
-            .select(minutes_to_ts(F.col("hour")).alias("hour_start"), "on_duty", "persons", "worked_minutes"))
+    start, end = F.floor(F.col("start_abs") / 60).cast("bigint"), F.floor((F.col("end_abs") - 1) / 60).cast("bigint") + 1
+    # Several shifts of a person over the same hours are one range of hours.
+    ranges = (shifts.withColumns({"first": start, "after": end}).groupBy(*PERSON, "first", "after")
+              .agg(F.count(F.lit(1)).alias("shifts"), F.sum(F.col("start_abs") - F.col("first") * 60).alias("before_start"),
+                   F.sum(F.col("after") * 60 - F.col("end_abs")).alias("past_end")))
+    earlier = Window.partitionBy(*PERSON).orderBy("first", "after").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.greatest(F.col("first"), F.coalesce(F.max("after").over(earlier), F.col("first")))
+    new = ranges.withColumn("unseen", F.least(reached, F.col("after")))
+
+    def event(hour: str, on_duty, persons, idle):
+        return F.struct(F.col(hour).alias("hour"), on_duty.alias("on_duty"), persons.alias("persons"), idle.alias("idle"))
+
+    none, one, count = F.lit(0).cast("bigint"), (F.col("unseen") < F.col("after")).cast("bigint"), F.col("shifts")
+    events = (new.withColumn("last", F.col("after") - 1)
+              .select(F.inline(F.array(event("first", count, none, F.col("before_start")), event("last", none, none, F.col("past_end")),
+                                       event("unseen", none, one, none), event("after", -count, -one, none))))
+              .groupBy("hour").agg(*[F.sum(c).alias(c) for c in ("on_duty", "persons", "idle")]))
+    by_hour = Window.orderBy("hour")
+    runs = events.select("hour", "idle", F.lead("hour").over(by_hour).alias("next"),
+                         *[F.sum(c).over(by_hour).alias(c) for c in ("on_duty", "persons")]).filter("on_duty > 0")
+    hours = runs.select("on_duty", "persons", "idle", F.col("hour").alias("start"),
+                        F.explode(F.sequence(F.col("hour"), F.col("next") - 1)).alias("hour"))
+    idle = F.when(F.col("hour") == F.col("start"), F.col("idle")).otherwise(none)
+    return hours.select(minutes_to_ts(F.col("hour") * 60).alias("hour_start"), "on_duty", "persons",
+                        (F.col("on_duty") * 60 - idle).alias("worked_minutes"))

@@ -88,3 +88,10 @@ def test_name_conflicts_list_exact_spellings(spark):
             ("Bob", "2", "x", "y", "z"), ("", "1", "x", "y", "z")]
     got = [(r.person_id, r.name_count, r.names, r.entries) for r in Q.name_conflicts(entries(spark, rows)).collect()]
     assert got == [("1", 2, ["ANN", "Ann"], 3)]
+
+
+def test_staffing_counts_a_person_once_an_hour(spark):
+    minutes = [("1", "Ann", 30, 200), ("1", "Ann", 100, 130), ("1", "Ann", 185, 300), ("2", "Bob", 170, 190), ("2", "Bob", 420, 430)]
+    shifts = spark.createDataFrame(minutes, "person_id string, person_name string, start_abs bigint, end_abs bigint")
+    got = {r.hour_start.hour: (r.on_duty, r.persons, r.worked_minutes) for r in Q.hourly_staffing(shifts).collect()}
+    assert got == {0: (1, 1, 30), 1: (2, 1, 80), 2: (3, 2, 80), 3: (3, 2, 85), 4: (1, 1, 60), 7: (1, 1, 10)}
