@@ -98,12 +98,13 @@ def merge_batches(spark: SparkSession, entries: DataFrame, periods: DataFrame, t
         step_name = f"step={start:020d}"
         batches = pending_batches(spark, entries, target_dir).filter(F.col("batch_id") < start + batches_per_step)
         rows = entries.join(batches, "batch_id", "left_semi").select(*entries.columns)
-        new = clean_shifts(rows, periods)
+        fresh = rows
         if path_exists(spark, table):
             present = (spark.read.schema("entry_id bigint, step bigint").option("basePath", table).parquet(table)
                        .filter(F.col("step") != F.lit(start)).select("entry_id"))
-            new = new.join(present, "entry_id", "left_anti")
-        new.write.mode("overwrite").partitionBy("period_id").parquet(join_path(table, step_name))
+            # Before copies are collapsed, so that both steps use the same shuffle.
+            fresh = rows.join(present, "entry_id", "left_anti")
+        clean_shifts(fresh, periods).write.mode("overwrite").partitionBy("period_id").parquet(join_path(table, step_name))
         quarantine_rows(rows).write.mode("overwrite").parquet(join_path(target_dir, "quarantine", step_name))
         batches.write.mode("overwrite").parquet(join_path(target_dir, "commits", step_name))
         steps += 1
