@@ -1,9 +1,11 @@
 """The monthly payroll kept current from one feed of shift entries and corrections.
 
-Streaming state holds, for each entry, its first message and its latest correction, in
-whatever order they arrive; a correction waits there until its entry comes.  Each
+Each micro-batch stores, for each entry, its first message and its latest correction.
+The first and the latest of all micro-batches together are the entry's state, in whatever
+order the messages arrive; a correction waits there until its entry comes.  Each
 micro-batch compares the entries it touched with what they counted for before, and
-adds only the difference to the hours of their person-days.
+adds only the difference to the hours of their person-days.  All this lies in files, not
+in memory, so it can grow with the stream.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from shiftpay.operators.periods import with_period
 from shiftpay.plans import periods as PL
 from shiftpay.storage import join_path
 from shiftpay.streaming import changelog as CL
+from shiftpay.streaming.payroll import run_batches
 
 BANDS = ["day_qh", "before_qh", "after_qh"]
 DAY = ["period_id", *P.PERSON_DAY]
@@ -71,10 +74,17 @@ def run_corrected_payroll_stream(spark: SparkSession, messages: DataFrame, perio
 
     The result depends only on the messages received, not on how the stream is cut.
     """
-    entries_table, hours_table = join_path(output_dir, "entries"), join_path(output_dir, "hours")
-
-    def on_batch(touched: DataFrame, batch_id: int) -> None:
-        now = counted_entries(touched, periods)
+    states_table, entries_table, hours_table, quarantine = (
+        join_path(output_dir, name) for name in ("states", "entries", "hours", "quarantine"))
+
+    def on_batch(messages: DataFrame, batch_id: int) -> None:
+        faulty = messages.withColumn("reason", message_fault()).filter(F.col("reason").isNotNull())
+        CL.write_batch(faulty, quarantine, batch_id)
+        CL.write_batch(entry_states(messages), states_table, batch_id)
+        states = CL.read_changes(spark, states_table).filter(F.col(CL.BATCH) <= batch_id)
+        touched = states.join(states.filter(F.col(CL.BATCH) == batch_id).select("entry_id"), "entry_id", "left_semi")
+        now = counted_entries(touched.groupBy("entry_id").agg(
+            F.min("entry").alias("entry"), F.max("correction").alias("correction")), periods)
         CL.write_batch(now, entries_table, batch_id)
         now = CL.read_batch(spark, entries_table, batch_id, now.schema)
         before = CL.latest(spark, entries_table, ["entry_id"], COUNTED, only=now.select("entry_id"), before=batch_id)
@@ -94,14 +104,7 @@ def run_corrected_payroll_stream(spark: SparkSession, messages: DataFrame, perio
         CL.write_batch(people.join(wages, PL.PERIOD_PERSON, "left").select(*PAYROLL_COLUMNS),
                        join_path(output_dir, "payroll"), batch_id)
 
-    def start(writer, name: str):
-        return (writer.option("checkpointLocation", join_path(checkpoint_dir, name)).trigger(availableNow=True).start())
-
-    faulty = messages.withColumn("reason", message_fault()).filter(F.col("reason").isNotNull())
-    quarantine = start(faulty.writeStream.format("parquet").option("path", join_path(output_dir, "quarantine")), "quarantine")
-    main = start(entry_states(messages).writeStream.outputMode("update").foreachBatch(on_batch), "payroll")
-    main.awaitTermination()
-    quarantine.awaitTermination()
+    run_batches(messages, on_batch, join_path(checkpoint_dir, "payroll"))
 
 
 def corrected_payroll(spark: SparkSession, output_dir: str) -> DataFrame:
