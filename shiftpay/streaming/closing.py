@@ -20,9 +20,10 @@ from shiftpay.operators.periods import period_closes
 from shiftpay.plans import periods as PL
 from shiftpay.storage import join_path, path_exists
 from shiftpay.streaming import changelog as CL
-from shiftpay.streaming.payroll import run_batches, unseen
+from shiftpay.streaming.payroll import run_batches, submission_span, unseen
 
-ENTRY_COLUMNS = ["entry_id", *P.PERSON_DAY, "start_min", "end_min", "period_id", "closes_at", "sent_at", "arrived_at"]
+SHIFT_COLUMNS = [*P.PERSON_DAY, "start_min", "end_min", "period_id", "closes_at", "sent_at"]
+ENTRY_COLUMNS = ["entry_id", *SHIFT_COLUMNS, "arrived_at"]
 PAYROLL = ("period_id bigint, person_id string, person_name string, days bigint, salary decimal(38,2), "
            "evening_part decimal(38,2), overtime_part decimal(38,2)")
 REVISIONS = ("period_id bigint, person_id string, person_name string, salary_issued decimal(38,2), "
@@ -38,7 +39,8 @@ def _closed(spark: SparkSession, output_dir: str, besides: int | None = None) ->
     log = CL.read_changes(spark, join_path(output_dir, "closed"))
     if log is None:
         return []
-    return [r.period_id for r in log.filter(~F.col(CL.BATCH).eqNullSafe(besides)).select("period_id").distinct().collect()]
+    earlier = log.filter(~F.col(CL.BATCH).eqNullSafe(besides)).select("period_id")
+    return sorted({r.period_id for r in earlier.collect()})
 
 
 def _on_time(entries: DataFrame) -> DataFrame:
@@ -46,42 +48,47 @@ def _on_time(entries: DataFrame) -> DataFrame:
 
 
 def run_closing(spark: SparkSession, stream: DataFrame, periods: DataFrame, payroll: Callable[[DataFrame], DataFrame],
-                output_dir: str, checkpoint_dir: str, end_of_stream: bool = True,
-                entries_of: Callable[[DataFrame, str, int], DataFrame] | None = None) -> None:
-    """Close periods from a stream of valid entries with ``sent_at`` and ``arrived_at``.
+                output_dir: str, checkpoint_dir: str, end_of_stream: bool,
+                entries_of: Callable[[DataFrame, str, int], DataFrame], resent: bool = False) -> None:
+    """Close periods from a stream of entries with ``sent_at`` and ``arrived_at``.
 
     ``payroll`` turns entries into the rows to issue, one for each period and person.
     ``entries_of`` makes the entries from a micro-batch of ``stream``, leaving out those
-    stored before; without it the stream has them, and one that comes again replaces itself.
+    stored before.  With ``resent``, it may return them again, perhaps with other times
+    and a ``message_id``; then all are stored, and the first to arrive counts.
     With ``end_of_stream``, periods still open when the available data is used up get
     their payroll as well; it counts until they close.
     """
-    store, clock, log = (join_path(output_dir, name) for name in ("entries", "clock", "closed"))
+    store, log = (join_path(output_dir, name) for name in ("entries", "closed"))
     closes = period_closes(periods).withColumnRenamed("day", "work_date")
+    columns = [*ENTRY_COLUMNS, "message_id"] if resent else ENTRY_COLUMNS
 
     def stored() -> DataFrame:
-        if entries_of:
-            return CL.read_changes(spark, store).select(*ENTRY_COLUMNS)
-        return CL.latest(spark, store, ["entry_id"], ENTRY_COLUMNS)
+        entries = CL.read_changes(spark, store)
+        if not resent:
+            return entries.select(*ENTRY_COLUMNS)
+        first = entries.groupBy("entry_id").agg(F.min(F.struct("arrived_at", "message_id", *SHIFT_COLUMNS)).alias("first"))
+        return first.select("entry_id", "first.*").select(*ENTRY_COLUMNS)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        entries = entries_of(rows, store, batch_id) if entries_of else rows
-        entries = entries.join(closes, "work_date").select(*ENTRY_COLUMNS)
+        # An entry of no period is kept only where it may hide another that arrives later.
+        entries = entries_of(rows, store, batch_id).join(closes, "work_date", "left" if resent else "inner").select(*columns)
         CL.write_batch(entries, store, batch_id)
         batch = CL.read_batch(spark, store, batch_id, entries.schema)
-        CL.write_batch(batch.agg(F.max("arrived_at").alias("seen")), clock, batch_id)
-        seen = CL.read_changes(spark, clock).agg(F.max("seen")).first()[0]
+        seen = batch.agg(F.max("arrived_at").alias("seen"))
         closed = _closed(spark, output_dir, besides=batch_id)
-        due = [r.period_id for r in periods.filter(F.col("closes_at") < F.lit(seen)).select("period_id").collect()
-               if r.period_id not in closed]
-        changed = _on_time(batch).filter(F.col("period_id").isin(closed)).select(*PL.PERIOD_PERSON).distinct()
+        passed = periods.join(seen, F.col("closes_at") < F.col("seen")).select("period_id")
+        due = sorted({r.period_id for r in passed.collect()} - set(closed))
         on_time = _on_time(stored())
-        issue = (on_time.filter(F.col("period_id").isin(due))
-                 .unionByName(on_time.filter(F.col("period_id").isin(closed)).join(changed, PL.PERIOD_PERSON, "left_semi")))
+        issue = on_time.filter(F.col("period_id").isin(due))
+        if closed:
+            changed = _on_time(batch).filter(F.col("period_id").isin(closed)).select(*PL.PERIOD_PERSON).distinct()
+            again = on_time.filter(F.col("period_id").isin(closed)).join(changed, PL.PERIOD_PERSON, "left_semi")
+            issue = issue.unionByName(again)
         CL.write_batch(payroll(issue), join_path(output_dir, "issued"), batch_id)
-        CL.write_batch(spark.createDataFrame([(p,) for p in due], "period_id bigint"), log, batch_id)
+        CL.write_batch(periods.filter(F.col("period_id").isin(due)).select("period_id"), log, batch_id)
 
-    run_batches(stream, on_batch, join_path(checkpoint_dir, "close"), "append" if entries_of else "update")
+    run_batches(stream, on_batch, join_path(checkpoint_dir, "close"))
     if end_of_stream and path_exists(spark, store):
         still_open = _on_time(stored()).filter(~F.col("period_id").isin(_closed(spark, output_dir)))
         payroll(still_open).write.mode("overwrite").parquet(join_path(output_dir, "open"))
@@ -106,7 +113,7 @@ def run_period_close_stream(spark: SparkSession, stream: DataFrame, periods: Dat
                             output_dir: str, checkpoint_dir: str, end_of_stream: bool = True) -> None:
     """Issue each period's payroll at its cut-off, and keep entries submitted later for adjustments."""
     def entries_of(rows: DataFrame, store: str, batch_id: int) -> DataFrame:
-        entries = unseen(spark, E.valid_shifts(rows, ["submitted_at"]), store, batch_id)
+        entries = unseen(spark, E.valid_shifts(rows, ["submitted_at"]), store, batch_id, submission_span(rows), "sent_at")
         return entries.withColumns({"sent_at": F.col("submitted_at"), "arrived_at": F.col("submitted_at")})
 
     run_closing(spark, stream, periods, lambda shifts: PL.rounded_wages(PL.wages_of(shifts)), output_dir, checkpoint_dir,
@@ -126,13 +133,14 @@ def period_adjustments(spark: SparkSession, output_dir: str) -> DataFrame:
 # Closing from the feed of phone messages, which may arrive long after they were sent.
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Valid entries of the feed, each as its first message to arrive has it."""
+    """Entries of the feed, each as its first message to arrive has it; one that isn't valid has no work date."""
     fields = F.struct("arrived_at", "message_id", "sent_at", *E.TEXT_FIELDS)
     first = (messages.filter(F.lower(F.btrim("kind")) == "entry").groupBy("entry_id").agg(F.min(fields).alias("m"))
              .select("entry_id", "m.*"))
-    return (E.parse_entries(first).filter(F.col("code") == 0)
+    return (E.parse_entries(first)
             .select("entry_id", F.col("id_text").alias("person_id"), F.col("name_text").alias("person_name"),
-                    F.col("date").alias("work_date"), "start_min", "end_min", "sent_at", "arrived_at"))
+                    F.when(F.col("code") == 0, F.col("date")).alias("work_date"), "start_min", "end_min",
+                    "sent_at", "arrived_at", "message_id"))
 
 
 def issued_and_revised(shifts: DataFrame) -> DataFrame:
@@ -147,7 +155,8 @@ def issued_and_revised(shifts: DataFrame) -> DataFrame:
 def run_feed_close_stream(spark: SparkSession, messages: DataFrame, periods: DataFrame,
                           output_dir: str, checkpoint_dir: str, end_of_stream: bool = True) -> None:
     """Issue each period's payroll at its cut-off, and revise it when an entry sent in time arrives later."""
-    run_closing(spark, first_deliveries(messages), periods, issued_and_revised, output_dir, checkpoint_dir, end_of_stream)
+    run_closing(spark, messages, periods, issued_and_revised, output_dir, checkpoint_dir, end_of_stream,
+                lambda rows, store, batch_id: first_deliveries(rows), resent=True)
 
 
 def revised_payroll(spark: SparkSession, output_dir: str) -> DataFrame:

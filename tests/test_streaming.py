@@ -154,6 +154,7 @@ def test_corrections_wait_for_their_entry(spark, scratch_dir):
         assert {(r.message_id, r.reason) for r in spark.read.parquet(os.path.join(out, "quarantine")).collect()} == {
             (4, "unknown_op"), (5, "missing_time")}
         assert [tuple(r) for r in SM.invalid_entries(spark, out).collect()] == [(12, "bad_end")]
+        assert not os.path.exists(os.path.join(ck, "payroll", "state"))  # messages wait in a table
 
 
 def test_a_delivery_in_several_files_is_one_micro_batch(spark, scratch_dir):
@@ -176,3 +177,33 @@ def test_a_late_entry_is_alerted_once(spark, scratch_dir):
         SP.run_late_alert_stream(spark, S.entry_stream(spark, os.path.join(landing, "*")), periods(spark, [(2024, 3)]), out, ck)
     assert [r.entry_id for r in SP.late_alerts(spark, out).collect()] == [6]
     assert not os.path.exists(os.path.join(ck, "alerts", "state"))  # what was alerted lies in the table alone
+
+
+def test_only_entries_submitted_at_the_same_times_are_searched_for_copies(spark, scratch_dir):
+    from shiftpay.streaming import changelog as CL
+    table, later = os.path.join(scratch_dir, "entries"), T0 + dt.timedelta(days=1)
+    old = spark.createDataFrame([_entry(1, "Ann", "1.3.2024", "9:00", "17:00", 0), _entry(2, "Bob", "1.3.2024", "9:00", "17:00", 0, later)], ENTRY_SCHEMA)
+    CL.write_batch(old, table, 0)
+    new = spark.createDataFrame([_entry(2, "Bob", "1.3.2024", "9:00", "17:00", 0, later), _entry(3, "Cy", "1.3.2024", "9:00", "17:00", 1, later)], ENTRY_SCHEMA)
+    kept = SP.unseen(spark, new, table, 1, SP.submission_span(new))
+    assert [r.entry_id for r in kept.collect()] == [3]
+    assert "GreaterThanOrEqual(submitted_at" in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_first_message_of_an_entry_counts_in_its_close(spark, scratch_dir):
+    """Made-up messages; what is known of entries lies in tables, not in streaming state."""
+    from builders import periods
+    landing, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
+
+    def message(number, entry, name, end, arrived):
+        return (number, "entry", entry, name, "1", "1.3.2024", "8:00", end, T0, arrived)
+
+    after = dt.datetime(2024, 4, 20, 9, 0)
+    for name, rows in (("000001", [message(1, 10, "Ann", "12:00", T0), message(2, 11, "Bob", "25:00", T0)]),
+                       ("000002", [message(3, 10, "Ann", "16:00", after), message(4, 11, "Bob", "12:00", after),
+                                   message(5, 12, "Cy", "12:00", after)])):
+        _land(spark, landing, name, rows, S.MESSAGE_SCHEMA)
+        SL.run_feed_close_stream(spark, S.message_stream(spark, os.path.join(landing, "*")), periods(spark, [(2024, 3)]), out, ck)
+    assert {(r.person_name, r.salary_issued, r.salary_revised, r.late_arrivals) for r in SL.revised_payroll(spark, out).collect()} == {
+        ("Ann", Decimal("15.00"), Decimal("15.00"), 0), ("Cy", Decimal("0.00"), Decimal("15.00"), 1)}
+    assert not os.path.exists(os.path.join(ck, "close", "state"))
