@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from shiftpay.storage import join_path, path_exists
 
@@ -86,6 +86,9 @@ def latest(spark: SparkSession, table: str, keys: list[str], columns: list[str],
     if only is not None:
         changes = changes.join(only, only.columns, how="left_semi")
     values = [c for c in columns if c not in keys]
+    if not any(isinstance(changes.schema[c].dataType, StringType) for c in values):
+        # Single columns of fixed width are aggregated by hashing; a struct needs a sort.
+        return changes.groupBy(*keys).agg(*[F.max_by(c, BATCH).alias(c) for c in values]).select(*columns)
     picked = (changes.groupBy(*keys)
               .agg(F.max(F.struct(F.col(BATCH), *[F.col(c) for c in values])).alias("v")))
     return picked.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*columns)
