@@ -72,7 +72,8 @@ def run_closing(spark: SparkSession, stream: DataFrame, periods: DataFrame, payr
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         # An entry of no period is kept only where it may hide another that arrives later.
-        entries = entries_of(rows, store, batch_id).join(closes, "work_date", "left" if resent else "inner").select(*columns)
+        entries = (entries_of(rows, store, batch_id)
+                   .join(F.broadcast(closes), "work_date", "left" if resent else "inner").select(*columns))
         CL.write_batch(entries, store, batch_id)
         batch = CL.read_batch(spark, store, batch_id, entries.schema)
         seen = batch.agg(F.max("arrived_at").alias("seen"))
