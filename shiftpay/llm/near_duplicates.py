@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -24,18 +24,14 @@ SAMPLES = ((20, 3, 5), (36, 1, 4))
 BAND_WORDS = 1 << 13
 # Above this many k-mers, samples are drawn one at a time to save memory.
 LONG = 1 << 16
+# Rare word pairs that alike texts must share at least, as a share of their words.
+SHARED = 0.2
+# Texts whose word pairs are counted to tell frequent pairs from rare ones, and how many frequent ones are kept.
+COUNTED_TEXTS, FREQUENT = 4000, 1 << 17
 
 
-def order_sketches(words: np.ndarray, sketches: int, picks: int, size: int) -> np.ndarray:
-    """Order MinHash samples of one text, one number each.
-
-    The n-th occurrence of a k-mer is an element of its own.  Each sample has
-    its own random order of elements; the ``picks`` least are kept in the order
-    in which they stand in the text.  Texts that share most of their k-mers in
-    the same order share samples.
-    """
-    if not len(words):
-        return np.empty(0, np.int64)
+def numbered_grams(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the k-mers of ``size`` words; the n-th occurrence of a k-mer is an element of its own."""
     grams = gram_hashes(words, size)
     order = np.argsort(grams, kind="stable")
     repeats = np.concatenate([[False], grams[order][1:] == grams[order][:-1]])
@@ -43,7 +39,21 @@ def order_sketches(words: np.ndarray, sketches: int, picks: int, size: int) -> n
         index = np.arange(len(grams))
         occurrence = np.empty(len(grams), np.uint64)
         occurrence[order] = index - np.maximum.accumulate(np.where(repeats, 0, index))
-        grams = mix(grams + occurrence * np.uint64(0xA24BAED4963EE407))
+        # First occurrences keep their hash, so that texts with and without repeats can share them.
+        grams = np.where(occurrence > 0, mix(grams + occurrence * np.uint64(0xA24BAED4963EE407)), grams)
+    return grams
+
+
+def order_sketches(words: np.ndarray, sketches: int, picks: int, size: int) -> np.ndarray:
+    """Order MinHash samples of one text, one number each.
+
+    Each sample has its own random order of k-mers; the ``picks`` least are kept
+    in the order in which they stand in the text.  Texts that share most of their k-mers in
+    the same order share samples.
+    """
+    if not len(words):
+        return np.empty(0, np.int64)
+    grams = numbered_grams(words, size)
     seeds = mix(np.arange(1, sketches + 1, dtype=np.uint64) * np.uint64(0x9FB21C651E98DF25)) | np.uint64(1)
     least = min(picks, len(grams))
     found = np.zeros(sketches, np.uint64)
@@ -171,36 +181,122 @@ def text_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([alignment_similarity(a, b) for a, b in zip(words_of_each(left), words_of_each(right))], pa.float64())
 
 
+def rare_pairs(words: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The rarest word pairs of a text, and how many of them every text alike must have among its own.
+
+    ``frequent`` are sorted pairs with their ``counts``; others are rarer.  An edit
+    changes at most two pairs of a text, an added word only one.  So a text has all
+    but two fifths of its pairs in common with a text alike, and the rarest of these
+    stand among its first, however many changed ones precede them.
+    """
+    if not len(words):
+        return np.empty(0, np.int64), 0
+    pairs = numbered_grams(words, 2).view(np.int64)
+    changed = int(2 * (1 - SIMILARITY) * len(words) + 1e-9)
+    shared = min(int(SHARED * len(words)) + 1, len(pairs) - changed)
+    rank = np.zeros(len(pairs), np.int64)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)
+        rank = np.where(frequent[at] == pairs, counts[at], 0)
+    return pairs[np.lexsort((pairs, rank))[:changed + shared]], shared
+
+
+def with_rare_pairs(texts: DataFrame) -> DataFrame:
+    """Add ``shared`` and ``pairs``, the ``rare_pairs`` of column ``text``.
+
+    Frequent pairs are counted in about ``COUNTED_TEXTS`` texts.  Any other counts
+    would lead to the same links, only more slowly.
+    """
+    @F.arrow_udf(ArrayType(LongType()))
+    def all_pairs(column: pa.Array) -> pa.Array:
+        return pa.array([numbered_grams(w, 2).view(np.int64) if len(w) else [] for w in words_of_each(column)], pa.list_(pa.int64()))
+
+    share = max(1, texts.count() // COUNTED_TEXTS)
+    counted = (texts.filter(F.pmod("node", F.lit(share)) == 0).select(F.explode(all_pairs("text")).alias("pair"))
+               .groupBy("pair").count().filter("count > 2").orderBy(F.desc("count"), "pair").limit(FREQUENT).toArrow())
+    frequent, counts = (counted[c].to_numpy() for c in ("pair", "count"))
+    order = np.argsort(frequent)
+    frequent, counts = frequent[order], counts[order]
+
+    @F.arrow_udf(StructType([StructField("pairs", ArrayType(LongType())), StructField("shared", IntegerType())]))
+    def rarest(column: pa.Array) -> pa.Array:
+        found = [rare_pairs(words, frequent, counts) for words in words_of_each(column)]
+        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.list_(pa.int64())),
+                                           pa.array([f[1] for f in found], pa.int32())], ["pairs", "shared"])
+
+    return texts.withColumn("rare", rarest("text")).select("*", "rare.*").drop("rare")
+
+
+def alike_in_length(words: Column, others: Column) -> Column:
+    return F.least(words, others) >= SIMILARITY * F.greatest(words, others) - 1e-6
+
+
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts are near duplicates."""
+    node = F.col("node")
+    return (pairs.join(texts.select(node.alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(node.alias("b"), F.col("text").alias("text_b")), "b")
+            .filter(text_similarity("text_a", "text_b") >= SIMILARITY).select("a", "b"))
+
+
+def pairs_between_groups(members: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that may be near duplicates though ``links`` leave them unconnected.
+
+    ``members`` has the texts of each bucket.  Texts of buckets that hold several
+    groups are matched by their rarest word pairs, which finds every text alike.
+    """
+    group = F.coalesce("component", "node")
+    grouped = members.join(connected_components(links), "node", "left").select("bucket", "node", "words", group.alias("group"))
+    several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    nodes = written(grouped.join(several, "bucket", "left_semi").select("node", "words", "group").distinct(), "open-texts")
+    rare = written(with_rare_pairs(texts.join(nodes.hint("merge"), "node"))
+                   .select("node", "words", "group", "shared", F.explode("pairs").alias("pair")), "rare-pairs")
+    # The pairs of a passage stand in the same texts; they are joined as one, with their number.
+    between = (rare.groupBy("pair").agg(F.min("group").alias("low"), F.max("group").alias("high"),
+                                        F.sum(F.shiftright(F.xxhash64("node"), 24)).alias("holders"))
+               .filter("low < high").select("pair", "holders"))
+    rare = written(rare.join(between, "pair").groupBy("holders", "node", "words", "group", "shared")
+                   .agg(F.count(F.lit(1)).alias("pairs")), "pairs-between-groups")
+    a, b = rare.alias("a"), rare.alias("b")
+    return (a.join(b, (F.col("a.holders") == F.col("b.holders")) & (F.col("a.node") < F.col("b.node"))
+                   & (F.col("a.group") != F.col("b.group")) & alike_in_length(F.col("a.words"), F.col("b.words")))
+            .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+            .agg(F.sum("a.pairs").alias("found"), F.min(F.least("a.shared", "b.shared")).alias("shared"))
+            .filter("found >= shared").select("a", "b"))
+
+
 def near_duplicate_links(docs: DataFrame) -> DataFrame:
     """Verified links ``a``, ``b`` between different texts of column ``text``, by their xxhash64.
 
     Texts that share a sample meet in a bucket.  Each is compared with the
-    bucket's first and last text, never with all others, so a bucket of any
-    size costs two comparisons a text; with many buckets a text, groups of alike
-    texts stay connected through several centres.  Texts whose lengths alone
-    differ too much are not compared.
+    bucket's first and last text, which connects most groups of alike texts at
+    two comparisons a text.  Where a bucket still holds several groups, the
+    texts of different groups that share enough rare words are compared too, so
+    all near duplicates that meet in a bucket end up connected.
     """
     texts = docs.filter(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), "text")
     keys = (written(texts.select("node", sketched("text").alias("s")).dropDuplicates(["node"]), "sketches")
             .select("node", "s.words", F.explode("s.buckets").alias("bucket")))
     centres = (keys.groupBy("bucket")
                .agg(F.min("node").alias("low"), F.min_by("words", "node").alias("low_words"),
-                    F.max("node").alias("high"), F.max_by("words", "node").alias("high_words"))
+                    F.max("node").alias("high"), F.max_by("words", "node").alias("high_words"),
+                    F.count(F.lit(1)).alias("texts"))
                .filter(F.col("low") < F.col("high")))
-    node, centre, words, others = F.col("node"), F.col("centre"), F.col("words"), F.col("centre_words")
-    pairs = written(keys.join(centres, "bucket")
-                    .select("node", "words", F.inline(F.array(
+    members = written(keys.join(centres, "bucket"), "bucket-members")
+    node, centre = F.col("node"), F.col("centre")
+    pairs = written(members.select("node", "words", F.inline(F.array(
                         F.struct(F.col("low").alias("centre"), F.col("low_words").alias("centre_words")),
                         F.struct(F.col("high").alias("centre"), F.col("high_words").alias("centre_words")))))
-                    .filter((node != centre) & (F.least(words, others) >= SIMILARITY * F.greatest(words, others) - 1e-6))
+                    .filter((node != centre) & alike_in_length(F.col("words"), F.col("centre_words")))
                     .select(F.least(node, centre).alias("a"), F.greatest(node, centre).alias("b")).distinct(),
                     "candidate-pairs")
     # These grow with the corpus, so they are joined by merging at every size, never broadcast.
-    members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().hint("merge")
-    chosen = written(texts.join(members, "node", "left_semi").dropDuplicates(["node"]), "candidate-texts")
-    return (pairs.join(chosen.select(node.alias("a"), F.col("text").alias("text_a")), "a")
-            .join(chosen.select(node.alias("b"), F.col("text").alias("text_b")), "b")
-            .filter(text_similarity("text_a", "text_b") >= SIMILARITY).select("a", "b"))
+    met = members.select("node").distinct().hint("merge")
+    chosen = written(texts.join(met, "node", "left_semi").dropDuplicates(["node"]), "candidate-texts")
+    links = written(verified(pairs, chosen), "links")
+    # In a bucket of up to three texts, all have been compared.
+    rest = pairs_between_groups(members.filter("texts > 3").select("bucket", "node", "words"), links, chosen)
+    return links.unionByName(verified(written(rest, "pairs-to-compare"), chosen))
 
 
 def text_classes(docs: DataFrame) -> DataFrame:
