@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from shiftpay.llm.columns import unused
 from shiftpay.llm.words import blocks, gram_hashes, mix, words_of
@@ -24,6 +24,10 @@ SAMPLES = ((20, 3, 5), (36, 1, 4))
 BAND_WORDS = 1 << 13
 # Above this many k-mers, samples are drawn one at a time to save memory.
 LONG = 1 << 16
+# Most bits that stand for the words of a text, and texts of a bucket whose bits are compared by one task at a time.
+WORD_BITS, BLOCK_TEXTS = 1 << 15, 1 << 13
+# Larger buckets are matched by rare word pairs, since comparing bits takes time with the square of the texts.
+LARGE_BUCKET = 1 << 15
 # Rare word pairs that alike texts must share at least, as a share of their words.
 SHARED = 0.2
 # Texts whose word pairs are counted to tell frequent pairs from rare ones, and how many frequent ones are kept.
@@ -181,6 +185,59 @@ def text_similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([alignment_similarity(a, b) for a, b in zip(words_of_each(left), words_of_each(right))], pa.float64())
 
 
+@F.arrow_udf(BinaryType())
+def word_bits(texts: pa.Array) -> pa.Array:
+    """Two to four bits for each word of a text, up to ``WORD_BITS``; each word flips the bit of its hash.
+
+    An edit takes away a word, adds one or does both, so it changes at most two bits.
+    """
+    found = []
+    for words in words_of_each(texts):
+        size = min(WORD_BITS, max(64, 1 << (2 * len(words) - 1).bit_length())) if len(words) else 64
+        at = mix(numbered_grams(words, 1)) & np.uint64(size - 1) if len(words) else np.empty(0, np.uint64)
+        odd = np.bincount(at.astype(np.int64), minlength=size) & 1
+        found.append(np.packbits(odd.astype(np.uint8), bitorder="little").tobytes())
+    return pa.array(found, pa.binary())
+
+
+def folded(bits: bytes, size: int) -> np.ndarray:
+    """The bits that the same words have when there are ``size`` bytes, half as many or all."""
+    row = np.frombuffer(bits, np.uint64)
+    return row if len(bits) == size else row[:len(row) // 2] ^ row[len(row) // 2:]
+
+
+def pairs_by_bits(texts: pa.Table) -> pa.Table:
+    """Pairs ``a``, ``b`` of different groups in one block of a bucket whose bits allow that they are near duplicates.
+
+    Where the block joins two parts of a bucket, only texts of different parts are compared.
+    ``earlier`` has the lesser buckets of each text; texts that share one of them are a pair there.
+    """
+    texts = texts.sort_by("words")
+    node, words, group, part = (texts[c].to_numpy() for c in ("node", "words", "group", "part"))
+    within = texts["first"][0] == texts["second"][0]
+    bits, earlier = texts["bits"].to_pylist(), [set(buckets) for buckets in texts["earlier"].to_pylist()]
+    sizes = np.array([len(b) for b in bits])
+    most = (words * (1 - SIMILARITY) + 1e-9).astype(np.int64)
+    found = []
+    for size in np.unique(sizes):
+        # Texts alike differ by a quarter in length at most, so the longer one has as many bits or twice as many.
+        start, own, end = np.searchsorted(sizes, [size, size + 1, 2 * size + 1])
+        rows = np.ascontiguousarray(np.stack([folded(b, size) for b in bits[start:end]]).T)
+        last = np.searchsorted(words[start:end], words[start:own] / SIMILARITY + 1e-6, "right")
+        for i in range(own - start):
+            to = slice(start + i + 1, start + last[i])
+            differ = np.bitwise_count(rows[:, i + 1:last[i]] ^ rows[:, i:i + 1]).sum(axis=0, dtype=np.int64)
+            close = (differ <= 2 * most[to] - (words[to] - words[start + i])) & (group[to] != group[start + i])
+            if not within:
+                close &= part[to] != part[start + i]
+            first = [j for j in np.flatnonzero(close) + to.start if earlier[j].isdisjoint(earlier[start + i])]
+            if first:
+                others = node[first]
+                found.append(np.stack([np.minimum(others, node[start + i]), np.maximum(others, node[start + i])]))
+    a, b = np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
+    return pa.table({"a": a, "b": b})
+
+
 def rare_pairs(words: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
     """The rarest word pairs of a text, and how many of them every text alike must have among its own.
 
@@ -239,16 +296,43 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .filter(text_similarity("text_a", "text_b") >= SIMILARITY).select("a", "b"))
 
 
-def pairs_between_groups(members: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+def pairs_between_groups(members: DataFrame, links: DataFrame, texts: DataFrame, large: int = LARGE_BUCKET) -> DataFrame:
     """Pairs ``a``, ``b`` that may be near duplicates though ``links`` leave them unconnected.
 
-    ``members`` has the texts of each bucket.  Texts of buckets that hold several
-    groups are matched by their rarest word pairs, which finds every text alike.
+    ``members`` has the texts of each bucket.  In buckets that hold several groups, all texts of
+    different groups are compared by bits that stand for their words.  In those of more than ``large``
+    texts they are matched by their rarest word pairs.  Both find every text alike.
     """
     group = F.coalesce("component", "node")
     grouped = members.join(connected_components(links), "node", "left").select("bucket", "node", "words", group.alias("group"))
-    several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    nodes = written(grouped.join(several, "bucket", "left_semi").select("node", "words", "group").distinct(), "open-texts")
+    several = (grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("texts"))
+               .filter("low < high").select("bucket", "texts"))
+    nodes = written(grouped.join(several, "bucket"), "open-texts")
+    pairs, rest = pairs_in_blocks(nodes.filter(F.col("texts") <= large), texts), nodes.filter(F.col("texts") > large)
+    if not rest.isEmpty():
+        pairs = pairs.unionByName(pairs_by_rare_words(rest.select("node", "words", "group").distinct(), texts))
+    return pairs.distinct()
+
+
+def pairs_in_blocks(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of different groups that meet in a bucket and may be near duplicates by their ``word_bits``.
+
+    The texts of a bucket are dealt into parts, and every two parts form a block of their own.
+    """
+    bits = written(texts.join(nodes.select("node").distinct().hint("merge"), "node").select("node", word_bits("text").alias("bits")), "word-bits")
+    parts = F.ceil(F.col("texts") / (BLOCK_TEXTS // 2))
+    # A text has no more buckets than samples.
+    earlier = F.filter("buckets", lambda bucket: bucket < F.col("bucket")).alias("earlier")
+    return (nodes.join(nodes.groupBy("node").agg(F.collect_list("bucket").alias("buckets")), "node")
+            .withColumn("part", F.pmod("node", parts))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
+            .select("bucket", "node", "words", "group", earlier, "part", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"))
+            .join(bits.hint("merge"), "node")
+            .groupBy("bucket", "first", "second").applyInArrow(pairs_by_bits, "a bigint, b bigint"))
+
+
+def pairs_by_rare_words(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of different groups that share as many of their rarest word pairs as near duplicates do."""
     rare = written(with_rare_pairs(texts.join(nodes.hint("merge"), "node"))
                    .select("node", "words", "group", "shared", F.explode("pairs").alias("pair")), "rare-pairs")
     # The pairs of a passage stand in the same texts; they are joined as one, with their number.
